@@ -128,3 +128,31 @@ def is_overdue(completed_at, due_at, as_of: Column) -> Column:
     """True when a task is open and its due time is before ``as_of``; never NULL."""
     due = _col(due_at)
     return F.coalesce(_col(completed_at).isNull() & due.isNotNull() & (due < as_of), F.lit(False))
+
+
+def milestone_type_sql(title: str, rules: Sequence[tuple[str, Sequence[str]]] = MILESTONE_RULES) -> str:
+    """The milestone rules as a SQL CASE expression over a title column."""
+    lowered = f"lower({title})"
+    parts = []
+    for label, patterns in rules:
+        cond = " OR ".join(f"{lowered} LIKE '{like_pattern(p.lower())}' ESCAPE '\\'"
+                           for p in patterns)
+        parts.append(f"WHEN {cond} THEN '{label}'")
+    return "(CASE " + " ".join(parts) + f" ELSE '{OTHER}' END)"
+
+
+def size_cohort_sql(routes: str) -> str:
+    """The fleet-size cohorts as a SQL CASE expression."""
+    parts = [f"WHEN {routes} IS NULL THEN '{UNKNOWN}'"]
+    parts += [f"WHEN {routes} <= {bound} THEN '{label}'" for bound, label in SIZE_COHORTS]
+    return "(CASE " + " ".join(parts) + f" ELSE '{LARGEST_COHORT}' END)"
+
+
+def implementation_status_sql() -> str:
+    """Implementation status over the journey's date columns, as SQL."""
+    return ("(CASE WHEN cs_handoff_date IS NOT NULL THEN 'Complete' "
+            "WHEN golive_date IS NOT NULL THEN 'Go Live Complete' "
+            "WHEN welcome_call_date IS NOT NULL THEN 'In Progress' "
+            "WHEN welcome_email_date IS NOT NULL THEN 'Started' "
+            "WHEN close_date IS NOT NULL THEN 'Pending Start' "
+            f"ELSE '{UNKNOWN}' END)")

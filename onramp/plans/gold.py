@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onramp.functions.rules import (customer_stage, milestone_status, milestone_type,
-                                    size_cohort)
+                                    milestone_type_sql, size_cohort, size_cohort_sql)
 from onramp.operators.lookup import bounded_broadcast, left_lookup
+from onramp.plans import silver
+from onramp.plans import sqlparts as q
+from onramp.plans.params import DEFAULT_AS_OF
 from onramp.plans.silver import as_of_ts
 
 # Statuses and types are small code tables; they are broadcast once their row
@@ -117,3 +120,62 @@ def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
     t = t.withColumn("milestone_type", milestone_type("task_title"))
     t = t.withColumn("loaded_at", as_of_ts(as_of))
     return t.select(*FACT_MILESTONE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of the gold models, built on the silver reference SQL.
+# ---------------------------------------------------------------------------
+def _dim_customers_sql(linked_only: bool) -> str:
+    p_filter = "WHERE crm_company_id IS NOT NULL" if linked_only else ""
+    return q.with_ctes(
+        [("c", silver.SILVER_CRM_COMPANIES_SQL),
+         ("p", f"SELECT * FROM ({silver.SILVER_PM_COMPANIES_SQL}) x {p_filter}")],
+        """SELECT coalesce(p.crm_company_id, c.crm_company_id) AS customer_key,
+                  c.crm_company_id, p.pm_company_id,
+                  coalesce(p.company_name, c.company_name) AS customer_name,
+                  c.domain, c.create_date AS crm_created_at,
+                  CASE WHEN p.pm_company_id IS NOT NULL THEN 'Implementation'
+                       WHEN c.crm_company_id IS NOT NULL THEN 'Sales Only'
+                       ELSE 'Unknown' END AS customer_stage,
+                  """ + q.ts(DEFAULT_AS_OF) + """ AS loaded_at
+           FROM c FULL OUTER JOIN p ON c.crm_company_id = p.crm_company_id""")
+
+
+DIM_CUSTOMERS_SQL = _dim_customers_sql(False)
+DIM_CUSTOMERS_LINKED_SQL = _dim_customers_sql(True)
+DIM_USERS_SQL = f"SELECT user_id, email, first_name, last_name, full_name, loaded_at FROM ({silver.SILVER_USERS_SQL}) u"
+DIM_TASK_STATUSES_SQL = (f"SELECT status_id, status_name, status_icon, status_state, loaded_at "
+                         f"FROM ({silver.SILVER_TASK_STATUSES_SQL}) s")
+DIM_TASK_TYPES_SQL = f"SELECT type_id, type_name, type_icon, loaded_at FROM ({silver.SILVER_TASK_TYPES_SQL}) t"
+
+FACT_DEALS_SQL = q.with_ctes(
+    [("d", silver.SILVER_DEALS_SQL), ("k", DIM_CUSTOMERS_SQL)],
+    f"""SELECT d.deal_id, d.crm_company_id, k.customer_name, k.customer_stage, d.deal_name,
+               d.deal_amount, d.implementation_cost, d.daily_routes, d.deal_stage, d.pipeline,
+               d.close_date, d.create_date, d.last_modified_date,
+               {size_cohort_sql('d.daily_routes')} AS customer_size_cohort,
+               d.deal_url, d.company_url, d.loaded_at
+        FROM d LEFT JOIN k ON k.crm_company_id = d.crm_company_id""")
+
+FACT_IMPLEMENTATION_MILESTONES_SQL = q.with_ctes(
+    [("t", silver.SILVER_TASKS_SQL), ("k", DIM_CUSTOMERS_SQL), ("s", DIM_TASK_STATUSES_SQL),
+     ("y", DIM_TASK_TYPES_SQL), ("u", DIM_USERS_SQL)],
+    f"""SELECT t.task_id, t.pm_company_id, k.crm_company_id, k.customer_name, k.customer_stage,
+               t.task_title, t.task_description, t.task_number, t.project_id, t.project_stage_id,
+               s.status_name AS task_status, s.status_state, y.type_name AS task_type,
+               t.assigned_user_id, au.full_name AS assigned_to, au.email AS assigned_to_email,
+               t.created_by_user_id, cu.full_name AS created_by,
+               t.closed_by_user_id, xu.full_name AS closed_by,
+               t.timeframe, t.created_at, t.completed_at,
+               CASE WHEN t.completed_at IS NOT NULL OR s.status_state = 'done' THEN 'Completed'
+                    WHEN s.status_state = 'in_progress' THEN 'In Progress'
+                    ELSE 'Not Started' END AS milestone_status,
+               {milestone_type_sql('t.task_title')} AS milestone_type,
+               t.visibility, t.jira_key, t.list_ids, t.foreign_list_ids, t.loaded_at
+        FROM t
+        LEFT JOIN k ON k.pm_company_id = t.pm_company_id
+        LEFT JOIN s ON s.status_id = t.task_status_id
+        LEFT JOIN y ON y.type_id = t.task_type_id
+        LEFT JOIN u au ON au.user_id = t.assigned_user_id
+        LEFT JOIN u cu ON cu.user_id = t.created_by_user_id
+        LEFT JOIN u xu ON xu.user_id = t.closed_by_user_id""")

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onramp.functions.parsing import utc_day_diff
-from onramp.functions.rules import OTHER, PIVOT_MILESTONES, implementation_status, size_cohort
+from onramp.functions.rules import (OTHER, PIVOT_MILESTONES, implementation_status,
+                                    implementation_status_sql, size_cohort, size_cohort_sql)
 from onramp.operators.lookup import left_lookup
 from onramp.operators.pivot import latest_time_pivot
+from onramp.plans import gold, silver
+from onramp.plans import sqlparts as q
 
 DATE_COLUMNS = [prefix + "_date" for _, prefix in PIVOT_MILESTONES]
 
@@ -89,3 +92,51 @@ def journey_one_customer_per_crm_id(deals: DataFrame, customers: DataFrame,
     d = left_lookup(d, crm_dates, "crm_company_id", "crm_company_id",
                     [(c, c) for c in DATE_COLUMNS])
     return _finish(d)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL of the journey models.
+# ---------------------------------------------------------------------------
+_PM_DATES = ("SELECT pm_company_id, " + ", ".join(
+    f"max(CASE WHEN milestone_type = '{label}' THEN completed_at END) AS {prefix}_date"
+    for label, prefix in PIVOT_MILESTONES)
+    + " FROM m WHERE milestone_type <> 'Other' AND pm_company_id IS NOT NULL GROUP BY pm_company_id")
+
+_FINISH = ("deal_id, crm_company_id, pm_company_id, customer_name, customer_size_cohort, "
+           "deal_amount, implementation_cost, daily_routes, close_date, "
+           + ", ".join(DATE_COLUMNS) + ", " + implementation_status_sql()
+           + " AS implementation_status, "
+           "CAST(date_diff('day', CAST(close_date AS DATE), CAST(golive_date AS DATE)) AS BIGINT)"
+           " AS days_close_to_golive, "
+           "CAST(date_diff('day', CAST(golive_date AS DATE), CAST(cs_handoff_date AS DATE)) AS BIGINT)"
+           " AS days_golive_to_cs, deal_url, company_url")
+
+CUSTOMER_JOURNEY_SUMMARY_SQL = q.with_ctes(
+    [("f", gold.FACT_DEALS_SQL), ("k", gold.DIM_CUSTOMERS_SQL),
+     ("m", gold.FACT_IMPLEMENTATION_MILESTONES_SQL), ("md", _PM_DATES),
+     ("j", "SELECT f.deal_id, f.crm_company_id, k.pm_company_id, f.customer_name, "
+           "f.customer_size_cohort, f.deal_amount, f.implementation_cost, f.daily_routes, "
+           "f.close_date, " + ", ".join(f"md.{c}" for c in DATE_COLUMNS)
+           + ", f.deal_url, f.company_url FROM f "
+           "LEFT JOIN k ON f.crm_company_id = k.crm_company_id "
+           "LEFT JOIN md ON k.pm_company_id = md.pm_company_id")],
+    f"SELECT {_FINISH} FROM j")
+
+JOURNEY_ONE_CUSTOMER_PER_CRM_ID_SQL = q.with_ctes(
+    [("d", silver.SILVER_DEALS_SQL), ("k", gold.DIM_CUSTOMERS_SQL),
+     ("m", gold.FACT_IMPLEMENTATION_MILESTONES_SQL), ("md", _PM_DATES),
+     ("cd", "SELECT k.crm_company_id, " + ", ".join(f"max(md.{c}) AS {c}" for c in DATE_COLUMNS)
+            + " FROM md JOIN k ON k.pm_company_id = md.pm_company_id"
+              " WHERE k.crm_company_id IS NOT NULL GROUP BY k.crm_company_id"),
+     ("pick", "SELECT crm_company_id, pm_company_id, customer_name FROM ("
+              "SELECT *, row_number() OVER (PARTITION BY crm_company_id "
+              "ORDER BY pm_company_id ASC NULLS LAST) AS rn FROM k "
+              "WHERE crm_company_id IS NOT NULL) x WHERE rn = 1"),
+     ("j", "SELECT d.deal_id, d.crm_company_id, pick.pm_company_id, pick.customer_name, "
+           f"{size_cohort_sql('d.daily_routes')} AS customer_size_cohort, d.deal_amount, "
+           "d.implementation_cost, d.daily_routes, d.close_date, "
+           + ", ".join(f"cd.{c}" for c in DATE_COLUMNS)
+           + ", d.deal_url, d.company_url FROM d "
+             "LEFT JOIN pick ON pick.crm_company_id = d.crm_company_id "
+             "LEFT JOIN cd ON cd.crm_company_id = d.crm_company_id")],
+    f"SELECT {_FINISH} FROM j")

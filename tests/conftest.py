@@ -57,3 +57,15 @@ def duck_for(root: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)
+
+
+_DUCKS: dict[str, duckdb.DuckDBPyConnection] = {}
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def scale_root(request):
+    """Each comparison runs on the sf0.01 tables and on the odd-rows copy."""
+    root = data_dir(request.param)
+    if root not in _DUCKS:
+        _DUCKS[root] = duck_for(root)
+    return root, _DUCKS[root]

@@ -19,5 +19,6 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_silver_matches_sql(spark, sf001, duck001, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), duck001, sql, name)
+def test_silver_matches_sql(spark, scale_root, name, sql):
+    root, con = scale_root
+    assert_same(getattr(jobs, name)(spark, root), con, sql, name)
