@@ -8,13 +8,14 @@ working folder (``spark.checkpoint.dir``) unless told otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from onramp.plans import gold, journey, silver
-from onramp.sources.tables import Tables
+from onramp.functions.parsing import iso_instant
+from onramp.functions.rules import is_overdue
 
-# Default load time of the silver and gold tables: the scheduled refresh after
-# the evening extract of the bundled sample data.
-DEFAULT_AS_OF = "2025-03-14T18:00:00Z"
+from onramp.plans import gold, journey, reports, silver
+from onramp.plans.params import DEFAULT_AS_OF, EXPECTED_GOLIVE_DAYS
+from onramp.sources.tables import Tables
 
 
 class Warehouse:
@@ -84,6 +85,24 @@ class Warehouse:
             self.silver_tasks(), self.dim_customers(), self.dim_task_statuses(),
             self.dim_task_types(), self.dim_users(), self.as_of)
 
+    def kept_tasks(self) -> DataFrame:
+        return silver.kept_tasks(self.t.landed("pm_tasks"))
+
+    def kept_lists(self) -> DataFrame:
+        from onramp.operators.snapshot import newest_run_rows, one_per_key
+        rows = newest_run_rows(self.t.landed("pm_lists")).where("id IS NOT NULL")
+        return one_per_key(rows, ["id"])
+
+    def milestones_with_overdue(self) -> DataFrame:
+        """The task fact with each task's due time and overdue flag."""
+        kept = self.kept_tasks()
+        flagged = kept.withColumn("is_overdue", is_overdue(
+            iso_instant("close_date"), iso_instant("due_date"), iso_instant(F.lit(self.as_of))))
+        tasks = silver.task_columns(flagged, self.as_of, keep=("is_overdue",))
+        return gold.fact_implementation_milestones(
+            tasks, self.dim_customers(), self.dim_task_statuses(), self.dim_task_types(),
+            self.dim_users(), self.as_of, keep=("is_overdue",))
+
     # journey
     def customer_journey_summary(self) -> DataFrame:
         return journey.customer_journey_summary(
@@ -201,3 +220,134 @@ def customer_journey_summary(spark: SparkSession, root: str) -> DataFrame:
 def journey_one_customer_per_crm_id(spark: SparkSession, root: str) -> DataFrame:
     """The journey summary with exactly one row per deal."""
     return _wh(spark, root).journey_one_customer_per_crm_id()
+
+
+# --- task reports ----------------------------------------------------------
+
+def classify_task_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Each live task labelled with the onboarding milestone its title names."""
+    return reports.classify_task_milestones(_wh(spark, root).silver_tasks())
+
+
+def milestone_rules_from_table(spark: SparkSession, root: str,
+                               rules: DataFrame | None = None) -> DataFrame:
+    """Tasks labelled by rules held in a (priority, label, pattern) table."""
+    table = rules if rules is not None else reports.default_rule_table(spark)
+    return reports.milestone_rules_from_table(_wh(spark, root).silver_tasks(), table)
+
+
+def task_days_to_complete(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar days each live task took from creation to completion."""
+    return reports.task_days_to_complete(_wh(spark, root).silver_tasks())
+
+
+def overdue_tasks(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Each live task flagged when still open after its due time."""
+    return reports.overdue_flags(_wh(spark, root).kept_tasks(), as_of)
+
+
+def task_timeframe_split(spark: SparkSession, root: str) -> DataFrame:
+    """Each live task's timeframe as a start and an end time."""
+    return reports.task_timeframe_split(_wh(spark, root).silver_tasks())
+
+
+def task_list_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge between live tasks and the lists they belong to."""
+    return reports.task_list_bridge(_wh(spark, root).silver_tasks())
+
+
+def list_owner_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Bridge between lists and their owning users."""
+    return reports.list_owner_bridge(_wh(spark, root).kept_lists())
+
+
+def list_task_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per task list: name, project, live and open tasks."""
+    wh = _wh(spark, root)
+    return reports.list_task_counts(wh.silver_tasks(), wh.silver_lists())
+
+
+def other_title_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Most frequent task titles that no milestone rule recognises."""
+    return reports.other_title_heavy_hitters(classify_task_milestones(spark, root))
+
+
+# --- star-schema reports ---------------------------------------------------
+
+def customer_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers known to both systems, to sales only, or to neither."""
+    return reports.customer_stage_counts(_wh(spark, root).dim_customers())
+
+
+def milestone_completion_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per milestone type: tasks, completed, in progress, not started, customers."""
+    return reports.milestone_completion_rates(_wh(spark, root).fact_implementation_milestones())
+
+
+def assignee_workload(spark: SparkSession, root: str) -> DataFrame:
+    """Per assignee: open, completed and overdue live tasks and customers."""
+    return reports.assignee_workload(_wh(spark, root).milestones_with_overdue())
+
+
+def customer_task_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker company: task totals, progress, first activity, milestones reached."""
+    return reports.customer_task_rollup(_wh(spark, root).fact_implementation_milestones())
+
+
+def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct assignees of each customer's live tasks."""
+    return reports.approx_distinct_assignees(_wh(spark, root).fact_implementation_milestones())
+
+
+def crm_link_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """CRM company ids claimed by more than one tracker company."""
+    wh = _wh(spark, root)
+    return reports.crm_link_conflicts(wh.silver_pm_companies(), wh.silver_crm_companies(),
+                                      wh.silver_deals())
+
+
+# --- journey reports -------------------------------------------------------
+
+def _journey(spark: SparkSession, root: str) -> DataFrame:
+    return _wh(spark, root).journey_one_customer_per_crm_id()
+
+
+def golive_duration_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Days from close to go-live per fleet-size cohort, each deal once."""
+    return reports.golive_duration_by_cohort(_journey(spark, root))
+
+
+def golive_vs_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Each deal's go-live against the planned close date plus 30 days."""
+    return reports.golive_vs_expected(_journey(spark, root), EXPECTED_GOLIVE_DAYS)
+
+
+def implementation_status_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Onboarding status of won deals by month of close."""
+    return reports.implementation_status_by_month(_journey(spark, root))
+
+
+def onboarding_funnel_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Won deals that reached each of the nine onboarding milestones."""
+    return reports.onboarding_funnel_counts(_journey(spark, root))
+
+
+def deals_without_onboarding(spark: SparkSession, root: str,
+                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Won deals closed over 30 days ago whose onboarding has not started."""
+    return reports.deals_without_onboarding(_journey(spark, root), as_of)
+
+
+def weekly_onboarding_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Per week: deals closed, customers gone live, customers handed to success."""
+    return reports.weekly_onboarding_throughput(_journey(spark, root))
+
+
+def revenue_by_cohort_and_status(spark: SparkSession, root: str) -> DataFrame:
+    """Deal value and implementation cost per cohort and onboarding status."""
+    return reports.revenue_by_cohort_and_status(_journey(spark, root))
+
+
+def golive_days_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of close-to-go-live days per cohort."""
+    return reports.golive_days_quantiles_approx(_journey(spark, root))

@@ -102,8 +102,13 @@ FACT_MILESTONE_COLUMNS = [
 
 def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
                                    statuses: DataFrame, types: DataFrame,
-                                   users: DataFrame, as_of: str) -> DataFrame:
-    """Each live task with its customer, status, type, people, progress and label."""
+                                   users: DataFrame, as_of: str,
+                                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Each live task with its customer, status, type, people, progress and label.
+
+    ``keep`` names extra task columns to carry through (reports use it to
+    avoid joining the fact back to its own tasks).
+    """
     t = tasks.drop("loaded_at")
     t = left_lookup(t, customers, "pm_company_id", "pm_company_id",
                     [("crm_company_id", "crm_company_id"), ("customer_name", "customer_name"),
@@ -119,7 +124,7 @@ def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
     t = t.withColumn("milestone_status", milestone_status("completed_at", "status_state"))
     t = t.withColumn("milestone_type", milestone_type("task_title"))
     t = t.withColumn("loaded_at", as_of_ts(as_of))
-    return t.select(*FACT_MILESTONE_COLUMNS)
+    return t.select(*FACT_MILESTONE_COLUMNS, *keep)
 
 
 # ---------------------------------------------------------------------------

@@ -131,8 +131,8 @@ def kept_tasks(pm_tasks: DataFrame) -> DataFrame:
     return one_per_key(_live(newest_run_rows(pm_tasks), "is_archived"), ["id"])
 
 
-def task_columns(rows: DataFrame, as_of: str) -> DataFrame:
-    """Rename kept landed task rows into the silver task shape."""
+def task_columns(rows: DataFrame, as_of: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename kept landed task rows into the silver task shape (plus ``keep``)."""
     return rows.select(
         F.col("id").alias("task_id"),
         F.col("assigned_company_id").alias("pm_company_id"),
@@ -147,6 +147,7 @@ def task_columns(rows: DataFrame, as_of: str) -> DataFrame:
         iso_instant("creation_date").alias("created_at"),
         iso_instant("close_date").alias("completed_at"),
         as_of_ts(as_of).alias("loaded_at"),
+        *keep,
     )
 
 
