@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 
-from onramp.plans import gold, journey, reports, silver
+from onramp.plans import gold, journey, quality, reports, silver
 from onramp.plans.params import DEFAULT_AS_OF, EXPECTED_GOLIVE_DAYS
-from onramp.sources.tables import Tables
+from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables
 
 
 class Warehouse:
@@ -351,3 +351,84 @@ def revenue_by_cohort_and_status(spark: SparkSession, root: str) -> DataFrame:
 def golive_days_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of close-to-go-live days per cohort."""
     return reports.golive_days_quantiles_approx(_journey(spark, root))
+
+
+# --- data quality ----------------------------------------------------------
+
+def _landed(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    t = Tables(spark, root)
+    return {name: t.landed(name) for name in LANDED_TABLES}
+
+
+def run_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed table and run: files, rows, missing and distinct ids, newest run."""
+    return quality.run_inventory(_landed(spark, root))
+
+
+def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Which landed entity's newest snapshot lags its system's latest extract."""
+    systems = {n: ("crm" if n in CRM_TABLES else "pm") for n in LANDED_TABLES}
+    return quality.snapshot_freshness(_landed(spark, root), systems)
+
+
+def duplicate_id_report(spark: SparkSession, root: str) -> DataFrame:
+    """Ids landed more than once in the newest run of each table, and their versions."""
+    return quality.duplicate_id_report(_landed(spark, root))
+
+
+SILVER_TABLES = ("silver_deals", "silver_crm_companies", "silver_pm_companies", "silver_users",
+                 "silver_task_statuses", "silver_task_types", "silver_company_users",
+                 "silver_lists", "silver_tasks")
+
+
+def layer_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of every landed table (all runs) and every silver table."""
+    wh = _wh(spark, root)
+    raw = {name: wh.t.raw(name) for name in LANDED_TABLES}
+    return quality.layer_row_counts(raw, {n: getattr(wh, n)() for n in SILVER_TABLES})
+
+
+# Referring columns checked for dangling references: (table, column, target).
+REFERENCE_CHECKS = (
+    ("silver_deals", "crm_company_id", "crm_company"),
+    ("silver_pm_companies", "crm_company_id", "crm_company"),
+    ("silver_tasks", "pm_company_id", "pm_company"),
+    ("silver_tasks", "task_status_id", "status"),
+    ("silver_tasks", "task_type_id", "type"),
+    ("silver_tasks", "assigned_user_id", "user"),
+    ("silver_tasks", "created_by_user_id", "user"),
+    ("silver_tasks", "closed_by_user_id", "user"),
+)
+
+
+def dangling_reference_report(spark: SparkSession, root: str) -> DataFrame:
+    """References in the silver tables that point at nothing, per column."""
+    wh = _wh(spark, root)
+    sources = {"silver_deals": wh.silver_deals(), "silver_pm_companies": wh.silver_pm_companies(),
+               "silver_tasks": wh.silver_tasks()}
+    targets = {"crm_company": wh.silver_crm_companies().select("crm_company_id"),
+               "pm_company": wh.silver_pm_companies().select("pm_company_id"),
+               "status": wh.silver_task_statuses().select("status_id"),
+               "type": wh.silver_task_types().select("type_id"),
+               "user": wh.silver_users().select("user_id")}
+    return quality.dangling_reference_report(spark, REFERENCE_CHECKS, sources, targets)
+
+
+def preview_raw_record(spark: SparkSession, root: str) -> DataFrame:
+    """One landed task record, to inspect its field names and shapes."""
+    return Tables(spark, root).raw("pm_tasks").limit(1)
+
+
+def task_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks added, removed or changed between the two newest task snapshots."""
+    return quality.task_changes_between_runs(Tables(spark, root).landed("pm_tasks"))
+
+
+def deal_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Deals whose business fields changed, appeared or vanished between the two newest runs."""
+    return quality.deal_changes_between_runs(Tables(spark, root).landed("crm_deals"))
+
+
+def task_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each task's status across all landed snapshots, as validity intervals."""
+    return quality.task_status_history(Tables(spark, root).landed("pm_tasks"))

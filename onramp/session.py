@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC session time, adaptive execution (runtime
@@ -41,12 +43,19 @@ def shared_dir(spark: SparkSession) -> str:
 
     Stored tables, landed files, stream checkpoints and lineage cuts all live
     under it, so every executor (and a restarted job) sees the same files.
+    On a cluster the setting is required.  A single-machine session
+    (``local[...]`` master) without it gets a fresh folder of its own, which
+    is then recorded in the session so later calls agree.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an object-store or HDFS path) before running jobs")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an object-store or HDFS path) before running jobs")
+        value = tempfile.mkdtemp(prefix="onramp-")
+        spark.conf.set("spark.checkpoint.dir", value)
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
