@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 
-from onramp.plans import gold, journey, quality, reports, silver
-from onramp.plans.params import DEFAULT_AS_OF, EXPECTED_GOLIVE_DAYS
+from onramp.plans import gold, ingest, journey, quality, reports, silver
+from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
+                                 EXPECTED_GOLIVE_DAYS, PM_AS_OF)
+from onramp.session import shared_dir
+from onramp.sources.landing import land_json, land_json_text, publish_table
+from onramp.sources.pages import pm_page_status
 from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables
 
 
@@ -432,3 +436,130 @@ def deal_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
 def task_status_history(spark: SparkSession, root: str) -> DataFrame:
     """Each task's status across all landed snapshots, as validity intervals."""
     return quality.task_status_history(Tables(spark, root).landed("pm_tasks"))
+
+
+# --- ingestion -------------------------------------------------------------
+
+def landing_base(spark: SparkSession) -> str:
+    """Where landed records go: ``landing`` under the shared working folder."""
+    return f"{shared_dir(spark)}/landing"
+
+
+def state_store(spark: SparkSession) -> str:
+    """Where ingestion state (bookmarks) is stored."""
+    return f"{shared_dir(spark)}/state"
+
+
+def _crm_verdicts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return ingest.crm_deal_verdicts(Tables(spark, root).raw("crm_deal_pages"), as_of)
+
+
+def crm_rejection_funnel(spark: SparkSession, root: str, as_of: str = CRM_AS_OF) -> DataFrame:
+    """Per CRM extract: scanned, kept and rejected deals by first failed test."""
+    return ingest.crm_rejection_funnel(_crm_verdicts(spark, root, as_of))
+
+
+def _kept_deals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    verdicts = _crm_verdicts(spark, root, as_of)
+    return ingest.kept_deals(verdicts, Tables(spark, root).raw("crm_deal_links"))
+
+
+def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF) -> DataFrame:
+    """CRM companies referred to by the kept deals of each extract."""
+    deals = _kept_deals(spark, root, as_of)
+    return ingest.land_crm_companies(deals, Tables(spark, root).landed("crm_companies"))
+
+
+def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
+               base: str | None = None) -> DataFrame:
+    """Land recent won deals (and the companies they name) from raw CRM pages.
+
+    Fails when an extract has more unreadable pages than the allowance.  Each
+    extract with kept deals is landed as a new committed version of its run
+    folder; an extract without any lands nothing.  Returns the kept deals.
+    """
+    base = base or landing_base(spark)
+    t = Tables(spark, root)
+    verdicts = ingest.crm_deal_verdicts(t.raw("crm_deal_pages"), as_of).checkpoint()
+    deals = ingest.kept_deals(verdicts, t.raw("crm_deal_links"))
+    funnel = ingest.crm_rejection_funnel(verdicts).collect()
+    for row in funnel:
+        if row["bad_pages"] > BAD_PAGE_ALLOWANCE:
+            raise RuntimeError(f"CRM extract {row['run']}: {row['bad_pages']} unreadable pages "
+                               f"exceed the allowance of {BAD_PAGE_ALLOWANCE}")
+    for row in funnel:
+        if row["kept"] == 0:
+            continue
+        run_deals = deals.where(F.col("run") == row["run"])
+        land_json(run_deals.select(*ingest.LANDED_DEAL_COLUMNS), base, "crm", "deals", row["run"])
+        companies = ingest.land_crm_companies(run_deals, t.landed("crm_companies"))
+        if not companies.isEmpty():
+            land_json(companies, base, "crm", "companies", row["run"])
+    return deals.select(*ingest.LANDED_DEAL_COLUMNS)
+
+
+def _pm_status(spark: SparkSession, root: str) -> DataFrame:
+    return pm_page_status(Tables(spark, root).raw("pm_pages"))
+
+
+def pm_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per tracker entity: pages, unreadable pages, records, published or not."""
+    return ingest.pm_run_summary(_pm_status(spark, root))
+
+
+def advance_sync_bookmarks(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataFrame:
+    """Each tracker entity's bookmark moved forward to its newest published change."""
+    t = Tables(spark, root)
+    return ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), _pm_status(spark, root), as_of)
+
+
+def late_records(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataFrame:
+    """Tracker records changed at or before their entity's stored bookmark."""
+    t = Tables(spark, root)
+    return ingest.late_records(t.raw("pm_sync_state"), _pm_status(spark, root), as_of)
+
+
+def quarantine_bad_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Set aside unreadable raw pages, failing a load whose bad pages exceed the allowance.
+
+    The quarantined pages (bodies included) are stored as a new table version
+    apart from the good pages; a (source, entity) over the allowance raises.
+    """
+    t = Tables(spark, root)
+    bad = ingest.quarantine_bad_pages(t.raw("crm_deal_pages"), t.raw("pm_pages"))
+    pages = t.raw("crm_deal_pages").select(F.lit("crm_deal_pages").alias("source"),
+                                           F.lit("deals").alias("entity"), "run", "page_no", "body")
+    pages = pages.unionByName(t.raw("pm_pages").select(F.lit("pm_pages").alias("source"),
+                                                       "entity", "run", "page_no", "body"))
+    keys = ["source", "entity", "run", "page_no"]
+    kept = bad.join(pages.dropDuplicates(keys), keys, "left")
+    publish_table(kept, store or f"{shared_dir(spark)}/quarantine", "bad_pages")
+    over = bad.where(F.col("over_allowance")).select("source", "entity").distinct().collect()
+    if over:
+        names = ", ".join(f"{r['source']}/{r['entity']}" for r in over)
+        raise RuntimeError(f"unreadable pages exceed the allowance for: {names}")
+    return bad
+
+
+def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
+              base: str | None = None, store: str | None = None) -> DataFrame:
+    """Land normalised tracker records per entity, then advance the bookmarks.
+
+    An entity with more unreadable pages than the allowance, or without
+    records, is not published and keeps its bookmark; the others go on.
+    Bookmarks are stored only after every published entity is landed.
+    Returns the records of all readable pages.
+    """
+    base = base or landing_base(spark)
+    t = Tables(spark, root)
+    status = _pm_status(spark, root).checkpoint()
+    records = ingest.pm_records(status)
+    published = {r["entity"] for r in ingest.pm_run_summary(status).collect() if r["published"]}
+    runs = records.select("entity", "run").distinct().collect()
+    for r in sorted(runs, key=lambda x: (x["entity"], x["run"])):
+        if r["entity"] in published:
+            part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
+            land_json_text(part, "record", base, "pm", r["entity"], r["run"])
+    marks = ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), status, as_of)
+    publish_table(marks, store or state_store(spark), "pm_sync_state")
+    return records
