@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 
-from onramp.plans import gold, ingest, journey, quality, reports, silver
+from onramp.plans import gold, ingest, journey, matching, quality, reports, silver
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
@@ -563,3 +563,21 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     marks = ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), status, as_of)
     publish_table(marks, store or state_store(spark), "pm_sync_state")
     return records
+
+
+# --- identity resolution ---------------------------------------------------
+
+def domain_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """CRM companies suggested for unlinked tracker companies by contact e-mail domain."""
+    wh = _wh(spark, root)
+    return matching.domain_match_candidates(wh.silver_company_users(), wh.silver_pm_companies(),
+                                            wh.silver_crm_companies())
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """CRM companies, tracker companies and deals grouped into real customers."""
+    wh = _wh(spark, root)
+    shared_dir(spark)
+    return matching.customer_identity_groups(
+        wh.silver_crm_companies(), wh.silver_pm_companies(), wh.silver_deals(),
+        domain_match_candidates(spark, root))
