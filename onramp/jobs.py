@@ -7,17 +7,19 @@ working folder (``spark.checkpoint.dir``) unless told otherwise.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 
-from onramp.plans import gold, ingest, journey, matching, quality, reports, silver
+from onramp.plans import gold, ingest, journey, matching, quality, refresh, reports, silver
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
-from onramp.sources.landing import land_json, land_json_text, publish_table
+from onramp.sources.landing import land_json, land_json_text, publish_table, read_table_version
 from onramp.sources.pages import pm_page_status
 from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables
 
@@ -440,14 +442,25 @@ def task_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ingestion -------------------------------------------------------------
 
-def landing_base(spark: SparkSession) -> str:
-    """Where landed records go: ``landing`` under the shared working folder."""
-    return f"{shared_dir(spark)}/landing"
+def workspace(spark: SparkSession, root: str) -> str:
+    """The shared working folder of one source folder.
+
+    Landed files, stored tables and stream checkpoints of different sources
+    never mix: each source folder gets its own subfolder, named by a digest
+    of its path.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/onramp/{digest}"
+
 
+def landing_base(spark: SparkSession, root: str) -> str:
+    """Where landed records of a source go."""
+    return f"{workspace(spark, root)}/landing"
 
-def state_store(spark: SparkSession) -> str:
-    """Where ingestion state (bookmarks) is stored."""
-    return f"{shared_dir(spark)}/state"
+
+def state_store(spark: SparkSession, root: str) -> str:
+    """Where ingestion state (bookmarks) of a source is stored."""
+    return f"{workspace(spark, root)}/state"
 
 
 def _crm_verdicts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
@@ -478,7 +491,7 @@ def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     extract with kept deals is landed as a new committed version of its run
     folder; an extract without any lands nothing.  Returns the kept deals.
     """
-    base = base or landing_base(spark)
+    base = base or landing_base(spark, root)
     t = Tables(spark, root)
     verdicts = ingest.crm_deal_verdicts(t.raw("crm_deal_pages"), as_of).checkpoint()
     deals = ingest.kept_deals(verdicts, t.raw("crm_deal_links"))
@@ -533,7 +546,7 @@ def quarantine_bad_pages(spark: SparkSession, root: str, store: str | None = Non
                                                        "entity", "run", "page_no", "body"))
     keys = ["source", "entity", "run", "page_no"]
     kept = bad.join(pages.dropDuplicates(keys), keys, "left")
-    publish_table(kept, store or f"{shared_dir(spark)}/quarantine", "bad_pages")
+    publish_table(kept, store or f"{workspace(spark, root)}/quarantine", "bad_pages")
     over = bad.where(F.col("over_allowance")).select("source", "entity").distinct().collect()
     if over:
         names = ", ".join(f"{r['source']}/{r['entity']}" for r in over)
@@ -550,7 +563,7 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     Bookmarks are stored only after every published entity is landed.
     Returns the records of all readable pages.
     """
-    base = base or landing_base(spark)
+    base = base or landing_base(spark, root)
     t = Tables(spark, root)
     status = _pm_status(spark, root).checkpoint()
     records = ingest.pm_records(status)
@@ -561,7 +574,7 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
             part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
             land_json_text(part, "record", base, "pm", r["entity"], r["run"])
     marks = ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), status, as_of)
-    publish_table(marks, store or state_store(spark), "pm_sync_state")
+    publish_table(marks, store or state_store(spark, root), "pm_sync_state")
     return records
 
 
@@ -577,7 +590,82 @@ def domain_match_candidates(spark: SparkSession, root: str) -> DataFrame:
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """CRM companies, tracker companies and deals grouped into real customers."""
     wh = _wh(spark, root)
-    shared_dir(spark)
+    shared_dir(spark)  # the component search checkpoints each round there
     return matching.customer_identity_groups(
         wh.silver_crm_companies(), wh.silver_pm_companies(), wh.silver_deals(),
         domain_match_candidates(spark, root))
+
+
+# --- scheduled refreshes ---------------------------------------------------
+
+def warehouse_store(spark: SparkSession, root: str) -> str:
+    """Where the silver and gold tables built from a source are stored."""
+    return f"{workspace(spark, root)}/warehouse"
+
+
+def refresh_crm_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                       store: str | None = None) -> DataFrame:
+    """Rebuild and store the CRM silver tables; returns their row counts."""
+    return refresh.refresh_silver(spark, root, store or warehouse_store(spark, root), as_of, refresh.CRM_SILVER)
+
+
+def refresh_pm_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                      store: str | None = None) -> DataFrame:
+    """Rebuild and store the tracker silver tables; returns their row counts."""
+    return refresh.refresh_silver(spark, root, store or warehouse_store(spark, root), as_of, refresh.PM_SILVER)
+
+
+def refresh_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                 store: str | None = None) -> DataFrame:
+    """Rebuild and store the star schema from the stored silver tables.
+
+    Silver tables that were never stored are refreshed first.
+    """
+    store = store or warehouse_store(spark, root)
+    missing = [n for n in refresh.CRM_SILVER + refresh.PM_SILVER
+               if read_table_version(spark, store, n) is None]
+    if missing:
+        refresh.refresh_silver(spark, root, store, as_of, tuple(missing))
+    return refresh.refresh_gold(spark, store, as_of)
+
+
+def refresh_all(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                store: str | None = None) -> DataFrame:
+    """Landed snapshots to silver, gold and the stored journey summary, in order."""
+    return refresh.refresh_all(spark, root, store or warehouse_store(spark, root), as_of)
+
+
+def upsert_tasks_from_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge the newest page task records into the stored tasks by id.
+
+    The merge reads the stored merged tasks when they exist (else silver
+    tasks), and publishes the result as the table's next version.
+    """
+    store = store or warehouse_store(spark, root)
+    current = read_table_version(spark, store, "tasks_merged")
+    if current is None:
+        current = _wh(spark, root).silver_tasks()
+    merged = refresh.upsert_tasks(current, ingest.pm_records(_pm_status(spark, root)))
+    folder = publish_table(merged, store, "tasks_merged")
+    return spark.read.parquet(folder).select(*refresh.UPSERT_COLUMNS)
+
+
+# --- streams ---------------------------------------------------------------
+
+def stream_deal_funnel(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
+                       workdir: str | None = None) -> DataFrame:
+    """CRM rejection counts kept up to date while deal pages arrive.
+
+    Progress lives in ``<workdir>/checkpoints/deal_funnel``; rerunning picks
+    up only page files that arrived since.
+    """
+    from onramp.streaming.pages import run_deal_funnel
+    work = workdir or f"{workspace(spark, root)}/streams"
+    return run_deal_funnel(spark, root, f"{work}/tables", f"{work}/checkpoints/deal_funnel", as_of)
+
+
+def stream_latest_task_state(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
+    """Newest known record of every task, kept up to date while tracker pages arrive."""
+    from onramp.streaming.pages import run_latest_task_state
+    work = workdir or f"{workspace(spark, root)}/streams"
+    return run_latest_task_state(spark, root, f"{work}/tables", f"{work}/checkpoints/latest_task_state")

@@ -48,6 +48,8 @@ def shared_dir(spark: SparkSession) -> str:
     is then recorded in the session so later calls agree.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
+    if value and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(value)
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     if not value:

@@ -2,14 +2,17 @@
 
 Layout of landed records::
 
-    <base>/raw/<system>/<entity>/dt=YYYY-MM-DD/hr=HH/run=<run id>/v=<version>/
-
-Every write goes to a new ``v=`` folder and Spark's committer adds the
-``_SUCCESS`` marker after the data.  Readers take, per run, the newest
-version that has its marker, so a half-written version is never read, a
-rerun of one run id replaces the earlier landing for readers without
-deleting it, and an empty extract (which writes nothing) leaves the previous
-run current.  Stored tables use the same scheme under ``<store>/<table>/``.
+    <base>/raw/<system>/<entity>/dt=YYYY-MM-DD/hr=HH/run=<run id>/v=<version>/data/
+    <base>/raw/<system>/<entity>/dt=YYYY-MM-DD/hr=HH/run=<run id>/v=<version>/commit/
+
+Every write goes to a new ``v=`` folder: first the data (which Spark's
+committer finishes with ``_SUCCESS``), then a one-record completion marker
+under ``commit/``.  Readers take, per run, the newest version that has its
+marker, so a half-written version is never read, a rerun of one run id
+replaces the earlier landing for readers without deleting it, and an empty
+extract (which writes nothing) leaves the previous run current.  Stored
+tables use the same scheme under ``<store>/<table>/``.  (Spark's own file
+listing hides names starting with ``_``, so the marker is a plain folder.)
 """
 
 from __future__ import annotations
@@ -21,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER = "_SUCCESS"
+COMMIT = "commit"
+DATA = "data"
+MARKER_SCHEMA = "folder string, committed_at string"
 
 
 def new_version() -> str:
@@ -40,30 +45,40 @@ def run_folder(base: str, system: str, entity: str, run: str) -> str:
     return f"{base.rstrip('/')}/raw/{system}/{entity}/dt={day}/hr={hour}/run={run}"
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Write the completion marker of a version folder (after its data)."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    (spark.createDataFrame([(folder, stamp)], MARKER_SCHEMA).coalesce(1)
+          .write.mode("errorifexists").json(f"{folder}/{COMMIT}"))
+
+
 def land_json(df: DataFrame, base: str, system: str, entity: str, run: str) -> str:
     """Write records as gzip-compressed JSON lines into a new version of a run folder."""
-    path = f"{run_folder(base, system, entity, run)}/v={new_version()}"
+    folder = f"{run_folder(base, system, entity, run)}/v={new_version()}"
     (df.write.mode("errorifexists").option("compression", "gzip")
-       .option("ignoreNullFields", "false").json(path))
-    return path
+       .option("ignoreNullFields", "false").json(f"{folder}/{DATA}"))
+    mark_committed(df.sparkSession, folder)
+    return folder
 
 
 def land_json_text(df: DataFrame, column: str, base: str, system: str, entity: str, run: str) -> str:
     """Write a column of ready JSON texts, one per line, into a new run version."""
-    path = f"{run_folder(base, system, entity, run)}/v={new_version()}"
-    df.select(column).write.mode("errorifexists").option("compression", "gzip").text(path)
-    return path
+    folder = f"{run_folder(base, system, entity, run)}/v={new_version()}"
+    df.select(column).write.mode("errorifexists").option("compression", "gzip").text(f"{folder}/{DATA}")
+    mark_committed(df.sparkSession, folder)
+    return folder
 
 
 def committed_markers(spark: SparkSession, pattern: str) -> DataFrame:
-    """Completion markers matching a path glob, as (folder) rows; empty if none."""
+    """Version folders matching a glob that carry a completion marker: (folder) rows."""
     try:
-        files = spark.read.format("binaryFile").load(pattern).select("path")
+        marks = spark.read.schema(MARKER_SCHEMA).json(f"{pattern}/{COMMIT}")
+        marks.schema  # resolves the glob now
     except Exception as err:  # a glob that matches nothing
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], "folder string")
         raise
-    return files.select(F.regexp_replace("path", "/" + MARKER + "$", "").alias("folder"))
+    return marks.select("folder")
 
 
 def committed_run_versions(spark: SparkSession, base: str, system: str, entity: str) -> DataFrame:
@@ -71,7 +86,7 @@ def committed_run_versions(spark: SparkSession, base: str, system: str, entity:
 
     Columns: run, version, folder.
     """
-    pattern = f"{base.rstrip('/')}/raw/{system}/{entity}/dt=*/hr=*/run=*/v=*/{MARKER}"
+    pattern = f"{base.rstrip('/')}/raw/{system}/{entity}/dt=*/hr=*/run=*/v=*"
     marks = committed_markers(spark, pattern)
     marks = marks.select("folder",
                          F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
@@ -93,28 +108,50 @@ def read_landed_json(spark: SparkSession, base: str, system: str, entity: str,
         versions = versions.orderBy(F.col("run").desc()).limit(1)
     # The folder list is one row per landed run: small and bounded by the
     # extraction schedule, never by the data.
-    folders = [r["folder"] for r in versions.collect()]
+    folders = [f"{r['folder']}/{DATA}" for r in versions.collect()]
     if not folders:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("run", T.StringType())]))
     df = spark.read.schema(schema).json(folders)
-    return df.withColumn("run", F.regexp_extract(F.col("_metadata.file_path"), r"/run=([^/]+)/", 1))
+    path = F.col("_metadata.file_path")
+    return (df.withColumn("run", F.regexp_extract(path, r"/run=([^/]+)/", 1))
+              .withColumn("source_file", path))
 
 
 def publish_table(df: DataFrame, store: str, name: str) -> str:
-    """Store a table as a new committed Parquet version; returns its folder."""
-    path = f"{store.rstrip('/')}/{name}/v={new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+    """Store a table as a new committed Parquet version; returns its data folder."""
+    folder = f"{store.rstrip('/')}/{name}/v={new_version()}"
+    df.write.mode("errorifexists").parquet(f"{folder}/{DATA}")
+    mark_committed(df.sparkSession, folder)
+    return f"{folder}/{DATA}"
 
 
 def current_table_folder(spark: SparkSession, store: str, name: str) -> str | None:
-    """Folder of the newest committed version of a stored table, or None."""
-    marks = committed_markers(spark, f"{store.rstrip('/')}/{name}/v=*/{MARKER}")
+    """Data folder of the newest committed version of a stored table, or None."""
+    marks = committed_markers(spark, f"{store.rstrip('/')}/{name}/v=*")
     row = marks.orderBy(F.col("folder").desc()).limit(1).collect()
-    return row[0]["folder"] if row else None
+    return f"{row[0]['folder']}/{DATA}" if row else None
 
 
 def read_table_version(spark: SparkSession, store: str, name: str) -> DataFrame | None:
     """The current version of a stored table, or None when it was never published."""
     folder = current_table_folder(spark, store, name)
     return spark.read.parquet(folder) if folder else None
+
+
+def latest_committed_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed (system, entity): the newest run that has a committed version.
+
+    Versions still being written (no marker yet) are invisible, so a partial
+    extract is never chosen.  Columns: system, entity, run, version, folder,
+    committed_runs (how many runs of the entity are committed).
+    """
+    marks = committed_markers(spark, f"{base.rstrip('/')}/raw/*/*/dt=*/hr=*/run=*/v=*")
+    parts = marks.select(
+        F.regexp_extract("folder", r"/raw/([^/]+)/[^/]+/dt=", 1).alias("system"),
+        F.regexp_extract("folder", r"/raw/[^/]+/([^/]+)/dt=", 1).alias("entity"),
+        F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
+        F.regexp_extract("folder", r"/v=([^/]+)$", 1).alias("version"), "folder")
+    w = Window.partitionBy("system", "entity").orderBy(F.col("run").desc(), F.col("version").desc())
+    runs = F.size(F.collect_set("run").over(Window.partitionBy("system", "entity")))
+    return (parts.withColumn("committed_runs", runs).withColumn("_k", F.row_number().over(w))
+                 .where("_k = 1").drop("_k"))
