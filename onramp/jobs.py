@@ -669,3 +669,43 @@ def stream_latest_task_state(spark: SparkSession, root: str, workdir: str | None
     from onramp.streaming.pages import run_latest_task_state
     work = workdir or f"{workspace(spark, root)}/streams"
     return run_latest_task_state(spark, root, f"{work}/tables", f"{work}/checkpoints/latest_task_state")
+
+
+# --- learned models --------------------------------------------------------
+
+def milestone_title_classifier(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Label every task's milestone with a model learned from rule-labelled titles.
+
+    The model and its held-out agreement are stored as a new version under
+    ``<store>/milestone_title_classifier``.
+    """
+    from onramp.plans import learning
+    wh = _wh(spark, root)
+    shared_dir(spark)
+    # Training makes many passes; cut the lineage once instead of
+    # recomputing silver tasks on every pass.
+    tasks = wh.silver_tasks().select("task_id", "task_title").checkpoint()
+    labelled = reports.classify_task_milestones(tasks)
+    model = learning.train_title_classifier(labelled)
+    predictions = learning.predict_titles(model, tasks)
+    agreement = learning.holdout_agreement(predictions, labelled)
+    folder = f"{store or workspace(spark, root) + '/models'}/milestone_title_classifier"
+    learning.store_model(model, {"holdout_agreement": agreement}, folder)
+    return predictions
+
+
+def golive_delay_model(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Predicted days from close to go-live for won deals that are not live yet."""
+    from onramp.plans import learning
+    shared_dir(spark)
+    journey_rows = _journey(spark, root).checkpoint()
+    model, predictions, metrics = learning.golive_delay_model(journey_rows)
+    folder = f"{store or workspace(spark, root) + '/models'}/golive_delay_model"
+    learning.store_model(model, metrics, folder)
+    return predictions
+
+
+def journey_status_by_run(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Onboarding status counts replayed as they stood at each landed snapshot."""
+    from onramp.plans import replay
+    return replay.journey_status_by_run(spark, root, as_of)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from onramp.functions.parsing import utc_day_diff
 from onramp.functions.rules import (OTHER, PIVOT_MILESTONES, implementation_status,
-                                    implementation_status_sql, size_cohort, size_cohort_sql)
+                                    implementation_status_sql, milestone_type, size_cohort,
+                                    size_cohort_sql)
 from onramp.operators.lookup import left_lookup
 from onramp.operators.pivot import latest_time_pivot
 from onramp.plans import gold, silver
@@ -140,3 +141,8 @@ JOURNEY_ONE_CUSTOMER_PER_CRM_ID_SQL = q.with_ctes(
              "LEFT JOIN pick ON pick.crm_company_id = d.crm_company_id "
              "LEFT JOIN cd ON cd.crm_company_id = d.crm_company_id")],
     f"SELECT {_FINISH} FROM j")
+
+
+def task_milestones(tasks: DataFrame) -> DataFrame:
+    """The milestone columns the journey needs, straight from silver tasks."""
+    return tasks.select("pm_company_id", "completed_at", milestone_type("task_title").alias("milestone_type"))
