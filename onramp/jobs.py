@@ -24,81 +24,122 @@ from onramp.sources.pages import pm_page_status
 from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables
 
 
+def _once(method):
+    """Build a model's DataFrame once per Warehouse and reuse it."""
+    name = method.__name__
+
+    def wrapper(self, *args, **kwargs):
+        key = (name, args, tuple(sorted(kwargs.items())))
+        if key not in self._built:
+            self._built[key] = method(self, *args, **kwargs)
+        return self._built[key]
+
+    wrapper.__name__ = name
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
 class Warehouse:
-    """Silver, gold and journey models over one folder of landed tables."""
+    """Silver, gold and journey models over one folder of landed tables.
+
+    Each model is planned once per instance and shared by every model that
+    reads it, so a plan that uses a dimension three times carries one copy.
+    """
 
     def __init__(self, spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF):
         self.t = Tables(spark, root)
         self.spark = spark
         self.as_of = as_of
+        self._built: dict = {}
 
     # silver
+    @_once
     def silver_deals(self) -> DataFrame:
         return silver.silver_deals(self.t.landed("crm_deals"), self.as_of)
 
+    @_once
     def silver_crm_companies(self) -> DataFrame:
         return silver.silver_crm_companies(self.t.landed("crm_companies"), self.as_of)
 
+    @_once
     def silver_pm_companies(self) -> DataFrame:
         return silver.silver_pm_companies(self.t.landed("pm_companies"), self.as_of)
 
+    @_once
     def silver_users(self) -> DataFrame:
         return silver.silver_users(self.t.landed("pm_users"), self.as_of)
 
+    @_once
     def silver_task_statuses(self) -> DataFrame:
         return silver.silver_task_statuses(self.t.landed("pm_task_statuses"), self.as_of)
 
+    @_once
     def silver_task_types(self) -> DataFrame:
         return silver.silver_task_types(self.t.landed("pm_task_types"), self.as_of)
 
+    @_once
     def silver_lists(self) -> DataFrame:
         return silver.silver_lists(self.t.landed("pm_lists"), self.as_of)
 
+    @_once
     def silver_tasks(self) -> DataFrame:
         return silver.silver_tasks(self.t.landed("pm_tasks"), self.as_of)
 
+    @_once
     def silver_company_users(self) -> DataFrame:
         return silver.silver_company_users(self.t.raw("pm_pages"), self.as_of)
 
+    @_once
     def silver_field_groups(self) -> DataFrame:
         return silver.silver_field_groups(self.t.raw("pm_pages"), self.as_of)
 
+    @_once
     def silver_fields(self) -> DataFrame:
         return silver.silver_fields(self.t.raw("pm_pages"), self.as_of)
 
+    @_once
     def silver_tags(self) -> DataFrame:
         return silver.silver_tags(self.t.raw("pm_pages"), self.as_of)
 
     # gold
+    @_once
     def dim_customers(self, linked_only: bool = False) -> DataFrame:
         return gold.dim_customers(self.silver_crm_companies(), self.silver_pm_companies(),
                                   self.as_of, linked_only=linked_only)
 
+    @_once
     def dim_users(self) -> DataFrame:
         return gold.dim_users(self.silver_users(), self.as_of)
 
+    @_once
     def dim_task_statuses(self) -> DataFrame:
         return gold.dim_task_statuses(self.silver_task_statuses(), self.as_of)
 
+    @_once
     def dim_task_types(self) -> DataFrame:
         return gold.dim_task_types(self.silver_task_types(), self.as_of)
 
+    @_once
     def fact_deals(self) -> DataFrame:
         return gold.fact_deals(self.silver_deals(), self.dim_customers(), self.as_of)
 
+    @_once
     def fact_implementation_milestones(self) -> DataFrame:
         return gold.fact_implementation_milestones(
             self.silver_tasks(), self.dim_customers(), self.dim_task_statuses(),
             self.dim_task_types(), self.dim_users(), self.as_of)
 
+    @_once
     def kept_tasks(self) -> DataFrame:
         return silver.kept_tasks(self.t.landed("pm_tasks"))
 
+    @_once
     def kept_lists(self) -> DataFrame:
         from onramp.operators.snapshot import newest_run_rows, one_per_key
         rows = newest_run_rows(self.t.landed("pm_lists")).where("id IS NOT NULL")
         return one_per_key(rows, ["id"])
 
+    @_once
     def milestones_with_overdue(self) -> DataFrame:
         """The task fact with each task's due time and overdue flag."""
         kept = self.kept_tasks()
@@ -110,13 +151,24 @@ class Warehouse:
             self.dim_users(), self.as_of, keep=("is_overdue",))
 
     # journey
+    @_once
+    def task_milestones(self) -> DataFrame:
+        """The task fact's (company, completion, label) columns, read from silver tasks.
+
+        They pass through the fact unchanged, so the journey skips the fact's
+        status, type and people lookups.
+        """
+        return journey.task_milestones(self.silver_tasks())
+
+    @_once
     def customer_journey_summary(self) -> DataFrame:
         return journey.customer_journey_summary(
-            self.fact_deals(), self.dim_customers(), self.fact_implementation_milestones())
+            self.fact_deals(), self.dim_customers(), self.task_milestones())
 
+    @_once
     def journey_one_customer_per_crm_id(self) -> DataFrame:
         return journey.journey_one_customer_per_crm_id(
-            self.silver_deals(), self.dim_customers(), self.fact_implementation_milestones())
+            self.silver_deals(), self.dim_customers(), self.task_milestones())
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from onramp.functions.rules import (customer_stage, milestone_status, milestone_type,
                                     milestone_type_sql, size_cohort, size_cohort_sql)
-from onramp.operators.lookup import bounded_broadcast, left_lookup
+from onramp.operators.lookup import left_lookup
 from onramp.plans import silver
 from onramp.plans import sqlparts as q
 from onramp.plans.params import DEFAULT_AS_OF
 from onramp.plans.silver import as_of_ts
 
-# Statuses and types are small code tables; they are broadcast once their row
-# count has been checked against this bound.
-CODE_TABLE_ROWS = 100_000
-
-
 def dim_customers(crm_companies: DataFrame, pm_companies: DataFrame, as_of: str,
                   linked_only: bool = False) -> DataFrame:
     """Customers resolved across both systems by CRM id (full outer match).
@@ -113,10 +108,9 @@ def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
     t = left_lookup(t, customers, "pm_company_id", "pm_company_id",
                     [("crm_company_id", "crm_company_id"), ("customer_name", "customer_name"),
                      ("customer_stage", "customer_stage")])
-    t = left_lookup(t, bounded_broadcast(statuses, CODE_TABLE_ROWS), "task_status_id", "status_id",
+    t = left_lookup(t, statuses, "task_status_id", "status_id",
                     [("status_name", "task_status"), ("status_state", "status_state")])
-    t = left_lookup(t, bounded_broadcast(types, CODE_TABLE_ROWS), "task_type_id", "type_id",
-                    [("type_name", "task_type")])
+    t = left_lookup(t, types, "task_type_id", "type_id", [("type_name", "task_type")])
     t = left_lookup(t, users, "assigned_user_id", "user_id",
                     [("full_name", "assigned_to"), ("email", "assigned_to_email")])
     t = left_lookup(t, users, "created_by_user_id", "user_id", [("full_name", "created_by")])

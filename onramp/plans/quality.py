@@ -219,7 +219,8 @@ LAYER_ROW_COUNTS_SQL = " UNION ALL ".join(
         ("silver_pm_companies", silver.SILVER_PM_COMPANIES_SQL), ("silver_users", silver.SILVER_USERS_SQL),
         ("silver_task_statuses", silver.SILVER_TASK_STATUSES_SQL),
         ("silver_task_types", silver.SILVER_TASK_TYPES_SQL), ("silver_lists", silver.SILVER_LISTS_SQL),
-        ("silver_tasks", silver.SILVER_TASKS_SQL))])
+        ("silver_tasks", silver.SILVER_TASKS_SQL),
+        ("silver_company_users", silver.SILVER_COMPANY_USERS_SQL))])
 
 DANGLING_REFERENCE_REPORT_SQL = f"""
 WITH d AS ({silver.SILVER_DEALS_SQL}), c AS ({silver.SILVER_CRM_COMPANIES_SQL}),

@@ -96,6 +96,15 @@ def refresh_journey(spark: SparkSession, store: str) -> DataFrame:
             g["fact_deals"], g["dim_customers"], g["fact_implementation_milestones"])}))
 
 
+def register_journey_view(spark: SparkSession, store: str, name: str = "customer_journey_summary_view") -> str:
+    """Name the journey summary as a view computed on read from the stored gold tables."""
+    g = {n: _stored(spark, store, n) for n in ("fact_deals", "dim_customers",
+                                                "fact_implementation_milestones")}
+    journey.customer_journey_summary(g["fact_deals"], g["dim_customers"],
+                                     g["fact_implementation_milestones"]).createOrReplaceTempView(name)
+    return name
+
+
 def refresh_all(spark: SparkSession, root: str, store: str, as_of: str) -> DataFrame:
     """Silver (CRM and tracker), then gold, then the journey summary, in order.
 

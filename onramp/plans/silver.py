@@ -282,3 +282,32 @@ SELECT id AS task_id, assigned_company_id AS pm_company_id, project_id, project_
        {q.iso('close_date')} AS completed_at, {_LOADED}
 FROM ({KEPT_TASKS_SQL}) k
 """
+
+
+def _page_entity_sql(entity: str, fields: list[tuple[str, str]]) -> str:
+    """Newest-run records of one page entity, one per id, with extracted fields."""
+    from onramp.plans.ingest import PM_RECORDS_SQL
+    cols = ", ".join(f"json_extract_string(rec, '$.{src}') AS {out}" for src, out in fields)
+    return f"""
+SELECT json_extract_string(rec, '$.id') AS id, {cols}
+FROM (SELECT *, row_number() OVER (PARTITION BY json_extract_string(rec, '$.id') ORDER BY rec) AS k
+      FROM ({PM_RECORDS_SQL}) r
+      WHERE entity = '{entity}' AND json_extract_string(rec, '$.id') IS NOT NULL
+        AND run = (SELECT max(run) FROM ({PM_RECORDS_SQL}) r2 WHERE entity = '{entity}')) x
+WHERE k = 1"""
+
+
+SILVER_COMPANY_USERS_SQL = (
+    "SELECT id AS company_user_id, pm_company_id, email, first_name, last_name, "
+    "coalesce(first_name, '') || ' ' || coalesce(last_name, '') AS full_name, " + _LOADED + " FROM ("
+    + _page_entity_sql("company-users", [("company_id", "pm_company_id"), ("email", "email"),
+                                         ("first_name", "first_name"), ("last_name", "last_name")]) + ") c")
+SILVER_FIELD_GROUPS_SQL = (
+    "SELECT id AS field_group_id, field_group_name, " + _LOADED + " FROM ("
+    + _page_entity_sql("field-groups", [("name", "field_group_name")]) + ") g")
+SILVER_FIELDS_SQL = (
+    "SELECT id AS field_id, field_group_id, field_name, " + _LOADED + " FROM ("
+    + _page_entity_sql("fields", [("field_group_id", "field_group_id"), ("name", "field_name")]) + ") f")
+SILVER_TAGS_SQL = (
+    "SELECT id AS tag_id, field_id, tag_name, tag_color, " + _LOADED + " FROM ("
+    + _page_entity_sql("tags", [("field_id", "field_id"), ("name", "tag_name"), ("color", "tag_color")]) + ") t")

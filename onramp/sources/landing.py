@@ -155,3 +155,32 @@ def latest_committed_runs(spark: SparkSession, base: str) -> DataFrame:
     runs = F.size(F.collect_set("run").over(Window.partitionBy("system", "entity")))
     return (parts.withColumn("committed_runs", runs).withColumn("_k", F.row_number().over(w))
                  .where("_k = 1").drop("_k"))
+
+
+class BadRecordBudgetExceeded(RuntimeError):
+    """More unreadable landed records than the load allows."""
+
+
+def read_json_lines_with_budget(spark: SparkSession, paths: list[str], schema: T.StructType,
+                                max_bad: int = 100) -> tuple[DataFrame, DataFrame]:
+    """Landed JSON lines split into (good records, bad lines), failing above ``max_bad``.
+
+    Lines are read as text and parsed with the declared schema, so both
+    syntax errors and values of the wrong type count as bad, whichever
+    columns a later query reads.  Blank lines are not records.  The budget
+    applies to the files being read, so an old corrupt run does not fail
+    today's load.
+    """
+    corrupt = "_unreadable"
+    full = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType(), True)])
+    lines = spark.read.text(paths).where(F.trim("value") != "")
+    parsed = lines.select(F.from_json("value", full, {"mode": "PERMISSIVE",
+                                                       "columnNameOfCorruptRecord": corrupt}).alias("r"),
+                          "value")
+    bad = parsed.where(F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull()).select(F.col("value").alias("line"))
+    n_bad = bad.limit(max_bad + 1).count()
+    if n_bad > max_bad:
+        raise BadRecordBudgetExceeded(f"more than {max_bad} unreadable records in {len(paths)} path(s)")
+    good = parsed.where(F.col("r").isNotNull() & F.col(f"r.{corrupt}").isNull()).select(
+        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
+    return good, bad

@@ -33,14 +33,26 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy, named access to the tables under one folder."""
+    """Lazy, named access to the tables under one folder.
+
+    Each table is opened once; every plan built from this object shares the
+    same relation, so its schema is read once and equal sub-plans are
+    recognised (and their exchanges reused) by the optimizer.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._open: dict[tuple[str, str], DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        key = ("raw", name)
+        if key not in self._open:
+            self._open[key] = read_table(self.spark, self.root, name)
+        return self._open[key]
 
     def landed(self, name: str) -> DataFrame:
-        return read_landed(self.spark, self.root, name)
+        key = ("landed", name)
+        if key not in self._open:
+            self._open[key] = self.raw(name).withColumn("run", run_of_path("source_file"))
+        return self._open[key]

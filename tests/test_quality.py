@@ -14,6 +14,7 @@ CASES = [
     ("deal_changes_between_runs", qc.DEAL_CHANGES_BETWEEN_RUNS_SQL),
     ("task_status_history", qc.TASK_STATUS_HISTORY_SQL),
     ("dangling_reference_report", qc.DANGLING_REFERENCE_REPORT_SQL),
+    ("layer_row_counts", qc.LAYER_ROW_COUNTS_SQL),
 ]
 
 

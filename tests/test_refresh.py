@@ -74,3 +74,19 @@ def test_upsert_replaces_inserts_deletes_and_is_idempotent(spark):
     folder = publish_table(once, store, "tasks_merged")
     twice = refresh.upsert_tasks(spark.read.parquet(folder), recs)
     assert rows_of_spark(twice) == rows_of_spark(once)
+
+
+def test_bad_record_budget(spark):
+    from onramp.sources.landing import BadRecordBudgetExceeded, read_json_lines_with_budget
+    from pyspark.sql import types as T
+    import pytest
+    folder = _fresh("lines-")
+    # Made-up landed lines: two good records, one cut off, one with a wrong type, one blank.
+    lines = ['{"id": "1", "n": 5}', '{"id": "2"}', '{"id": "3", "n"', '{"id": "4", "n": "five"}', '   ']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder + "/a")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    good, bad = read_json_lines_with_budget(spark, [folder + "/a"], schema, max_bad=2)
+    assert sorted(tuple(r) for r in good.collect()) == [("1", 5), ("2", None)]
+    assert bad.count() == 2
+    with pytest.raises(BadRecordBudgetExceeded):
+        read_json_lines_with_budget(spark, [folder + "/a"], schema, max_bad=1)

@@ -15,6 +15,10 @@ CASES = [
     ("silver_task_types", silver.SILVER_TASK_TYPES_SQL),
     ("silver_lists", silver.SILVER_LISTS_SQL),
     ("silver_tasks", silver.SILVER_TASKS_SQL),
+    ("silver_company_users", silver.SILVER_COMPANY_USERS_SQL),
+    ("silver_field_groups", silver.SILVER_FIELD_GROUPS_SQL),
+    ("silver_fields", silver.SILVER_FIELDS_SQL),
+    ("silver_tags", silver.SILVER_TAGS_SQL),
 ]
 
 
