@@ -87,11 +87,13 @@ def journey_one_customer_per_crm_id(deals: DataFrame, customers: DataFrame,
                                   "pm_company_id")
                             .groupBy("crm_company_id")
                             .agg(*[F.max(c).alias(c) for c in DATE_COLUMNS]))
+    # Both per-CRM-id results are joined first, so the deal side is shuffled
+    # once; every CRM id with dates also has a picked customer.
+    per_crm = pick.join(crm_dates, "crm_company_id", "left")
     d = deals.withColumn("customer_size_cohort", size_cohort("daily_routes"))
-    d = left_lookup(d, pick, "crm_company_id", "crm_company_id",
-                    [("pm_company_id", "pm_company_id"), ("customer_name", "customer_name")])
-    d = left_lookup(d, crm_dates, "crm_company_id", "crm_company_id",
-                    [(c, c) for c in DATE_COLUMNS])
+    d = left_lookup(d, per_crm, "crm_company_id", "crm_company_id",
+                    [("pm_company_id", "pm_company_id"), ("customer_name", "customer_name")]
+                    + [(c, c) for c in DATE_COLUMNS])
     return _finish(d)
 
 
