@@ -42,12 +42,27 @@ def run_time(run) -> Column:
     return F.when(r.rlike(r"^\d{8}T\d{6}Z$"), text.try_cast("timestamp"))
 
 
+# The same reading as one SQL expression over a named column (character
+# classes instead of backslash escapes, so no SQL-literal unescaping applies).
+_ISO_INSTANT_SQL = (
+    "CASE WHEN trim(`{c}`) RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ][0-9]{{2}}:[0-9]{{2}}"
+    "(:[0-9]{{2}}([.][0-9]+)?)?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)?$' "
+    "THEN try_cast(CASE WHEN {wt} RLIKE '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$' THEN {wt} "
+    "ELSE concat({wt}, 'Z') END AS timestamp) END")
+_WITH_TIME_SQL = ("(CASE WHEN trim(`{c}`) RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' "
+                  "THEN concat(trim(`{c}`), 'T00:00:00') ELSE trim(`{c}`) END)")
+
+
 def iso_instant(text) -> Column:
     """ISO-8601 text as an absolute instant; text without a zone is UTC.
 
     A bare date is midnight UTC.  Anything that is not ISO-8601 shaped, or
     names an impossible date, gives NULL.
     """
+    if isinstance(text, str) and "`" not in text:
+        name = text.replace(".", "`.`")
+        wt = _WITH_TIME_SQL.format(c=name)
+        return F.expr(_ISO_INSTANT_SQL.format(c=name, wt=wt))
     t = F.trim(_col(text))
     with_time = F.when(t.rlike(_BARE_DATE), F.concat(t, F.lit("T00:00:00"))).otherwise(t)
     zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))

@@ -34,7 +34,7 @@ def spread_null_keys(df: DataFrame, key: str, out: str) -> DataFrame:
     carries a hash of the whole row, so NULL-key rows spread over all join
     partitions instead of meeting on one.
     """
-    salt = F.concat(F.lit("\u0000"), F.xxhash64(*[F.col(c) for c in df.columns]).cast("string"))
+    salt = F.concat(F.lit("\u0000"), F.expr("xxhash64(struct(*))").cast("string"))
     return df.withColumn(out, F.when(F.col(key).isNull(), salt).otherwise(F.col(key).cast("string")))
 
 
