@@ -129,6 +129,11 @@ class Warehouse:
             self.silver_tasks(), self.dim_customers(), self.dim_task_statuses(),
             self.dim_task_types(), self.dim_users(), self.as_of)
 
+    @_once
+    def task_fact_core(self) -> DataFrame:
+        """Task fact columns about customer, status and progress (no type or people)."""
+        return gold.task_fact_core(self.silver_tasks(), self.dim_customers(), self.dim_task_statuses())
+
     @_once
     def kept_tasks(self) -> DataFrame:
         return silver.kept_tasks(self.t.landed("pm_tasks"))
@@ -339,7 +344,7 @@ def customer_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def milestone_completion_rates(spark: SparkSession, root: str) -> DataFrame:
     """Per milestone type: tasks, completed, in progress, not started, customers."""
-    return reports.milestone_completion_rates(_wh(spark, root).fact_implementation_milestones())
+    return reports.milestone_completion_rates(_wh(spark, root).task_fact_core())
 
 
 def assignee_workload(spark: SparkSession, root: str) -> DataFrame:
@@ -349,12 +354,12 @@ def assignee_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_task_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Per tracker company: task totals, progress, first activity, milestones reached."""
-    return reports.customer_task_rollup(_wh(spark, root).fact_implementation_milestones())
+    return reports.customer_task_rollup(_wh(spark, root).task_fact_core())
 
 
 def approx_distinct_assignees(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct assignees of each customer's live tasks."""
-    return reports.approx_distinct_assignees(_wh(spark, root).fact_implementation_milestones())
+    return reports.approx_distinct_assignees(_wh(spark, root).task_fact_core())
 
 
 def crm_link_conflicts(spark: SparkSession, root: str) -> DataFrame:

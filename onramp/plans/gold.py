@@ -95,6 +95,22 @@ FACT_MILESTONE_COLUMNS = [
 ]
 
 
+def task_fact_core(tasks: DataFrame, customers: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Silver tasks with their customer, status, progress and milestone label.
+
+    The part of the task fact that reports on progress need; it skips the
+    type and people lookups.
+    """
+    t = tasks.drop("loaded_at")
+    t = left_lookup(t, customers, "pm_company_id", "pm_company_id",
+                    [("crm_company_id", "crm_company_id"), ("customer_name", "customer_name"),
+                     ("customer_stage", "customer_stage")])
+    t = left_lookup(t, statuses, "task_status_id", "status_id",
+                    [("status_name", "task_status"), ("status_state", "status_state")])
+    return (t.withColumn("milestone_status", milestone_status("completed_at", "status_state"))
+             .withColumn("milestone_type", milestone_type("task_title")))
+
+
 def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
                                    statuses: DataFrame, types: DataFrame,
                                    users: DataFrame, as_of: str,
@@ -104,19 +120,12 @@ def fact_implementation_milestones(tasks: DataFrame, customers: DataFrame,
     ``keep`` names extra task columns to carry through (reports use it to
     avoid joining the fact back to its own tasks).
     """
-    t = tasks.drop("loaded_at")
-    t = left_lookup(t, customers, "pm_company_id", "pm_company_id",
-                    [("crm_company_id", "crm_company_id"), ("customer_name", "customer_name"),
-                     ("customer_stage", "customer_stage")])
-    t = left_lookup(t, statuses, "task_status_id", "status_id",
-                    [("status_name", "task_status"), ("status_state", "status_state")])
+    t = task_fact_core(tasks, customers, statuses)
     t = left_lookup(t, types, "task_type_id", "type_id", [("type_name", "task_type")])
     t = left_lookup(t, users, "assigned_user_id", "user_id",
                     [("full_name", "assigned_to"), ("email", "assigned_to_email")])
     t = left_lookup(t, users, "created_by_user_id", "user_id", [("full_name", "created_by")])
     t = left_lookup(t, users, "closed_by_user_id", "user_id", [("full_name", "closed_by")])
-    t = t.withColumn("milestone_status", milestone_status("completed_at", "status_state"))
-    t = t.withColumn("milestone_type", milestone_type("task_title"))
     t = t.withColumn("loaded_at", as_of_ts(as_of))
     return t.select(*FACT_MILESTONE_COLUMNS, *keep)
 
