@@ -8,6 +8,7 @@ working folder (``spark.checkpoint.dir``) unless told otherwise.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -499,6 +500,10 @@ def task_status_history(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ingestion -------------------------------------------------------------
 
+# Independent landings or table writes submitted at once from the driver.
+LANDING_THREADS = 4
+
+
 def workspace(spark: SparkSession, root: str) -> str:
     """The shared working folder of one source folder.
 
@@ -626,10 +631,16 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     records = ingest.pm_records(status)
     published = {r["entity"] for r in ingest.pm_run_summary(status).collect() if r["published"]}
     runs = records.select("entity", "run").distinct().collect()
-    for r in sorted(runs, key=lambda x: (x["entity"], x["run"])):
-        if r["entity"] in published:
-            part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
-            land_json_text(part, "record", base, "pm", r["entity"], r["run"])
+
+    def land(r) -> str:
+        part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
+        return land_json_text(part, "record", base, "pm", r["entity"], r["run"])
+
+    # Entities are independent: their landings run as concurrent Spark jobs.
+    # Bookmarks are stored only after every landing has finished.
+    todo = [r for r in sorted(runs, key=lambda x: (x["entity"], x["run"])) if r["entity"] in published]
+    with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
+        list(pool.map(land, todo))
     marks = ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), status, as_of)
     publish_table(marks, store or state_store(spark, root), "pm_sync_state")
     return records

@@ -12,6 +12,7 @@ before it has been published.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from onramp.plans import gold, journey, silver
 from onramp.sources.landing import publish_table, read_table_version
 from onramp.sources.tables import Tables
 
+# Tables of one stage are independent and are written concurrently.
+PUBLISH_THREADS = 4
+
 CRM_SILVER = ("silver_deals", "silver_crm_companies")
 PM_SILVER = ("silver_pm_companies", "silver_users", "silver_task_statuses", "silver_task_types",
              "silver_company_users", "silver_lists", "silver_tasks")
@@ -43,11 +47,14 @@ def _builders(t: Tables, as_of: str) -> dict[str, Callable[[], DataFrame]]:
 
 
 def _publish_all(spark: SparkSession, store: str, tables: dict[str, Callable[[], DataFrame]]):
-    counts = []
-    for name, build in tables.items():
+    """Publish independent tables as concurrent Spark jobs; returns (name, rows) pairs."""
+    def publish(item):
+        name, build = item
         folder = publish_table(build(), store, name)
-        counts.append((name, spark.read.parquet(folder).count()))
-    return counts
+        return name, spark.read.parquet(folder).count()
+
+    with ThreadPoolExecutor(max_workers=PUBLISH_THREADS) as pool:
+        return list(pool.map(publish, tables.items()))
 
 
 def _counts_frame(spark: SparkSession, counts) -> DataFrame:
