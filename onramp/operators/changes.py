@@ -46,13 +46,14 @@ def validity_intervals(presence: DataFrame, id_col: str, value_col: str,
     ``runs`` lists every run of the table.  Each maximal stretch of
     consecutive runs with an equal value (NULL equal to NULL) gives one row:
     the first run of the stretch and the run right after it (NULL when the
-    stretch reaches the newest run).  Runs are few, so their numbering is a
-    small single-partition step; the per-id window holds at most one row per
-    run.
+    stretch reaches the newest run).  Runs are few (one per extract), so
+    their numbering is a small single-partition step and the planner
+    broadcasts the run table by its measured size; the per-id window holds
+    at most one row per run.
     """
     numbered = runs.select(run_col).distinct().withColumn(
         "_n", F.row_number().over(Window.orderBy(run_col)))
-    p = presence.join(F.broadcast(numbered), run_col)
+    p = presence.join(numbered, run_col)
     w = Window.partitionBy(id_col).orderBy("_n")
     starts = ((F.lag("_n").over(w) != F.col("_n") - 1)
               | F.lag("_n").over(w).isNull()
@@ -62,8 +63,8 @@ def validity_intervals(presence: DataFrame, id_col: str, value_col: str,
     spans = p.groupBy(id_col, "_stretch").agg(
         F.first(value_col).alias(value_col), F.min("_n").alias("_from"), F.max("_n").alias("_to"))
     names = numbered.select(F.col("_n").alias("_k"), F.col(run_col).alias("_name"))
-    spans = (spans.join(F.broadcast(names.withColumnRenamed("_name", "valid_from_run")),
+    spans = (spans.join(names.withColumnRenamed("_name", "valid_from_run"),
                         F.col("_from") == F.col("_k")).drop("_k"))
-    spans = (spans.join(F.broadcast(names.withColumnRenamed("_name", "valid_to_run")),
+    spans = (spans.join(names.withColumnRenamed("_name", "valid_to_run"),
                         F.col("_to") + 1 == F.col("_k"), "left").drop("_k"))
     return spans.select(id_col, value_col, "valid_from_run", "valid_to_run")

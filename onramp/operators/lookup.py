@@ -3,11 +3,13 @@
 Dimension joins are left joins on one key.  Two things matter at scale:
 
 * Rows whose key is NULL can never match, yet a hash-partitioned join sends all
-  of them to one task.  They bypass the join and are unioned back with NULL
+  of them to one task.  Their key is replaced by a unique value that matches
+  nothing, so they spread over all partitions and still come out with NULL
   lookup columns.
-* A side is broadcast only after its row count has been checked against a
-  bound; otherwise the join is left to the planner, whose adaptive execution
-  still broadcasts it at run time when its measured size is small.
+* No side is broadcast on a guess: the planner broadcasts a side whose
+  estimated size is under the broadcast threshold, and adaptive execution
+  re-decides from the measured size at run time (splitting skewed
+  partitions of a sort-merge join otherwise).
 """
 
 from __future__ import annotations
@@ -17,15 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we broadcast on a row-count check alone.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim``."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def spread_null_keys(df: DataFrame, key: str, out: str) -> DataFrame:
     """Add ``out``: ``key``, or for a NULL key a unique text that matches nothing.
@@ -39,7 +32,7 @@ def spread_null_keys(df: DataFrame, key: str, out: str) -> DataFrame:
 
 
 def left_lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
-                columns: Sequence[tuple[str, str]], broadcast: bool = False) -> DataFrame:
+                columns: Sequence[tuple[str, str]]) -> DataFrame:
     """Left-join ``dim`` on ``left[left_key] == dim[dim_key]``, adding ``columns``.
 
     ``columns`` lists (dim column, output name).  With at most one ``dim`` row
@@ -47,7 +40,5 @@ def left_lookup(left: DataFrame, dim: DataFrame, left_key: str, dim_key: str,
     """
     picked = dim.where(F.col(dim_key).isNotNull()).select(
         F.col(dim_key).cast("string").alias("_rk"), *[F.col(c).alias(n) for c, n in columns])
-    if broadcast:
-        picked = F.broadcast(picked)
     keyed = spread_null_keys(left, left_key, "_lk")
     return keyed.join(picked, keyed["_lk"] == picked["_rk"], "left").drop("_lk", "_rk")
