@@ -32,9 +32,16 @@ def _live(df: DataFrame, flag: str | None = None) -> DataFrame:
     return df
 
 
-def silver_deals(crm_deals: DataFrame, as_of: str) -> DataFrame:
-    """One row per deal, latest by modification time, with typed amounts and times."""
-    rows = _live(newest_run_rows(crm_deals))
+def _snapshot(df: DataFrame, newest_only: bool) -> DataFrame:
+    return newest_run_rows(df) if newest_only else df
+
+
+def silver_deals(crm_deals: DataFrame, as_of: str, newest_only: bool = True) -> DataFrame:
+    """One row per deal, latest by modification time, with typed amounts and times.
+
+    With ``newest_only`` false the rows are taken as an already chosen snapshot.
+    """
+    rows = _live(_snapshot(crm_deals, newest_only))
     rows = latest_per_key(rows, ["id"], iso_instant("hs_lastmodifieddate"))
     return rows.select(
         F.col("id").alias("deal_id"),
@@ -54,9 +61,9 @@ def silver_deals(crm_deals: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def silver_crm_companies(crm_companies: DataFrame, as_of: str) -> DataFrame:
+def silver_crm_companies(crm_companies: DataFrame, as_of: str, newest_only: bool = True) -> DataFrame:
     """One row per CRM company, latest by modification time."""
-    rows = _live(newest_run_rows(crm_companies))
+    rows = _live(_snapshot(crm_companies, newest_only))
     rows = latest_per_key(rows, ["id"], iso_instant("hs_lastmodifieddate"))
     return rows.select(
         F.col("id").alias("crm_company_id"),
@@ -69,9 +76,9 @@ def silver_crm_companies(crm_companies: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def silver_pm_companies(pm_companies: DataFrame, as_of: str) -> DataFrame:
+def silver_pm_companies(pm_companies: DataFrame, as_of: str, newest_only: bool = True) -> DataFrame:
     """One live row per tracker company; the CRM link is kept as given."""
-    rows = one_per_key(_live(newest_run_rows(pm_companies), "is_archived"), ["id"])
+    rows = one_per_key(_live(_snapshot(pm_companies, newest_only), "is_archived"), ["id"])
     return rows.select(
         F.col("id").alias("pm_company_id"),
         F.col("crm_id").alias("crm_company_id"),
@@ -126,9 +133,9 @@ def silver_lists(pm_lists: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def kept_tasks(pm_tasks: DataFrame) -> DataFrame:
+def kept_tasks(pm_tasks: DataFrame, newest_only: bool = True) -> DataFrame:
     """The landed task rows silver keeps: newest run, live, one per id."""
-    return one_per_key(_live(newest_run_rows(pm_tasks), "is_archived"), ["id"])
+    return one_per_key(_live(_snapshot(pm_tasks, newest_only), "is_archived"), ["id"])
 
 
 def task_columns(rows: DataFrame, as_of: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -151,9 +158,9 @@ def task_columns(rows: DataFrame, as_of: str, keep: tuple[str, ...] = ()) -> Dat
     )
 
 
-def silver_tasks(pm_tasks: DataFrame, as_of: str) -> DataFrame:
+def silver_tasks(pm_tasks: DataFrame, as_of: str, newest_only: bool = True) -> DataFrame:
     """One live row per tracker task with typed times."""
-    return task_columns(kept_tasks(pm_tasks), as_of)
+    return task_columns(kept_tasks(pm_tasks, newest_only), as_of)
 
 
 def _page_entity_rows(pm_pages: DataFrame, entity: str, fields: str) -> DataFrame:
