@@ -777,3 +777,15 @@ def journey_status_by_run(spark: SparkSession, root: str, as_of: str = DEFAULT_A
     """Onboarding status counts replayed as they stood at each landed snapshot."""
     from onramp.plans import replay
     return replay.journey_status_by_run(spark, root, as_of)
+
+
+# --- onboarding follow-up ---------------------------------------------------
+
+def stalled_onboardings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Customers with open onboarding tasks and nothing completed in the last 30 days."""
+    return reports.stalled_onboardings(_wh(spark, root).task_fact_core(), as_of)
+
+
+def milestone_cycle_times(spark: SparkSession, root: str) -> DataFrame:
+    """Per milestone type: median and 90th-percentile days from task creation to completion."""
+    return reports.milestone_cycle_times(_wh(spark, root).task_fact_core())

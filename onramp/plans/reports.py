@@ -406,3 +406,58 @@ REVENUE_BY_COHORT_AND_STATUS_SQL = f"""
 SELECT customer_size_cohort, implementation_status, count(*) AS deals,
        sum(deal_amount) AS total_amount, sum(implementation_cost) AS total_implementation_cost
 FROM {_JOURNEY} j GROUP BY 1, 2"""
+
+
+# --- onboarding follow-up ---------------------------------------------------
+
+def stalled_onboardings(core: DataFrame, as_of: str, days: int = 30) -> DataFrame:
+    """Tracker companies with open tasks and no task completed in the last ``days``.
+
+    ``core`` is the core task fact.  One row per such company: open tasks,
+    the latest completion (NULL when nothing was ever completed) and days
+    since it.
+    """
+    now = iso_instant(F.lit(as_of))
+    per = (core.where(F.col("pm_company_id").isNotNull())
+               .groupBy("pm_company_id").agg(
+                   F.max("customer_name").alias("customer_name"),
+                   F.count(F.when(F.col("milestone_status") != "Completed", 1)).alias("open_tasks"),
+                   F.max("completed_at").alias("last_completed_at")))
+    quiet = F.col("last_completed_at").isNull() | (F.col("last_completed_at") < plus_days(now, -days))
+    return (per.where((F.col("open_tasks") > 0) & quiet)
+               .select("pm_company_id", "customer_name", "open_tasks", "last_completed_at",
+                       utc_day_diff(now, F.col("last_completed_at")).alias("days_since_completion")))
+
+
+def milestone_cycle_times(core: DataFrame) -> DataFrame:
+    """Per milestone type: completed tasks and exact median / 90th percentile of days to complete."""
+    days = utc_day_diff("completed_at", "created_at")
+    done = core.where(days.isNotNull()).select("milestone_type", days.alias("days"))
+    return done.groupBy("milestone_type").agg(
+        F.count(F.lit(1)).alias("completed_tasks"),
+        F.percentile("days", 0.5).alias("median_days"),
+        F.percentile("days", 0.9).alias("p90_days"))
+
+
+_CORE = f"""(SELECT t.task_id, t.pm_company_id, k.customer_name, t.created_at, t.completed_at,
+       CASE WHEN t.completed_at IS NOT NULL OR s.status_state = 'done' THEN 'Completed'
+            WHEN s.status_state = 'in_progress' THEN 'In Progress' ELSE 'Not Started' END AS milestone_status,
+       {milestone_type_sql('t.task_title')} AS milestone_type
+FROM {_TASKS} t LEFT JOIN ({gold.DIM_CUSTOMERS_SQL}) k ON k.pm_company_id = t.pm_company_id
+LEFT JOIN ({gold.DIM_TASK_STATUSES_SQL}) s ON s.status_id = t.task_status_id)"""
+
+STALLED_ONBOARDINGS_SQL = f"""
+WITH per AS (SELECT pm_company_id, max(customer_name) AS customer_name,
+                    count(*) FILTER (WHERE milestone_status <> 'Completed') AS open_tasks,
+                    max(completed_at) AS last_completed_at
+             FROM {_CORE} c WHERE pm_company_id IS NOT NULL GROUP BY pm_company_id)
+SELECT pm_company_id, customer_name, open_tasks, last_completed_at,
+       {_day_diff(_NOW, 'last_completed_at')} AS days_since_completion
+FROM per
+WHERE open_tasks > 0 AND (last_completed_at IS NULL OR last_completed_at < {_NOW} - INTERVAL 30 DAY)"""
+
+MILESTONE_CYCLE_TIMES_SQL = f"""
+SELECT milestone_type, count(*) AS completed_tasks,
+       quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days
+FROM (SELECT milestone_type, {_day_diff('completed_at', 'created_at')} AS days FROM {_CORE} c) x
+WHERE days IS NOT NULL GROUP BY milestone_type"""

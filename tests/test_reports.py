@@ -27,6 +27,8 @@ CASES = [
     ("deals_without_onboarding", r.DEALS_WITHOUT_ONBOARDING_SQL),
     ("weekly_onboarding_throughput", r.WEEKLY_ONBOARDING_THROUGHPUT_SQL),
     ("revenue_by_cohort_and_status", r.REVENUE_BY_COHORT_AND_STATUS_SQL),
+    ("stalled_onboardings", r.STALLED_ONBOARDINGS_SQL),
+    ("milestone_cycle_times", r.MILESTONE_CYCLE_TIMES_SQL),
 ]
 
 
