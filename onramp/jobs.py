@@ -525,18 +525,18 @@ def state_store(spark: SparkSession, root: str) -> str:
     return f"{workspace(spark, root)}/state"
 
 
-def _crm_verdicts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    return ingest.crm_deal_verdicts(Tables(spark, root).raw("crm_deal_pages"), as_of)
+def _crm_outcomes(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    return ingest.crm_deal_outcomes(Tables(spark, root).raw("crm_deal_pages"), as_of)
 
 
 def crm_rejection_funnel(spark: SparkSession, root: str, as_of: str = CRM_AS_OF) -> DataFrame:
     """Per CRM extract: scanned, kept and rejected deals by first failed test."""
-    return ingest.crm_rejection_funnel(_crm_verdicts(spark, root, as_of))
+    return ingest.crm_rejection_funnel(_crm_outcomes(spark, root, as_of))
 
 
 def _kept_deals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
-    verdicts = _crm_verdicts(spark, root, as_of)
-    return ingest.kept_deals(verdicts, Tables(spark, root).raw("crm_deal_links"))
+    outcomes = _crm_outcomes(spark, root, as_of)
+    return ingest.kept_deals(outcomes, Tables(spark, root).raw("crm_deal_links"))
 
 
 def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF) -> DataFrame:
@@ -555,9 +555,9 @@ def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     """
     base = base or landing_base(spark, root)
     t = Tables(spark, root)
-    verdicts = ingest.crm_deal_verdicts(t.raw("crm_deal_pages"), as_of).checkpoint()
-    deals = ingest.kept_deals(verdicts, t.raw("crm_deal_links"))
-    funnel = ingest.crm_rejection_funnel(verdicts).collect()
+    outcomes = ingest.crm_deal_outcomes(t.raw("crm_deal_pages"), as_of).checkpoint()
+    deals = ingest.kept_deals(outcomes, t.raw("crm_deal_links"))
+    funnel = ingest.crm_rejection_funnel(outcomes).collect()
     for row in funnel:
         if row["bad_pages"] > BAD_PAGE_ALLOWANCE:
             raise RuntimeError(f"CRM extract {row['run']}: {row['bad_pages']} unreadable pages "

@@ -36,8 +36,8 @@ def deal_funnel_stream(pages: DataFrame, as_of: str) -> DataFrame:
     with their keys kept in the stream's state.
     """
     distinct = pages.dropDuplicates(["run", "page_no"])
-    verdicts = ingest.crm_deal_verdicts(distinct, as_of, deduplicated=True)
-    return ingest.crm_rejection_funnel(verdicts)
+    outcomes = ingest.crm_deal_outcomes(distinct, as_of, deduplicated=True)
+    return ingest.crm_rejection_funnel(outcomes)
 
 
 def latest_task_state_stream(pages: DataFrame) -> DataFrame:
