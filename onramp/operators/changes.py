@@ -68,3 +68,30 @@ def validity_intervals(presence: DataFrame, id_col: str, value_col: str,
     spans = (spans.join(names.withColumnRenamed("_name", "valid_to_run"),
                         F.col("_to") + 1 == F.col("_k"), "left").drop("_k"))
     return spans.select(id_col, value_col, "valid_from_run", "valid_to_run")
+
+
+def extend_intervals(open_spans: DataFrame, presence: DataFrame, run: str,
+                     id_col: str, value_col: str) -> tuple[DataFrame, DataFrame]:
+    """Advance open validity intervals by one newly landed run.
+
+    ``open_spans`` holds (id, value, valid_from_run) of intervals still open;
+    ``presence`` holds (id, value) of the ids present in ``run``.  Returns
+    (closed, still_open): an open interval closes at ``run`` when its id is
+    absent or its value changed (NULL equal to NULL); an id whose interval did
+    not continue opens a new one from ``run``.  Closed intervals are only
+    added, never rewritten.
+    """
+    o = open_spans.select(F.col(id_col).alias("_id"), F.col(value_col).alias("_ov"), "valid_from_run")
+    p = presence.select(F.col(id_col).alias("_id"), F.col(value_col).alias("_nv"), F.lit(True).alias("_here"))
+    j = o.join(p, "_id", "full")
+    continues = F.col("valid_from_run").isNotNull() & F.coalesce(F.col("_here"), F.lit(False)) \
+        & F.col("_ov").eqNullSafe(F.col("_nv"))
+    closed = (j.where(F.col("valid_from_run").isNotNull() & ~continues)
+               .select(F.col("_id").alias(id_col), F.col("_ov").alias(value_col), "valid_from_run",
+                       F.lit(run).alias("valid_to_run")))
+    still_open = (j.where(continues).select(F.col("_id").alias(id_col), F.col("_ov").alias(value_col),
+                                            "valid_from_run")
+                   .unionByName(j.where(F.coalesce(F.col("_here"), F.lit(False)) & ~continues)
+                                 .select(F.col("_id").alias(id_col), F.col("_nv").alias(value_col),
+                                         F.lit(run).alias("valid_from_run"))))
+    return closed, still_open

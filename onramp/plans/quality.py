@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.parsing import run_time
-from onramp.operators.changes import newest_two_runs, validity_intervals, version_set_diff
+from onramp.operators.changes import (extend_intervals, newest_two_runs, validity_intervals,
+                                      version_set_diff)
 from onramp.operators.snapshot import newest_run_rows
 from onramp.plans import silver
 from onramp.plans import sqlparts as q
+from onramp.sources.landing import committed_markers, publish_table, read_table_version
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -137,8 +139,7 @@ def deal_changes_between_runs(crm_deals: DataFrame) -> DataFrame:
 
 def task_status_history(pm_tasks: DataFrame) -> DataFrame:
     """Each task's status across all landed runs, as validity intervals."""
-    live = pm_tasks.where(F.col("id").isNotNull() & ~F.coalesce(F.col("is_archived"), F.lit(False)))
-    presence = live.groupBy("id", "run").agg(F.min("status_id").alias("status_id"))
+    presence = task_status_presence(pm_tasks)
     spans = validity_intervals(presence, "id", "status_id", pm_tasks.select("run"))
     return spans.select(F.col("id").alias("task_id"), "status_id", "valid_from_run", "valid_to_run")
 
@@ -248,3 +249,42 @@ SELECT table_name, column_name, count(v) AS non_null,
        count(v) FILTER (WHERE NOT hit) AS dangling,
        count(DISTINCT v) FILTER (WHERE NOT hit) AS distinct_dangling
 FROM refs GROUP BY table_name, column_name"""
+
+
+def task_status_presence(pm_tasks: DataFrame) -> DataFrame:
+    """Per (task id, run): the task's status in that run (smallest non-NULL status id)."""
+    live = pm_tasks.where(F.col("id").isNotNull() & ~F.coalesce(F.col("is_archived"), F.lit(False)))
+    return live.groupBy("id", "run").agg(F.min("status_id").alias("status_id"))
+
+
+def advance_task_status_history(spark: SparkSession, pm_tasks: DataFrame, store: str) -> DataFrame:
+    """Bring the stored task status history up to the newest landed run.
+
+    Runs are applied in order, each once: intervals closed by a run are
+    appended as that run's own part of ``<store>/task_status_history/closed``
+    and never rewritten; the open intervals are published as a new version of
+    ``<store>/task_status_history/open``, which records the last applied run.
+    Returns the whole history (closed parts and open intervals).
+    """
+    base = f"{store.rstrip('/')}/task_status_history"
+    state = read_table_version(spark, base, "open")
+    if state is None:
+        open_spans = spark.createDataFrame([], "id string, status_id string, valid_from_run string")
+        done = None
+    else:
+        open_spans = state.select("id", "status_id", "valid_from_run")
+        done = state.select(F.max("applied_run")).first()[0]
+    runs = sorted(r["run"] for r in pm_tasks.select("run").where(F.col("run").isNotNull()).distinct().collect())
+    presence = task_status_presence(pm_tasks)
+    for run in [r for r in runs if done is None or r > done]:
+        now = presence.where(F.col("run") == run).select("id", "status_id")
+        closed, open_spans = extend_intervals(open_spans, now, run, "id", "status_id")
+        publish_table(closed, f"{base}/closed", f"run={run}")
+        folder = publish_table(open_spans.withColumn("applied_run", F.lit(run)), base, "open")
+        open_spans = spark.read.parquet(folder).select("id", "status_id", "valid_from_run")
+    closed_parts = [f"{m['folder']}/data" for m in
+                    committed_markers(spark, f"{base}/closed/run=*/v=*").collect()]
+    history = open_spans.withColumn("valid_to_run", F.lit(None).cast("string"))
+    if closed_parts:
+        history = spark.read.parquet(*closed_parts).unionByName(history)
+    return history.select(F.col("id").alias("task_id"), "status_id", "valid_from_run", "valid_to_run")
