@@ -181,9 +181,14 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Publish a model as the next version of its stored table; return the stored rows."""
+    return spark.read.parquet(publish_table(df, warehouse_store(spark, root), name))
+
+
 def silver_deals(spark: SparkSession, root: str) -> DataFrame:
-    """One cleaned row per deal from the newest landed deal snapshot."""
-    return _wh(spark, root).silver_deals()
+    """One cleaned row per deal from the newest landed deal snapshot, stored as a new version."""
+    return _store(spark, root, "silver_deals", _wh(spark, root).silver_deals())
 
 
 def silver_crm_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -242,8 +247,8 @@ def silver_tags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers resolved across the CRM and the tracker."""
-    return _wh(spark, root).dim_customers()
+    """Customers resolved across the CRM and the tracker, stored as a new version."""
+    return _store(spark, root, "dim_customers", _wh(spark, root).dim_customers())
 
 
 def dim_customers_linked(spark: SparkSession, root: str) -> DataFrame:
@@ -267,13 +272,14 @@ def dim_task_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fact_deals(spark: SparkSession, root: str) -> DataFrame:
-    """Deal fact with customer names, stages and fleet cohorts."""
-    return _wh(spark, root).fact_deals()
+    """Deal fact with customer names, stages and fleet cohorts, stored as a new version."""
+    return _store(spark, root, "fact_deals", _wh(spark, root).fact_deals())
 
 
 def fact_implementation_milestones(spark: SparkSession, root: str) -> DataFrame:
-    """Task fact with customer, status, type, people, progress and milestone."""
-    return _wh(spark, root).fact_implementation_milestones()
+    """Task fact with customer, status, type, people, progress and milestone, stored as a new version."""
+    return _store(spark, root, "fact_implementation_milestones",
+                  _wh(spark, root).fact_implementation_milestones())
 
 
 def customer_journey_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -557,7 +563,9 @@ def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     t = Tables(spark, root)
     outcomes = ingest.crm_deal_outcomes(t.raw("crm_deal_pages"), as_of).checkpoint()
     deals = ingest.kept_deals(outcomes, t.raw("crm_deal_links"))
-    funnel = ingest.crm_rejection_funnel(outcomes).collect()
+    funnel_df = ingest.crm_rejection_funnel(outcomes)
+    publish_table(funnel_df, f"{workspace(spark, root)}/reports", "crm_rejection_funnel")
+    funnel = funnel_df.collect()
     for row in funnel:
         if row["bad_pages"] > BAD_PAGE_ALLOWANCE:
             raise RuntimeError(f"CRM extract {row['run']}: {row['bad_pages']} unreadable pages "
@@ -629,7 +637,9 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     t = Tables(spark, root)
     status = _pm_status(spark, root).checkpoint()
     records = ingest.pm_records(status)
-    published = {r["entity"] for r in ingest.pm_run_summary(status).collect() if r["published"]}
+    summary = ingest.pm_run_summary(status)
+    publish_table(summary, f"{workspace(spark, root)}/reports", "pm_run_summary")
+    published = {r["entity"] for r in summary.collect() if r["published"]}
     runs = records.select("entity", "run").distinct().collect()
 
     def land(r) -> str:

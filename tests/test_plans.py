@@ -26,7 +26,7 @@ def test_projection_reaches_the_scan(spark, sf001):
 
 
 def test_models_run_without_python(spark, sf001):
-    for df in (jobs.fact_implementation_milestones(spark, sf001),
+    for df in (jobs.Warehouse(spark, sf001).fact_implementation_milestones(),
                jobs.customer_journey_summary(spark, sf001),
                jobs.dangling_reference_report(spark, sf001)):
         plan = plan_text(df)
