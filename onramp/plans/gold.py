@@ -15,29 +15,35 @@ from onramp.plans.silver import as_of_ts
 
 def dim_customers(crm_companies: DataFrame, pm_companies: DataFrame, as_of: str,
                   linked_only: bool = False) -> DataFrame:
-    """Customers resolved across both systems by CRM id (full outer match).
+    """Customers resolved across both systems by CRM id (a full outer match).
 
     ``crm_companies`` and ``pm_companies`` are the silver tables.  k tracker
     companies naming one CRM id give k rows.  With ``linked_only`` tracker
     companies without a CRM id are left out.
+
+    The full outer match is written as tracker companies left-joined to CRM
+    companies plus the CRM companies no tracker company names.  Unlike a full
+    outer join, the left join lets adaptive execution split a CRM id that a
+    large share of tracker companies point at, and tracker companies without
+    a CRM id spread over all partitions instead of meeting on one.
     """
     c = crm_companies.select(F.col("crm_company_id").alias("c_id"),
                              F.col("company_name").alias("c_name"),
                              "domain", F.col("create_date").alias("crm_created_at"))
     p = pm_companies.select("pm_company_id", F.col("crm_company_id").alias("p_crm"),
                             F.col("company_name").alias("p_name"))
-    p_keyed = p.where(F.col("p_crm").isNotNull())
-    matched = c.join(p_keyed, c["c_id"] == p_keyed["p_crm"], "full")
-    if not linked_only:
-        # Tracker companies without a CRM id cannot match; they skip the
-        # shuffle instead of piling onto the NULL-key partition.
-        unlinked = (p.where(F.col("p_crm").isNull())
-                     .select(F.lit(None).cast("string").alias("c_id"),
-                             F.lit(None).cast("string").alias("c_name"),
-                             F.lit(None).cast("string").alias("domain"),
-                             F.lit(None).cast("timestamp").alias("crm_created_at"),
-                             "pm_company_id", "p_crm", "p_name"))
-        matched = matched.unionByName(unlinked)
+    if linked_only:
+        p = p.where(F.col("p_crm").isNotNull())
+    tracked = left_lookup(p, c, "p_crm", "c_id",
+                          [("c_id", "c_id"), ("c_name", "c_name"), ("domain", "domain"),
+                           ("crm_created_at", "crm_created_at")])
+    named = p.where(F.col("p_crm").isNotNull()).select(F.col("p_crm").alias("_named")).distinct()
+    crm_only = (c.join(named, c["c_id"] == named["_named"], "left_anti")
+                 .select("c_id", "c_name", "domain", "crm_created_at",
+                         F.lit(None).cast("string").alias("pm_company_id"),
+                         F.lit(None).cast("string").alias("p_crm"),
+                         F.lit(None).cast("string").alias("p_name")))
+    matched = tracked.unionByName(crm_only)
     return matched.select(
         F.coalesce("p_crm", "c_id").alias("customer_key"),
         F.col("c_id").alias("crm_company_id"),

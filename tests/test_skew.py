@@ -49,3 +49,21 @@ def test_hot_company_and_null_keys_keep_every_row(spark):
     dates = journey.company_milestone_dates(journey.task_milestones(tasks)).where("pm_company_id = 'hot'").first()
     hot_rows = [r for r in rows if r[1] == "hot" and r[4] is not None]
     assert dates["golive_date"] == max(r[4] for r in hot_rows if r[2] == "Go live")
+
+
+def test_crm_id_claimed_by_a_third_of_tracker_companies(spark):
+    pm_rows = [(f"p{i}", "X" if i % 3 == 0 else (None if i % 3 == 1 else f"u{i}"), f"P{i}") for i in range(300)]
+    pm = spark.createDataFrame(pm_rows, "pm_company_id string, crm_company_id string, company_name string")
+    crm_rows = [("X", "Ex", None)] + [(f"o{k}", f"O{k}", None) for k in range(10)] + [("u2", "U2", None)]
+    crm = spark.createDataFrame(crm_rows, "crm_company_id string, company_name string, domain string") \
+        .withColumn("create_date", F.lit(None).cast("timestamp"))
+    dim = gold.dim_customers(crm, pm, AS_OF).collect()
+    assert len(dim) == 300 + 10
+    by_stage = {}
+    for r in dim:
+        by_stage[r["customer_stage"]] = by_stage.get(r["customer_stage"], 0) + 1
+    assert by_stage == {"Implementation": 300, "Sales Only": 10}
+    assert sum(1 for r in dim if r["crm_company_id"] == "X") == 100
+    assert sum(1 for r in dim if r["customer_key"] is None) == 100
+    linked = gold.dim_customers(crm, pm, AS_OF, linked_only=True).collect()
+    assert len(linked) == 200 + 10 and all(r["customer_key"] is not None for r in linked)
