@@ -22,7 +22,7 @@ from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
 from onramp.session import shared_dir
 from onramp.sources.landing import land_json, land_json_text, publish_table, read_table_version
 from onramp.sources.pages import pm_page_status
-from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables
+from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables, table_path
 
 
 def _once(method):
@@ -738,14 +738,16 @@ def stream_deal_funnel(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     """
     from onramp.streaming.pages import run_deal_funnel
     work = workdir or f"{workspace(spark, root)}/streams"
-    return run_deal_funnel(spark, root, f"{work}/tables", f"{work}/checkpoints/deal_funnel", as_of)
+    return run_deal_funnel(spark, table_path(root, "crm_deal_pages"), f"{work}/tables",
+                           f"{work}/checkpoints/deal_funnel", as_of)
 
 
 def stream_latest_task_state(spark: SparkSession, root: str, workdir: str | None = None) -> DataFrame:
     """Newest known record of every task, kept up to date while tracker pages arrive."""
     from onramp.streaming.pages import run_latest_task_state
     work = workdir or f"{workspace(spark, root)}/streams"
-    return run_latest_task_state(spark, root, f"{work}/tables", f"{work}/checkpoints/latest_task_state")
+    return run_latest_task_state(spark, table_path(root, "pm_pages"), f"{work}/tables",
+                                 f"{work}/checkpoints/latest_task_state")
 
 
 # --- learned models --------------------------------------------------------

@@ -13,11 +13,21 @@ CRM_PAGE_COLUMNS = "run string, page_no long, landed_at timestamp, body string"
 PM_PAGE_COLUMNS = "entity string, run string, page_no long, landed_at timestamp, body string"
 
 
-def page_stream(spark: SparkSession, folder: str, file_glob: str, schema: str,
-                files_per_batch: int = 1) -> DataFrame:
-    """Page files under ``folder`` matching ``file_glob``, read as a stream."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-                 .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def page_stream(spark: SparkSession, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+    """A page table read as a stream of its files.
+
+    A table stored as a folder of files is streamed as that folder; a table
+    stored as a single file is streamed from its parent folder, restricted to
+    that file name (the stream source watches folders, not files).
+    """
+    table = table.rstrip("/")
+    name = table.rsplit("/", 1)[-1]
+    files = spark.read.parquet(table).inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if single_file:
+        return reader.option("pathGlobFilter", name).parquet(table.rsplit("/", 1)[0])
+    return reader.parquet(table)
 
 
 def _run_to_table(stream: DataFrame, store: str, table: str, checkpoint: str) -> None:
@@ -57,17 +67,15 @@ def latest_task_state_stream(pages: DataFrame) -> DataFrame:
     return best.select("task_id", F.col("b.change_time").alias("change_time"), F.col("b.record").alias("record"))
 
 
-def run_deal_funnel(spark: SparkSession, folder: str, store: str, checkpoint: str, as_of: str,
-                    file_glob: str = "crm_deal_pages*") -> DataFrame:
+def run_deal_funnel(spark: SparkSession, table: str, store: str, checkpoint: str, as_of: str) -> DataFrame:
     """Bring the stored CRM funnel up to date with every page file landed so far."""
-    stream = deal_funnel_stream(page_stream(spark, folder, file_glob, CRM_PAGE_COLUMNS), as_of)
+    stream = deal_funnel_stream(page_stream(spark, table, CRM_PAGE_COLUMNS), as_of)
     _run_to_table(stream, store, "deal_funnel", checkpoint)
     return read_table_version(spark, store, "deal_funnel")
 
 
-def run_latest_task_state(spark: SparkSession, folder: str, store: str, checkpoint: str,
-                          file_glob: str = "pm_pages*") -> DataFrame:
+def run_latest_task_state(spark: SparkSession, table: str, store: str, checkpoint: str) -> DataFrame:
     """Bring the stored newest-task-state table up to date with every landed page file."""
-    stream = latest_task_state_stream(page_stream(spark, folder, file_glob, PM_PAGE_COLUMNS))
+    stream = latest_task_state_stream(page_stream(spark, table, PM_PAGE_COLUMNS))
     _run_to_table(stream, store, "latest_task_state", checkpoint)
     return read_table_version(spark, store, "latest_task_state")

@@ -30,3 +30,14 @@ def test_latest_task_state_stream_equals_batch(spark, sf001):
     want = best.select(F.col("id").alias("task_id"), "b.change_time", "b.record")
     assert rows_of_spark(got) == rows_of_spark(want)
     assert rows_of_spark(jobs.stream_latest_task_state(spark, sf001, workdir=work)) == rows_of_spark(want)
+
+
+def test_streams_read_tables_stored_as_folders(spark, sf001):
+    import os
+    base = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("crm_deal_pages", "pm_pages"):
+        table = spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).repartition(3)
+        table.write.parquet(os.path.join(base, f"{name}.parquet"))
+    work = tempfile.mkdtemp(prefix="stream-")
+    got = jobs.stream_deal_funnel(spark, base, workdir=work)
+    assert rows_of_spark(got) == rows_of_spark(jobs.crm_rejection_funnel(spark, sf001))
