@@ -769,7 +769,7 @@ def milestone_title_classifier(spark: SparkSession, root: str, store: str | None
     predictions = learning.predict_titles(model, tasks)
     agreement = learning.holdout_agreement(predictions, labelled)
     folder = f"{store or workspace(spark, root) + '/models'}/milestone_title_classifier"
-    learning.store_model(model, {"holdout_agreement": agreement}, folder)
+    learning.store_model(spark, model, {"holdout_agreement": agreement}, folder)
     return predictions
 
 
@@ -780,7 +780,7 @@ def golive_delay_model(spark: SparkSession, root: str, store: str | None = None)
     journey_rows = _journey(spark, root).checkpoint()
     model, predictions, metrics = learning.golive_delay_model(journey_rows)
     folder = f"{store or workspace(spark, root) + '/models'}/golive_delay_model"
-    learning.store_model(model, metrics, folder)
+    learning.store_model(spark, model, metrics, folder)
     return predictions
 
 

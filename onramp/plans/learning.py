@@ -6,6 +6,8 @@ models are stored as new versioned folders with their evaluation.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, OneHotEncoder,
@@ -78,12 +80,12 @@ def holdout_agreement(predictions: DataFrame, labelled: DataFrame) -> float:
     return (row["hit"] / row["n"]) if row["n"] else 1.0
 
 
-def store_model(model: PipelineModel, metrics: dict, folder: str) -> str:
-    """Save a model and its metrics into a new committed version folder."""
+def store_model(spark: SparkSession, model: PipelineModel, metrics: dict, folder: str) -> str:
+    """Save a model and its metrics (one JSON text) into a new committed version folder."""
     version = f"{folder.rstrip('/')}/v={new_version()}"
     model.write().save(f"{version}/model")
-    spark = SparkSession.getActiveSession()
-    spark.createDataFrame([tuple(metrics.values())], list(metrics)).coalesce(1).write.json(f"{version}/metrics")
+    spark.createDataFrame([(json.dumps(metrics),)], "metrics string").coalesce(1) \
+        .write.text(f"{version}/metrics")
     mark_committed(spark, version)
     return version
 
