@@ -128,3 +128,25 @@ def week_start(day) -> Column:
     d = _col(day)
     return F.date_sub(d, (F.dayofweek(d) + F.lit(5)) % F.lit(7))
 
+
+
+def _two_digits(n: Column) -> Column:
+    return F.lpad(n.cast("string"), 2, "0")
+
+
+def run_id_of(ts) -> Column:
+    """An instant as a run id ``YYYYMMDDTHHMMSSZ`` (UTC, whatever the session zone)."""
+    c = _col(ts)
+    day = utc_date(c)
+    seconds = F.unix_seconds(c) - F.unix_date(day).cast("long") * F.lit(86400)
+    return F.concat(F.date_format(day, "yyyyMMdd"), F.lit("T"),
+                    _two_digits(F.floor(seconds / 3600)), _two_digits(F.floor((seconds % 3600) / 60)),
+                    _two_digits(seconds % 60), F.lit("Z"))
+
+
+def run_partition_values(ts) -> tuple[Column, Column, Column]:
+    """The ``dt``, ``hr`` and ``run`` folder values of a landing at instant ``ts``."""
+    c = _col(ts)
+    run = run_id_of(c)
+    dt = F.concat_ws("-", F.substring(run, 1, 4), F.substring(run, 5, 2), F.substring(run, 7, 2))
+    return dt, F.substring(run, 10, 2), run

@@ -85,3 +85,15 @@ def test_domains(spark):
                                "email string, domain string")
     rows = df.select(email_domain("email").alias("e"), company_domain("domain").alias("c")).collect()
     assert [(r["e"], r["c"]) for r in rows] == [("mail.example", "acme.example"), (None, None), (None, None)]
+
+
+def test_run_ids_and_partition_values(spark):
+    from onramp.functions.parsing import run_of_path, run_partition_values, run_time
+    df = spark.createDataFrame([("2025-03-14T18:00:10Z",), ("2025-01-02T03:04:05+02:00",)], "t string")
+    dt_, hr, run = run_partition_values(F.col("t").try_cast("timestamp"))
+    rows = df.select(dt_.alias("dt"), hr.alias("hr"), run.alias("run")).collect()
+    assert [tuple(r) for r in rows] == [("2025-03-14", "18", "20250314T180010Z"), ("2025-01-02", "01", "20250102T010405Z")]
+    back = df.select(run_time(run).alias("t2"), F.col("t").try_cast("timestamp").alias("t1")).collect()
+    assert all(r["t1"] == r["t2"] for r in back)
+    paths = spark.createDataFrame([("raw/pm/x/dt=2025-03-14/hr=07/run=20250314T060504Z/f.json.gz",), ("raw/none",)], "p string")
+    assert [r[0] for r in paths.select(run_of_path("p")).collect()] == ["20250314T060504Z", None]
