@@ -37,7 +37,7 @@ def dim_customers(crm_companies: DataFrame, pm_companies: DataFrame, as_of: str,
     tracked = left_lookup(p, c, "p_crm", "c_id",
                           [("c_id", "c_id"), ("c_name", "c_name"), ("domain", "domain"),
                            ("crm_created_at", "crm_created_at")])
-    named = p.where(F.col("p_crm").isNotNull()).select(F.col("p_crm").alias("_named")).distinct()
+    named = p.where(F.col("p_crm").isNotNull()).select(F.col("p_crm").alias("_named"))
     crm_only = (c.join(named, c["c_id"] == named["_named"], "left_anti")
                  .select("c_id", "c_name", "domain", "crm_created_at",
                          F.lit(None).cast("string").alias("pm_company_id"),
