@@ -29,6 +29,8 @@ def test_refresh_all_stores_every_table_in_order(spark, sf001):
     assert again == counts
     assert rows_of_spark(read_table_version(spark, store, "customer_journey_summary")) == \
         rows_of_spark(jobs.customer_journey_summary(spark, sf001))
+    view = refresh.register_journey_view(spark, store)
+    assert spark.sql(f"SELECT count(*) FROM {view}").first()[0] == counts["customer_journey_summary"]
 
 
 def test_uncommitted_version_is_never_read(spark):
