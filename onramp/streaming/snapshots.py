@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from onramp.plans import silver
 from onramp.schemas import PM_TASK
+from onramp.plans.params import BAD_PAGE_ALLOWANCE
 from onramp.sources.landing import (COMMIT, MARKER_SCHEMA, committed_run_versions, publish_table,
-                                    read_table_version)
+                                    read_json_lines_with_budget, read_table_version)
 
 STATE_TABLE = "silver_tasks_run"
 
@@ -41,9 +42,10 @@ def refresh_tasks_on_commit(spark: SparkSession, base: str, store: str, checkpoi
             done = state.collect()[0]
             if (done["run"], done["version"]) >= (run, version):
                 return
-        rows = (spark.read.schema(PM_TASK).json(f"{folder}/data")
-                     .withColumn("source_file", F.col("_metadata.file_path"))
-                     .withColumn("run", F.lit(run)))
+        # Unreadable lines are skipped; more than the allowance fails the refresh.
+        good, _bad = read_json_lines_with_budget(spark, [f"{folder}/data"], PM_TASK, BAD_PAGE_ALLOWANCE)
+        rows = (good.withColumn("source_file", F.lit(f"{folder}/data"))
+                    .withColumn("run", F.lit(run)))
         publish_table(silver.silver_tasks(rows, as_of), store, "silver_tasks")
         publish_table(spark.createDataFrame([(run, version)], "run string, version string"),
                       store, STATE_TABLE)
