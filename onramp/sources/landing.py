@@ -152,9 +152,9 @@ def latest_committed_runs(spark: SparkSession, base: str) -> DataFrame:
         F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
         F.regexp_extract("folder", r"/v=([^/]+)$", 1).alias("version"), "folder")
     w = Window.partitionBy("system", "entity").orderBy(F.col("run").desc(), F.col("version").desc())
-    runs = F.size(F.collect_set("run").over(Window.partitionBy("system", "entity")))
-    return (parts.withColumn("committed_runs", runs).withColumn("_k", F.row_number().over(w))
-                 .where("_k = 1").drop("_k"))
+    counts = parts.groupBy("system", "entity").agg(F.count_distinct("run").alias("committed_runs"))
+    newest = parts.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
+    return newest.join(counts, ["system", "entity"])
 
 
 class BadRecordBudgetExceeded(RuntimeError):
