@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
                      .agg(F.min(F.struct("doc", "n_shingles", "bands")).alias("first"))
                      .select("contents", "first.*"))
     bands = members.select("doc", F.explode("bands").alias("band"))
-    heads = bands.groupBy("band").agg(F.min("doc").alias("head"), F.count("*").alias("size")).where("size > 1")
+    heads = stored(bands.groupBy("band").agg(F.min("doc").alias("head"), F.count("*").alias("size")).where("size > 1"))
     ties = stored(bands.join(heads, "band").where("doc <> head").select(F.col("doc").alias("src"), F.col("head").alias("dst"))
                   .distinct())
     groups = connected_components(ties.select(F.col("src").alias("node")), ties)

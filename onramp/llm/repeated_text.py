@@ -207,13 +207,14 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, keep: str = "first"
     texts = docs.select("doc_id", document_key().alias("doc"), "text")
     segments = texts.select("doc", "text").mapInArrow(_scan(length), _SEGMENT)
     place = F.struct("doc", "start")
-    anchors = (segments.groupBy("anchor")
+    # Stored counts leave the joins to plain shuffles, whose frequent keys Spark can split.
+    anchors = stored(segments.groupBy("anchor")
                .agg(F.count("*").alias("occurrences"), (F.min("content") != F.max("content")).alias("mixed"),
                     F.min(place).alias("first"))
                .where("occurrences > 1"))
     repeated = stored(segments.join(anchors, "anchor"))
     mixed = repeated.where("mixed").drop("first")
-    contents = mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("first"))
+    contents = stored(mixed.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(place).alias("first")))
     edges = mixed.join(contents, ["anchor", "content"])
     later = F.lit(True) if keep == "none" else place != F.col("first")
     whole = (repeated.where(~F.col("mixed") & later).select("doc", "start", "strings")
@@ -227,8 +228,8 @@ def remove_repeated_text(docs: DataFrame, length: int = 200, keep: str = "first"
     gathered = (pieces.where("bytes is not null").repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_match_groups(length, keep), _MATCH))
     strings = pieces.where("bytes is null").select("anchor", "string_hash", "doc", "start")
-    equal = (strings.groupBy("anchor", "string_hash").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-             .where("copies > 1"))
+    equal = stored(strings.groupBy("anchor", "string_hash")
+                   .agg(F.min(place).alias("first"), F.count("*").alias("copies")).where("copies > 1"))
     hashed = (strings.join(equal, ["anchor", "string_hash"]).where(later)
               .select("doc", "start", F.lit(1).alias("strings")))
     found = (whole.unionByName(gathered).unionByName(hashed)
