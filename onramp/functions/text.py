@@ -35,10 +35,10 @@ def email_domain(email) -> Column:
 def company_domain(domain) -> Column:
     """A company web domain trimmed, lower-cased and without one leading ``www.``."""
     d = F.lower(F.trim(_col(domain)))
-    d = F.when(d.startswith("www."), F.substring(d, 5, 1 << 20)).otherwise(d)
+    d = F.regexp_replace(d, r"^www\.", "")
     return F.when(d != F.lit(""), d)
 
 
 def title_form(title) -> Column:
     """A title lower-cased and trimmed, with inner white-space runs made one blank."""
-    return F.regexp_replace(F.lower(F.trim(_col(title))), r"\s+", " ")
+    return F.trim(F.regexp_replace(F.lower(_col(title)), r"\s+", " "))

@@ -176,8 +176,8 @@ class Warehouse:
             self.silver_deals(), self.dim_customers(), self.task_milestones())
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse(spark, root)
+def _wh(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> Warehouse:
+    return Warehouse(spark, root, as_of)
 
 
 def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
@@ -185,100 +185,100 @@ def _store(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFram
     return spark.read.parquet(publish_table(df, warehouse_store(spark, root), name))
 
 
-def silver_deals(spark: SparkSession, root: str) -> DataFrame:
+def silver_deals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One cleaned row per deal from the newest landed deal snapshot, stored as a new version."""
-    return _store(spark, root, "silver_deals", _wh(spark, root).silver_deals())
+    return _store(spark, root, "silver_deals", _wh(spark, root, as_of).silver_deals())
 
 
-def silver_crm_companies(spark: SparkSession, root: str) -> DataFrame:
+def silver_crm_companies(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One cleaned row per CRM company from the newest landed company snapshot."""
-    return _wh(spark, root).silver_crm_companies()
+    return _wh(spark, root, as_of).silver_crm_companies()
 
 
-def silver_pm_companies(spark: SparkSession, root: str) -> DataFrame:
+def silver_pm_companies(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One live row per tracker company from the newest landed snapshot."""
-    return _wh(spark, root).silver_pm_companies()
+    return _wh(spark, root, as_of).silver_pm_companies()
 
 
-def silver_users(spark: SparkSession, root: str) -> DataFrame:
+def silver_users(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per tracker user with a display name."""
-    return _wh(spark, root).silver_users()
+    return _wh(spark, root, as_of).silver_users()
 
 
-def silver_task_statuses(spark: SparkSession, root: str) -> DataFrame:
+def silver_task_statuses(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per task status."""
-    return _wh(spark, root).silver_task_statuses()
+    return _wh(spark, root, as_of).silver_task_statuses()
 
 
-def silver_task_types(spark: SparkSession, root: str) -> DataFrame:
+def silver_task_types(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per task type."""
-    return _wh(spark, root).silver_task_types()
+    return _wh(spark, root, as_of).silver_task_types()
 
 
-def silver_lists(spark: SparkSession, root: str) -> DataFrame:
+def silver_lists(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per task list."""
-    return _wh(spark, root).silver_lists()
+    return _wh(spark, root, as_of).silver_lists()
 
 
-def silver_tasks(spark: SparkSession, root: str) -> DataFrame:
+def silver_tasks(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One live row per tracker task with typed times."""
-    return _wh(spark, root).silver_tasks()
+    return _wh(spark, root, as_of).silver_tasks()
 
 
-def silver_company_users(spark: SparkSession, root: str) -> DataFrame:
+def silver_company_users(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per customer contact, from the newest raw page extract."""
-    return _wh(spark, root).silver_company_users()
+    return _wh(spark, root, as_of).silver_company_users()
 
 
-def silver_field_groups(spark: SparkSession, root: str) -> DataFrame:
+def silver_field_groups(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per custom-field group, from the newest raw page extract."""
-    return _wh(spark, root).silver_field_groups()
+    return _wh(spark, root, as_of).silver_field_groups()
 
 
-def silver_fields(spark: SparkSession, root: str) -> DataFrame:
+def silver_fields(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per custom field, from the newest raw page extract."""
-    return _wh(spark, root).silver_fields()
+    return _wh(spark, root, as_of).silver_fields()
 
 
-def silver_tags(spark: SparkSession, root: str) -> DataFrame:
+def silver_tags(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One row per custom-field tag, from the newest raw page extract."""
-    return _wh(spark, root).silver_tags()
+    return _wh(spark, root, as_of).silver_tags()
 
 
-def dim_customers(spark: SparkSession, root: str) -> DataFrame:
+def dim_customers(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customers resolved across the CRM and the tracker, stored as a new version."""
-    return _store(spark, root, "dim_customers", _wh(spark, root).dim_customers())
+    return _store(spark, root, "dim_customers", _wh(spark, root, as_of).dim_customers())
 
 
-def dim_customers_linked(spark: SparkSession, root: str) -> DataFrame:
+def dim_customers_linked(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Customers built only from tracker companies that carry a CRM id."""
-    return _wh(spark, root).dim_customers(linked_only=True)
+    return _wh(spark, root, as_of).dim_customers(linked_only=True)
 
 
-def dim_users(spark: SparkSession, root: str) -> DataFrame:
+def dim_users(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """User dimension."""
-    return _wh(spark, root).dim_users()
+    return _wh(spark, root, as_of).dim_users()
 
 
-def dim_task_statuses(spark: SparkSession, root: str) -> DataFrame:
+def dim_task_statuses(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Task-status dimension."""
-    return _wh(spark, root).dim_task_statuses()
+    return _wh(spark, root, as_of).dim_task_statuses()
 
 
-def dim_task_types(spark: SparkSession, root: str) -> DataFrame:
+def dim_task_types(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Task-type dimension."""
-    return _wh(spark, root).dim_task_types()
+    return _wh(spark, root, as_of).dim_task_types()
 
 
-def fact_deals(spark: SparkSession, root: str) -> DataFrame:
+def fact_deals(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Deal fact with customer names, stages and fleet cohorts, stored as a new version."""
-    return _store(spark, root, "fact_deals", _wh(spark, root).fact_deals())
+    return _store(spark, root, "fact_deals", _wh(spark, root, as_of).fact_deals())
 
 
-def fact_implementation_milestones(spark: SparkSession, root: str) -> DataFrame:
+def fact_implementation_milestones(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Task fact with customer, status, type, people, progress and milestone, stored as a new version."""
     return _store(spark, root, "fact_implementation_milestones",
-                  _wh(spark, root).fact_implementation_milestones())
+                  _wh(spark, root, as_of).fact_implementation_milestones())
 
 
 def customer_journey_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -602,25 +602,23 @@ def late_records(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataF
 
 
 def quarantine_bad_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Set aside unreadable raw pages, failing a load whose bad pages exceed the allowance.
+    """Set aside unreadable raw pages, flagging sources and entities above the allowance.
 
-    The quarantined pages (bodies included) are stored as a new table version
-    apart from the good pages; a (source, entity) over the allowance raises.
+    The pages are stored with their bodies as a new table version, apart from
+    the good ones.  The ingest jobs stop a load that exceeds the allowance.
     """
     t = Tables(spark, root)
     bad = ingest.quarantine_bad_pages(t.raw("crm_deal_pages"), t.raw("pm_pages"))
-    pages = t.raw("crm_deal_pages").select(F.lit("crm_deal_pages").alias("source"),
-                                           F.lit("deals").alias("entity"), "run", "page_no", "body")
-    pages = pages.unionByName(t.raw("pm_pages").select(F.lit("pm_pages").alias("source"),
-                                                       "entity", "run", "page_no", "body"))
-    keys = ["source", "entity", "run", "page_no"]
-    kept = bad.join(pages.dropDuplicates(keys), keys, "left")
-    publish_table(kept, store or f"{workspace(spark, root)}/quarantine", "bad_pages")
-    over = bad.where(F.col("over_allowance")).select("source", "entity").distinct().collect()
-    if over:
-        names = ", ".join(f"{r['source']}/{r['entity']}" for r in over)
-        raise RuntimeError(f"unreadable pages exceed the allowance for: {names}")
-    return bad
+    return spark.read.parquet(publish_table(bad, store or f"{workspace(spark, root)}/quarantine", "bad_pages")).drop("body")
+
+
+def stored_bookmarks(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """The later of each entity's given bookmark and the one stored by an earlier ingest."""
+    given = Tables(spark, root).raw("pm_sync_state").select("entity", "updated_after")
+    stored = read_table_version(spark, store, "pm_sync_state")
+    if stored is not None:
+        given = given.unionByName(stored.select("entity", "updated_after"))
+    return given.groupBy("entity").agg(F.max("updated_after").alias("updated_after"))
 
 
 def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
@@ -633,7 +631,6 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     Returns the records of all readable pages.
     """
     base = base or landing_base(spark, root)
-    t = Tables(spark, root)
     status = _pm_status(spark, root).checkpoint()
     records = ingest.pm_records(status)
     summary = ingest.pm_run_summary(status)
@@ -650,8 +647,9 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     todo = [r for r in sorted(runs, key=lambda x: (x["entity"], x["run"])) if r["entity"] in published]
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
         list(pool.map(land, todo))
-    marks = ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), status, as_of)
-    publish_table(marks, store or state_store(spark, root), "pm_sync_state")
+    store = store or state_store(spark, root)
+    marks = ingest.advance_sync_bookmarks(stored_bookmarks(spark, root, store), status, as_of)
+    publish_table(marks, store, "pm_sync_state")
     return records
 
 
@@ -694,15 +692,9 @@ def refresh_pm_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF
 
 def refresh_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  store: str | None = None) -> DataFrame:
-    """Rebuild and store the star schema from the stored silver tables.
-
-    Silver tables that were never stored are refreshed first.
-    """
+    """Rebuild and store the star schema from silver tables refreshed from the newest runs."""
     store = store or warehouse_store(spark, root)
-    missing = [n for n in refresh.CRM_SILVER + refresh.PM_SILVER
-               if read_table_version(spark, store, n) is None]
-    if missing:
-        refresh.refresh_silver(spark, root, store, as_of, tuple(missing))
+    refresh.refresh_silver(spark, root, store, as_of, refresh.CRM_SILVER + refresh.PM_SILVER)
     return refresh.refresh_gold(spark, store, as_of)
 
 
@@ -715,13 +707,15 @@ def refresh_all(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 def upsert_tasks_from_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the newest page task records into the stored tasks by id.
 
-    The merge reads the stored merged tasks when they exist (else silver
-    tasks), and publishes the result as the table's next version.
+    The merge starts from the newest silver tasks, together with stored tasks
+    that only pages have brought so far, and is published as the next version.
     """
     store = store or warehouse_store(spark, root)
-    current = read_table_version(spark, store, "tasks_merged")
-    if current is None:
-        current = _wh(spark, root).silver_tasks()
+    current = _wh(spark, root).silver_tasks().withColumn("origin", F.lit("silver")).select(*refresh.UPSERT_COLUMNS)
+    merged_before = read_table_version(spark, store, "tasks_merged")
+    if merged_before is not None:
+        from_pages = merged_before.where("origin = 'pages'").join(current, "task_id", "left_anti")
+        current = current.unionByName(from_pages.select(*refresh.UPSERT_COLUMNS))
     merged = refresh.upsert_tasks(current, ingest.pm_records(_pm_status(spark, root)))
     folder = publish_table(merged, store, "tasks_merged")
     return spark.read.parquet(folder).select(*refresh.UPSERT_COLUMNS)
@@ -773,12 +767,13 @@ def milestone_title_classifier(spark: SparkSession, root: str, store: str | None
     return predictions
 
 
-def golive_delay_model(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+def golive_delay_model(spark: SparkSession, root: str, store: str | None = None,
+                       as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Predicted days from close to go-live for won deals that are not live yet."""
     from onramp.plans import learning
     shared_dir(spark)
     journey_rows = _journey(spark, root).checkpoint()
-    model, predictions, metrics = learning.golive_delay_model(journey_rows)
+    model, predictions, metrics = learning.golive_delay_model(journey_rows, as_of)
     folder = f"{store or workspace(spark, root) + '/models'}/golive_delay_model"
     learning.store_model(spark, model, metrics, folder)
     return predictions

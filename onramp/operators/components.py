@@ -14,8 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -51,14 +49,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     e = _canonical(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
                         .where(F.col("u").isNotNull() & F.col("v").isNotNull())).checkpoint()
-    for _ in range(MAX_ROUNDS):
+    while True:
         nxt = _canonical(_small_star(_canonical(_large_star(e)))).checkpoint()
         changed = nxt.subtract(e).limit(1).count() + e.subtract(nxt).limit(1).count()
         e = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged edges form one star per component around its smallest node.
     every = (nodes.select("node")
                   .unionByName(edges.select(F.col("src").alias("node")))

@@ -17,7 +17,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from onramp.functions.parsing import utc_date
+from onramp.functions.parsing import iso_instant, utc_date
 from onramp.functions.rules import OTHER
 from onramp.sources.landing import mark_committed, new_version
 
@@ -93,13 +93,13 @@ def store_model(spark: SparkSession, model: PipelineModel, metrics: dict, folder
 # --- go-live delay ---------------------------------------------------------
 
 DELAY_FEATURES = ["daily_routes_f", "deal_amount_f", "implementation_cost_f", "close_month_n",
-                  "cohort_vec", "status_vec"]
+                  "cohort_vec"]
 
 
 def _delay_frame(journey: DataFrame) -> DataFrame:
     d = utc_date("close_date")
     return journey.select(
-        "deal_id", "close_date", "customer_size_cohort", "implementation_status", "days_close_to_golive",
+        "deal_id", "close_date", "customer_size_cohort", "days_close_to_golive",
         F.coalesce(F.col("daily_routes").cast("double"), F.lit(-1.0)).alias("daily_routes_f"),
         F.coalesce("deal_amount", F.lit(-1.0)).alias("deal_amount_f"),
         F.coalesce("implementation_cost", F.lit(-1.0)).alias("implementation_cost_f"),
@@ -109,17 +109,17 @@ def _delay_frame(journey: DataFrame) -> DataFrame:
 
 def delay_pipeline() -> Pipeline:
     cohort = StringIndexer(inputCol="customer_size_cohort", outputCol="cohort_i", handleInvalid="keep")
-    status = StringIndexer(inputCol="implementation_status", outputCol="status_i", handleInvalid="keep")
-    onehot = OneHotEncoder(inputCols=["cohort_i", "status_i"], outputCols=["cohort_vec", "status_vec"],
-                           handleInvalid="keep")
+    onehot = OneHotEncoder(inputCols=["cohort_i"], outputCols=["cohort_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features")
     gbt = GBTRegressor(maxIter=15, maxDepth=4, seed=7)
-    return Pipeline(stages=[cohort, status, onehot, assemble, gbt])
+    return Pipeline(stages=[cohort, onehot, assemble, gbt])
 
 
-def golive_delay_model(journey: DataFrame) -> tuple[PipelineModel, DataFrame, dict]:
+def golive_delay_model(journey: DataFrame, as_of: str) -> tuple[PipelineModel, DataFrame, dict]:
     """Fit days-to-go-live on live deals; predict for closed deals not yet live.
 
+    Only what is known when a deal closes is used, and a deal that is still
+    waiting at ``as_of`` is never predicted to have gone live before.
     Deals whose id is divisible by 5 are held out to report the mean absolute
     error.  Returns (model, predictions, metrics).
     """
@@ -133,7 +133,8 @@ def golive_delay_model(journey: DataFrame) -> tuple[PipelineModel, DataFrame, di
                "holdout_deals": int(row["n"]), "trained_deals": int(live.count())}
     waiting = frame.where(F.col("label").isNull() & F.col("close_date").isNotNull())
     scored = model.transform(waiting)
-    days = F.round("prediction").cast("long")
+    waited = F.ceil((F.unix_micros(iso_instant(F.lit(as_of))) - F.unix_micros("close_date")) / 86_400_000_000)
+    days = F.greatest(F.round("prediction"), waited, F.lit(0)).cast("long")
     out = scored.select("deal_id", "close_date", "customer_size_cohort", days.alias("predicted_days"),
                         F.timestamp_micros(F.unix_micros("close_date") + days * F.lit(86_400_000_000))
                          .alias("predicted_golive_date"))

@@ -102,16 +102,18 @@ def dangling_reference_report(spark: SparkSession,
                                    F.col(c).cast("string").alias("value")) for c, t in cols])
         refs.append(sources[table].select(F.lit(table).alias("table_name"), F.explode(pairs).alias("r"))
                                   .select("table_name", "r.*"))
-    values = _union(refs).where(F.col("value").isNotNull())
+    # Counted first: a status that a tenth of all tasks share is then one row of the join.
+    values = (_union(refs).where(F.col("value").isNotNull())
+              .groupBy("table_name", "column_name", "target", "value").agg(F.count("*").alias("n")))
     keys = _union([df.select(F.lit(t).alias("target"), F.col(df.columns[0]).cast("string").alias("value"))
                    for t, df in targets.items()]).where(F.col("value").isNotNull()).distinct()
     keys = keys.withColumn("_hit", F.lit(True))
     matched = values.join(keys, ["target", "value"], "left")
     miss = F.col("_hit").isNull()
     counts = matched.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("non_null"),
-        F.count(F.when(miss, 1)).alias("dangling"),
-        F.count_distinct(F.when(miss, F.col("value"))).alias("distinct_dangling"))
+        F.sum("n").alias("non_null"),
+        F.sum(F.when(miss, F.col("n"))).alias("dangling"),
+        F.count(F.when(miss, 1)).alias("distinct_dangling"))
     every = spark.createDataFrame([(t, c) for t, c, _ in checks], "table_name string, column_name string")
     out = every.join(counts, ["table_name", "column_name"], "left")
     return out.select("table_name", "column_name",

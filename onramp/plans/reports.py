@@ -42,27 +42,21 @@ def default_rule_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, "priority int, label string, pattern string")
 
 
-# Rule tables are configuration; this bound keeps the generated expression
-# within what code generation handles comfortably.
-MAX_RULES = 5_000
-
-
-def rules_from_table(rules: DataFrame) -> list[tuple[str, list[str]]]:
-    """Ordered (label, patterns) groups from a rule table, smallest priority first."""
-    n = rules.limit(MAX_RULES + 1).count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table holds more than {MAX_RULES} rules")
-    grouped: dict[int, tuple[str, list[str]]] = {}
-    for r in rules.where(F.col("pattern").isNotNull()).orderBy("priority", "pattern").toLocalIterator():
-        label, pats = grouped.setdefault(r["priority"], (r["label"], []))
-        pats.append(r["pattern"])
-    return [grouped[p] for p in sorted(grouped)]
-
-
 def milestone_rules_from_table(tasks: DataFrame, rules: DataFrame) -> DataFrame:
-    """Label tasks with rules held in a (priority, label, pattern) table."""
-    ordered = rules_from_table(rules)
-    return tasks.select("task_id", milestone_type("task_title", ordered).alias("milestone_type"))
+    """Label tasks with rules held in a (priority, label, pattern) table.
+
+    The rules travel as one array value, in order, so their number is not
+    limited by the size of an expression.
+    """
+    pattern = F.concat(F.lit("%"), F.replace(F.replace(F.lower("pattern"), F.lit("\\"), F.lit("\\\\")),
+                                             F.lit("_"), F.lit("\\_")), F.lit("%"))
+    ordered = (rules.where(F.col("pattern").isNotNull())
+               .agg(F.sort_array(F.collect_list(F.struct("priority", "label", pattern.alias("pattern")))).alias("rules"))
+               .scalar())
+    title = F.lower("task_title")
+    matching = F.filter("rules", lambda rule: F.call_function("like", title, rule["pattern"]))
+    return tasks.withColumn("rules", ordered).select("task_id", F.coalesce(F.try_element_at(matching, F.lit(1))["label"], F.lit(OTHER))
+                        .alias("milestone_type"))
 
 
 def task_days_to_complete(tasks: DataFrame) -> DataFrame:

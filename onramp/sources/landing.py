@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 COMMIT = "commit"
 DATA = "data"
-MARKER_SCHEMA = "folder string, committed_at string"
+MARKER_SCHEMA = "folder string, committed_at string, content string"
 
 
 def new_version() -> str:
@@ -45,53 +45,70 @@ def run_folder(base: str, system: str, entity: str, run: str) -> str:
     return f"{base.rstrip('/')}/raw/{system}/{entity}/dt={day}/hr={hour}/run={run}"
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
+def mark_committed(spark: SparkSession, folder: str, content: str | None = None) -> None:
     """Write the completion marker of a version folder (after its data)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-    (spark.createDataFrame([(folder, stamp)], MARKER_SCHEMA).coalesce(1)
+    (spark.createDataFrame([(folder, stamp, content)], MARKER_SCHEMA).coalesce(1)
           .write.mode("errorifexists").json(f"{folder}/{COMMIT}"))
 
 
-def land_json(df: DataFrame, base: str, system: str, entity: str, run: str) -> str:
-    """Write records as gzip-compressed JSON lines into a new version of a run folder."""
-    folder = f"{run_folder(base, system, entity, run)}/v={new_version()}"
-    (df.write.mode("errorifexists").option("compression", "gzip")
-       .option("ignoreNullFields", "false").json(f"{folder}/{DATA}"))
-    mark_committed(df.sparkSession, folder)
+def content_digest(df: DataFrame) -> str:
+    """Digest of the rows of ``df``, whatever their order."""
+    row = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
+    n, total, mixed = df.select(row.alias("h")).agg(
+        F.count("*"), F.sum(F.col("h").cast("decimal(20,0)")), F.bit_xor("h")).first()
+    return f"{n}:{total}:{mixed}"
+
+
+def _land(df: DataFrame, base: str, system: str, entity: str, run: str, write) -> str:
+    """Land a version of a run, unless its newest committed version holds the same rows."""
+    spark, parent, content = df.sparkSession, run_folder(base, system, entity, run), content_digest(df)
+    newest = committed_markers(spark, f"{parent}/v=*").orderBy(F.desc("folder")).first()
+    if newest and newest["content"] == content:
+        return newest["folder"]
+    folder = f"{parent}/v={new_version()}"
+    write(f"{folder}/{DATA}")
+    mark_committed(spark, folder, content)
     return folder
 
 
+def land_json(df: DataFrame, base: str, system: str, entity: str, run: str) -> str:
+    """Land records as gzip-compressed JSON lines; landing the same rows again changes nothing."""
+    return _land(df, base, system, entity, run, lambda path: (
+        df.write.mode("errorifexists").option("compression", "gzip").option("ignoreNullFields", "false").json(path)))
+
+
 def land_json_text(df: DataFrame, column: str, base: str, system: str, entity: str, run: str) -> str:
-    """Write a column of ready JSON texts, one per line, into a new run version."""
-    folder = f"{run_folder(base, system, entity, run)}/v={new_version()}"
-    df.select(column).write.mode("errorifexists").option("compression", "gzip").text(f"{folder}/{DATA}")
-    mark_committed(df.sparkSession, folder)
-    return folder
+    """Land a column of ready JSON texts, one per line, as ``land_json`` does."""
+    texts = df.select(column)
+    return _land(texts, base, system, entity, run,
+                 lambda path: texts.write.mode("errorifexists").option("compression", "gzip").text(path))
 
 
 def committed_markers(spark: SparkSession, pattern: str) -> DataFrame:
-    """Version folders matching a glob that carry a completion marker: (folder) rows."""
+    """Version folders matching a glob that carry a completion marker: (folder, content) rows."""
     try:
         marks = spark.read.schema(MARKER_SCHEMA).json(f"{pattern}/{COMMIT}")
         marks.schema  # resolves the glob now
     except Exception as err:  # a glob that matches nothing
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], "folder string")
+            return spark.createDataFrame([], "folder string, content string")
         raise
-    return marks.select("folder")
+    return marks.select("folder", "content")
 
 
 def committed_run_versions(spark: SparkSession, base: str, system: str, entity: str) -> DataFrame:
-    """Per landed run of an entity, its newest committed version folder.
+    """Newest committed version of every folder of an entity's landed runs.
 
-    Columns: run, version, folder.
+    A run may be landed in parts, under several ``hr=`` folders; each part is a
+    row.  Columns: run, version, folder.
     """
     pattern = f"{base.rstrip('/')}/raw/{system}/{entity}/dt=*/hr=*/run=*/v=*"
     marks = committed_markers(spark, pattern)
     marks = marks.select("folder",
                          F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
                          F.regexp_extract("folder", r"/v=([^/]+)$", 1).alias("version"))
-    w = Window.partitionBy("run").orderBy(F.col("version").desc())
+    w = Window.partitionBy(F.substring_index("folder", "/v=", 1)).orderBy(F.col("version").desc())
     return (marks.withColumn("_k", F.row_number().over(w)).where("_k = 1")
                  .select("run", "version", "folder"))
 
@@ -105,7 +122,7 @@ def read_landed_json(spark: SparkSession, base: str, system: str, entity: str,
     """
     versions = committed_run_versions(spark, base, system, entity)
     if newest_only:
-        versions = versions.orderBy(F.col("run").desc()).limit(1)
+        versions = versions.where(F.col("run") == versions.select(F.max("run")).scalar())
     # The folder list is one row per landed run: small and bounded by the
     # extraction schedule, never by the data.
     folders = [f"{r['folder']}/{DATA}" for r in versions.collect()]

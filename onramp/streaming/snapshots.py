@@ -32,19 +32,21 @@ def refresh_tasks_on_commit(spark: SparkSession, base: str, store: str, checkpoi
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
-        newest = (committed_run_versions(spark, base, "pm", "tasks")
-                  .orderBy(F.col("run").desc()).limit(1).collect())
-        if not newest:
+        versions = committed_run_versions(spark, base, "pm", "tasks")
+        parts = versions.where(F.col("run") == versions.select(F.max("run")).scalar()).collect()
+        if not parts:
             return
-        run, version, folder = newest[0]["run"], newest[0]["version"], newest[0]["folder"]
+        # A part that lands later has a later version, so the run is read again as a whole.
+        run, version = parts[0]["run"], max(part["version"] for part in parts)
+        folders = [f"{part['folder']}/data" for part in parts]
         state = read_table_version(spark, store, STATE_TABLE)
         if state is not None:
             done = state.collect()[0]
             if (done["run"], done["version"]) >= (run, version):
                 return
         # Unreadable lines are skipped; more than the allowance fails the refresh.
-        good, _bad = read_json_lines_with_budget(spark, [f"{folder}/data"], PM_TASK, BAD_PAGE_ALLOWANCE)
-        rows = (good.withColumn("source_file", F.lit(f"{folder}/data"))
+        good, _bad = read_json_lines_with_budget(spark, folders, PM_TASK, BAD_PAGE_ALLOWANCE)
+        rows = (good.withColumn("source_file", F.lit(folders[0]))
                     .withColumn("run", F.lit(run)))
         publish_table(silver.silver_tasks(rows, as_of), store, "silver_tasks")
         publish_table(spark.createDataFrame([(run, version)], "run string, version string"),
