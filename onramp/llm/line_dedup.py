@@ -160,6 +160,7 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
     remaining text; empty for a null text or if no line remains).
     """
     keep = line_keep_bitmaps(docs, min_chars, min_documents)
-    return (keyed_rows(docs).join(keep, "doc", "left")
+    # The bitmaps grow with the corpus, so the join is a merge at every size, never a broadcast.
+    return (keyed_rows(docs).join(keep.hint("merge"), "doc", "left")
             .withColumn("lines", F.arrow_udf(_keep_lines, _KEPT)("row.text", "keep"))
             .select("row", "lines.*"))
