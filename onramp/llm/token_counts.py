@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first_byte", "most_bytes")
@@ -32,14 +31,10 @@ def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
-def line_sections(text: Column) -> Column:
-    """One section per line, with its line break: array of name, start and end in characters."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    ends = F.aggregate(
-        lines, F.array().cast("array<int>"),
-        lambda done, line: F.array_append(done, F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0)) + F.length(line) + 1))
-    return F.zip_with(lines, ends, lambda line, end: F.struct(
-        F.lit("line").alias("name"), (end - F.length(line) - 1).alias("start"), end.alias("end")))
+def line_sections(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every line of a text, with its line break."""
+    breaks = np.flatnonzero(data == 10) + 1
+    return np.concatenate(([0], breaks)), np.append(breaks, len(data))
 
 
 def allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str) -> np.ndarray:
@@ -57,25 +52,39 @@ def _counts(tokenizer: str, rule: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, sizes = _encoding(tokenizer)
         for batch in batches:
-            rows = []
-            for doc, text, sections in zip(*(batch.column(i) for i in range(3)), strict=True):
-                doc, text, sections = doc.as_py(), text.as_py() or "", sections.as_py() or []
-                ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
-                starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-                first_bytes = np.flatnonzero((np.frombuffer(text.encode(), np.uint8) & 0xC0) != 0x80)
-                place = np.append(first_bytes, len(text.encode()))  # byte of each character
-                spans = [(place[min(s["start"], len(text))], place[min(s["end"], len(text))]) for s in sections]
+            found, names = [np.zeros((6, 0), np.int64)], []
+            for row, text in enumerate(batch.column(1)):
+                text = text.as_py() or ""
+                data = np.frombuffer(text.encode(), np.uint8)
+                first_byte = (data & 0xC0) != 0x80
+                if batch.num_columns == 2:
+                    starts, ends = line_sections(data)
+                    characters = np.concatenate(([0], np.cumsum(first_byte)))
+                    spans = characters[starts], characters[ends]
+                    names.append(pa.repeat("line", len(starts)))
+                else:
+                    sections = batch.column(2)[row].values
+                    if sections is None or not len(sections):
+                        continue
+                    place = np.append(np.flatnonzero(first_byte), len(data))  # byte of each character
+                    spans = tuple(sections.field(n).to_numpy(zero_copy_only=False) for n in ("start", "end"))
+                    starts, ends = (place[np.minimum(span, len(text))] for span in spans)
+                    names.append(sections.field("name").cast(pa.string()))
+                token_ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
+                token_starts = np.concatenate(([0], token_ends))[:-1]
                 # Bounds of all sections cut the text into stretches; a section adds up its own.
-                bounds = np.unique([x for span in spans for x in span] or [0])
-                held = np.bincount(allocate(starts, ends, bounds, rule) + 1, minlength=len(bounds) + 1)[1:]
+                bounds = np.unique(np.concatenate((starts, ends)))
+                held = np.bincount(allocate(token_starts, token_ends, bounds, rule) + 1, minlength=len(bounds) + 1)[1:]
                 total = np.concatenate(([0], np.cumsum(held)))
-                for number, (section, (start, end)) in enumerate(zip(sections, spans, strict=True)):
-                    a, b = np.searchsorted(bounds, (start, end))
-                    rows.append((doc, number, section["name"], section["start"], section["end"], int(total[b] - total[a]),
-                                 len(ends)))
-            types = (pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
+                n_tokens = total[np.searchsorted(bounds, ends)] - total[np.searchsorted(bounds, starts)]
+                number = np.arange(len(starts))
+                found.append(np.stack((np.full_like(number, row), number, *spans, n_tokens,
+                                       np.full_like(number, len(token_ends)))))
+            rows, number, start, end, n_tokens, doc_tokens = np.concatenate(found, axis=1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [()] * 7, types, strict=True)],
+                [batch.column(0).take(pa.array(rows)).cast(pa.int64()), pa.array(number.astype(np.int32)),
+                 pa.concat_arrays(names) if names else pa.array([], pa.string()), pa.array(start.astype(np.int32)),
+                 pa.array(end.astype(np.int32)), pa.array(n_tokens), pa.array(doc_tokens)],
                 ["doc_id", "section", "name", "start", "end", "n_tokens", "doc_tokens"])
     return run
 
@@ -94,7 +103,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str, sections: Column | Non
     """
     if rule not in RULES:
         raise ValueError(f"rule is one of {RULES}")
-    spans = line_sections(F.col("text")) if sections is None else sections
-    return (docs.select("doc_id", "text", spans.alias("sections"))
+    spans = [] if sections is None else [sections.alias("sections")]
+    return (docs.select("doc_id", "text", *spans)
             .mapInArrow(_counts(tokenizer, rule), "doc_id long, section int, name string, start int, end int, "
                                                   "n_tokens long, doc_tokens long"))
