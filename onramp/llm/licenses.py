@@ -2,8 +2,9 @@
 
 Lines and whole texts are normalised to lower-case words.
 Their word bigrams are compared with those of each template by the Dice
-coefficient.  A coefficient of t needs set sizes within a factor of (2 - t) / t, so
-each template is joined only to units of the sizes it can match.
+coefficient, which counts repeated bigrams as often as they occur.  A coefficient of t
+needs sizes within a factor of (2 - t) / t, so each template is joined only to units of
+the sizes it can match, and the size of a unit is its number of spaces.
 """
 
 from __future__ import annotations
@@ -33,22 +34,32 @@ NOTICES = [
 ]
 
 
-def _words(text: Column) -> Column:
-    """Lower-case letters and digits, in words."""
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+def _plain(text: Column) -> Column:
+    """Lower-case words of letters and digits with one space between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
 
 
-def _bigrams(words: Column) -> Column:
-    """Distinct pairs of neighbouring words; a single word is paired with nothing."""
-    following = F.concat(F.slice(words, 2, F.size(words)), F.array(F.lit("")))
-    pairs = F.zip_with(words, following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.when(F.size(words) > 1, F.slice(pairs, 1, F.size(words) - 1)).otherwise(pairs))
+def _n_bigrams(plain: Column) -> Column:
+    return F.length(plain) - F.length(F.replace(plain, F.lit(" "), F.lit("")))
+
+
+def _bigrams(plain: Column) -> Column:
+    """All pairs of neighbouring words, repeated ones included."""
+    return F.regexp_extract_all(plain, F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
+
+
+def _shared(bigrams: Column, template: Column) -> Column:
+    """Bigrams that both have, each as often as in the one with fewer."""
+    def times(among: Column, bigram: Column) -> Column:
+        return F.size(F.filter(among, lambda other: other == bigram))
+    return F.aggregate(F.array_intersect(bigrams, template), F.lit(0),
+                       lambda n, bigram: n + F.least(times(bigrams, bigram), times(template, bigram)))
 
 
 def license_templates(notices: DataFrame) -> DataFrame:
     """Templates for ``scan_licenses`` from ``notices`` (license, notice)."""
-    return (notices.where("notice is not null").withColumn("template", _bigrams(_words(F.col("notice"))))
-            .select("license", "notice", "template", F.size("template").alias("template_size")))
+    plain = _plain(F.col("notice"))
+    return notices.select("license", "notice", _bigrams(plain).alias("template"), _n_bigrams(plain).alias("template_size"))
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, likeness: float = 0.8) -> DataFrame:
@@ -57,24 +68,25 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, likeness: f
     ``notices`` (license, notice) defaults to common short notices.  Returns the
     best match per document and licence: ``doc_id``, ``license``, ``likeness`` (Dice
     coefficient, at least the parameter), ``line`` (from 0; -1 for the whole text)
-    and ``n_lines`` (matching lines).  Null and empty texts match nothing; ties go to the first line.
+    and ``n_lines`` (matching lines).  Texts of fewer than two words match nothing; ties go to the first line.
     Rows that repeat a doc_id are reported together.
     """
     if notices is None:
         notices = docs.sparkSession.createDataFrame(NOTICES, "license string, notice string")
-    templates = license_templates(notices)
     factor = (2 - likeness) / likeness
-    fitting = templates.withColumn("size", F.explode(F.sequence(F.ceil(F.col("template_size") / factor).cast("int"),
-                                                                F.floor(F.col("template_size") * factor).cast("int"))))
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "unit"))
-    whole = (docs.where(F.contains("text", F.lit("\n")))
-             .select("doc_id", F.lit(-1).alias("line"), F.col("text").alias("unit")))
-    units = (lines.unionByName(whole).withColumn("words", _words(F.col("unit")))
-             .where(F.col("words")[0] != "")
-             .select("doc_id", "line", _bigrams(F.col("words")).alias("bigrams")).withColumn("size", F.size("bigrams")))
-    shared = F.size(F.array_intersect("bigrams", "template"))
-    matches = (units.join(broadcast_if_small(fitting), "size")
-               .withColumn("likeness", 2 * shared / (F.col("size") + F.col("template_size")))
+    templates = (license_templates(notices).where("template_size > 0")
+                 .withColumn("size", F.explode(F.sequence(F.ceil(F.col("template_size") / factor).cast("int"),
+                                                          F.floor(F.col("template_size") * factor).cast("int")))))
+    # The whole text, if it has several lines, stands before its lines.
+    lines = F.transform(F.split("text", "\n"), _plain)
+    places = F.transform(F.array(lines), lambda lines: F.concat(
+        F.array(F.when(F.size(lines) > 1, F.concat_ws(" ", F.array_remove(lines, "")))), lines))[0]
+    units = (docs.select("doc_id", F.posexplode(places).alias("place", "unit"))
+             .select("doc_id", (F.col("place") - 1).alias("line"), "unit", _n_bigrams(F.col("unit")).alias("size")))
+    # Only units of a fitting size are cut into bigrams.
+    fitting = units.join(broadcast_if_small(templates.select("size").distinct()), "size", "left_semi")
+    matches = (fitting.withColumn("bigrams", _bigrams(F.col("unit"))).join(broadcast_if_small(templates), "size")
+               .withColumn("likeness", 2 * _shared(F.col("bigrams"), F.col("template")) / (F.col("size") + F.col("template_size")))
                .where(F.col("likeness") >= likeness))
     return (matches.groupBy("doc_id", "license")
             .agg(F.max(F.struct("likeness", (-F.col("line")).alias("before"))).alias("best"),

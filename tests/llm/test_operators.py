@@ -168,6 +168,20 @@ def test_licence_notices(spark):
     assert got == {(1, "MIT"): 1, (2, "Apache-2.0"): -1}
 
 
+def test_licence_likeness_counts_repeated_bigrams(spark):
+    notice = spark.createDataFrame([("X", "a b a b c")], "license string, notice string")
+    texts = {1: "A, b a b c.", 2: "a b c a b", 3: "a b c d e", 4: "a b " * 9, 5: "a"}
+    found = scan_licenses(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), notice, likeness=0.5)
+    # The notice has "a b" twice, "b a" and "b c" once.
+    assert {r["doc_id"]: r["likeness"] for r in found.collect()} == {1: 1.0, 2: 0.75, 3: 0.5}
+
+
+def test_lines_are_sections_with_their_breaks(spark):
+    row = spark.createDataFrame([(1, "é a\n\nb"), (None, None)], "doc_id long, text string")
+    got = section_token_counts(row, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    assert [(r["doc_id"], r["section"], r["start"], r["end"]) for r in got] == [(1, 0, 0, 4), (1, 1, 4, 5), (1, 2, 5, 6), (None, 0, 0, 0)]
+
+
 @pytest.mark.parametrize("rule", ["first_byte", "most_bytes"])
 def test_section_tokens_add_up(docs, rule):
     rows = section_token_counts(docs, tokenizer_file("byte_bpe_50k.tiktoken"), rule=rule)
