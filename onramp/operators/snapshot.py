@@ -22,8 +22,17 @@ def newest_run(df: DataFrame, run_col: str = "run") -> Column:
 
 
 def newest_run_rows(df: DataFrame, run_col: str = "run") -> DataFrame:
-    """Rows of the greatest run over all rows (NULL ids included)."""
-    return df.where(F.col(run_col) == newest_run(df, run_col))
+    """Rows of the greatest run over all rows (NULL ids included).
+
+    The run is read from ``source_file``, which no scan can skip by.  So the rows are
+    bounded by the run's first path too, and files and row groups of older runs,
+    whose paths all sort before it, are not read.
+    """
+    rows = df.where(F.col(run_col) == newest_run(df, run_col))
+    if "source_file" not in df.columns:
+        return rows
+    first_paths = df.groupBy(run_col).agg(F.min("source_file").alias("first_path"))
+    return rows.where(F.col("source_file") >= first_paths.select(F.max_by("first_path", run_col)).scalar())
 
 
 def tiebreak_order(df: DataFrame, keys: Sequence[str] = ()) -> list[Column]:

@@ -12,7 +12,9 @@ def plan_text(df):
 def test_silver_reduces_copies_before_the_shuffle_and_pushes_filters(spark, sf001):
     plan = plan_text(jobs.silver_tasks(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
-    assert "PushedFilters: [IsNotNull(id)]" in plan
+    scan = next(line for line in plan.split("\n") if "FileScan parquet" in line and "ReadSchema: struct<id" in line)
+    pushed = scan[scan.index("PushedFilters"):]
+    assert "IsNotNull(id)" in pushed and "GreaterThanOrEqual(source_file,ScalarSubquery" in pushed
 
 
 def test_projection_reaches_the_scan(spark, sf001):
