@@ -353,9 +353,9 @@ def milestone_completion_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.milestone_completion_rates(_wh(spark, root).task_fact_core())
 
 
-def assignee_workload(spark: SparkSession, root: str) -> DataFrame:
+def assignee_workload(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per assignee: open, completed and overdue live tasks and customers."""
-    return reports.assignee_workload(_wh(spark, root).milestones_with_overdue())
+    return reports.assignee_workload(_wh(spark, root, as_of).milestones_with_overdue())
 
 
 def customer_task_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -792,6 +792,12 @@ def stalled_onboardings(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     return reports.stalled_onboardings(_wh(spark, root).task_fact_core(), as_of)
 
 
+def missing_onboarding_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Milestones that customers in onboarding have not reached, with the holders of their tasks."""
+    wh = _wh(spark, root)
+    return reports.missing_onboarding_steps(wh.silver_deals(), wh.dim_customers(), wh.task_fact_core())
+
+
 def milestone_cycle_times(spark: SparkSession, root: str) -> DataFrame:
     """Per milestone type: median and 90th-percentile days from task creation to completion."""
     return reports.milestone_cycle_times(_wh(spark, root).task_fact_core())

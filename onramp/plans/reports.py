@@ -404,6 +404,26 @@ FROM {_JOURNEY} j GROUP BY 1, 2"""
 
 # --- onboarding follow-up ---------------------------------------------------
 
+def missing_onboarding_steps(deals: DataFrame, customers: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per customer still in onboarding and milestone not reached: its tasks and who holds them.
+
+    Customers are those with a tracker company and a deal, until their handoff to
+    customer success.  A step that nobody has planned has no tasks and no assignees.
+    """
+    labels = [label for label, _ in PIVOT_MILESTONES]
+    planned = (tasks.where(F.col("milestone_type").isin(labels)).groupBy("pm_company_id", "milestone_type")
+               .agg(F.max(F.col("milestone_status") == "Completed").alias("reached"), F.count("*").alias("tasks"),
+                    F.array_sort(F.collect_set("assigned_user_id")).alias("assignees")))
+    handed_over = planned.where((F.col("milestone_type") == "CS Handoff") & F.col("reached"))
+    steps = (customers.where("pm_company_id is not null").join(deals, "crm_company_id", "left_semi")
+             .join(handed_over, "pm_company_id", "left_anti")
+             .select("pm_company_id", "customer_name", F.explode(F.array(*map(F.lit, labels))).alias("milestone_type")))
+    return (steps.join(planned, ["pm_company_id", "milestone_type"], "left")
+            .where(~F.coalesce("reached", F.lit(False)))
+            .select("pm_company_id", "customer_name", "milestone_type", F.coalesce("tasks", F.lit(0)).alias("open_tasks"),
+                    F.coalesce("assignees", F.array().cast("array<string>")).alias("assigned_user_ids")))
+
+
 def stalled_onboardings(core: DataFrame, as_of: str, days: int = 30) -> DataFrame:
     """Tracker companies with open tasks and no task completed in the last ``days``.
 
@@ -440,6 +460,18 @@ _CORE = f"""(SELECT t.task_id, t.pm_company_id, k.customer_name, t.created_at, t
 FROM {_TASKS} t LEFT JOIN ({gold.DIM_CUSTOMERS_SQL}) k ON k.pm_company_id = t.pm_company_id
 LEFT JOIN ({gold.DIM_TASK_STATUSES_SQL}) s ON s.status_id = t.task_status_id)"""
 
+MISSING_ONBOARDING_STEPS_SQL = f"""
+WITH d AS ({silver.SILVER_DEALS_SQL}), k AS ({gold.DIM_CUSTOMERS_SQL}), m AS ({gold.FACT_IMPLEMENTATION_MILESTONES_SQL}),
+     steps(step) AS (VALUES {", ".join(f"('{label}')" for label, _ in PIVOT_MILESTONES)})
+SELECT k.pm_company_id, k.customer_name, step AS milestone_type, count(m.task_id) AS open_tasks,
+       coalesce(list_sort(list(DISTINCT m.assigned_user_id) FILTER (WHERE m.assigned_user_id IS NOT NULL)), [])
+         AS assigned_user_ids
+FROM k CROSS JOIN steps LEFT JOIN m ON m.pm_company_id = k.pm_company_id AND m.milestone_type = step
+WHERE k.pm_company_id IS NOT NULL AND k.crm_company_id IN (SELECT crm_company_id FROM d)
+  AND k.pm_company_id NOT IN (SELECT pm_company_id FROM m WHERE milestone_type = 'CS Handoff'
+                              AND milestone_status = 'Completed' AND pm_company_id IS NOT NULL)
+GROUP BY 1, 2, 3 HAVING count(*) FILTER (WHERE m.milestone_status = 'Completed') = 0"""
+
 STALLED_ONBOARDINGS_SQL = f"""
 WITH per AS (SELECT pm_company_id, max(customer_name) AS customer_name,
                     count(*) FILTER (WHERE milestone_status <> 'Completed') AS open_tasks,

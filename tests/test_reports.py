@@ -29,6 +29,7 @@ CASES = [
     ("revenue_by_cohort_and_status", r.REVENUE_BY_COHORT_AND_STATUS_SQL),
     ("stalled_onboardings", r.STALLED_ONBOARDINGS_SQL),
     ("milestone_cycle_times", r.MILESTONE_CYCLE_TIMES_SQL),
+    ("missing_onboarding_steps", r.MISSING_ONBOARDING_STEPS_SQL),
 ]
 
 
