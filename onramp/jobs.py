@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 from onramp.operators.snapshot import newest_run_rows, one_per_key
-from onramp.plans import gold, ingest, journey, matching, quality, refresh, reports, silver
+from onramp.plans import gold, history, ingest, journey, matching, quality, refresh, reports, silver
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
 from onramp.sources.landing import land_json, land_json_text, publish_table, read_table_version
 from onramp.sources.pages import pm_page_status
-from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, Tables, table_path
+from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, LandedFiles, Tables, table_path
 
 
 def _once(method):
@@ -499,8 +499,16 @@ def deal_changes_between_runs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def task_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each task's status across all landed snapshots, as validity intervals."""
-    return quality.task_status_history(Tables(spark, root).landed("pm_tasks"))
+    """Each task's status across all landed snapshots, as validity intervals.
+
+    The history is stored; a run that landed since the last call is added to it.
+    """
+    return history.advance_task_status_history(Tables(spark, root).landed("pm_tasks"), history_store(spark, root))
+
+
+def compact_task_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All task snapshots as one stored history that keeps each unchanged record once."""
+    return history.compact_task_snapshots(Tables(spark, root).landed("pm_tasks"), history_store(spark, root))
 
 
 # --- ingestion -------------------------------------------------------------
@@ -530,6 +538,11 @@ def state_store(spark: SparkSession, root: str) -> str:
     return f"{workspace(spark, root)}/state"
 
 
+def history_store(spark: SparkSession, root: str) -> str:
+    """Where the histories of a source's snapshots are kept."""
+    return f"{workspace(spark, root)}/history"
+
+
 def _crm_outcomes(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return ingest.crm_deal_outcomes(Tables(spark, root).raw("crm_deal_pages"), as_of)
 
@@ -544,10 +557,22 @@ def _kept_deals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return ingest.kept_deals(outcomes, Tables(spark, root).raw("crm_deal_links"))
 
 
-def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF) -> DataFrame:
-    """CRM companies referred to by the kept deals of each extract."""
-    deals = _kept_deals(spark, root, as_of)
-    return ingest.land_crm_companies(deals, Tables(spark, root).landed("crm_companies"))
+def _land_run_companies(run_deals: DataFrame, lookup: DataFrame, base: str, run: str) -> None:
+    """Land the companies that one extract's deals name; without any, nothing is written."""
+    companies = ingest.land_crm_companies(run_deals, lookup)
+    if not companies.isEmpty():
+        land_json(companies, base, "crm", "companies", run)
+
+
+def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
+                       base: str | None = None) -> DataFrame:
+    """Land the CRM companies that the kept deals of each extract refer to; returns them."""
+    base = base or landing_base(spark, root)
+    deals = _kept_deals(spark, root, as_of).select("run", "company_id").where("company_id IS NOT NULL").distinct().checkpoint()
+    lookup = Tables(spark, root).landed("crm_companies")
+    for row in deals.select("run").distinct().collect():
+        _land_run_companies(deals.where(F.col("run") == row["run"]), lookup, base, row["run"])
+    return ingest.land_crm_companies(deals, lookup)
 
 
 def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
@@ -574,9 +599,7 @@ def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
             continue
         run_deals = deals.where(F.col("run") == row["run"])
         land_json(run_deals.select(*ingest.LANDED_DEAL_COLUMNS), base, "crm", "deals", row["run"])
-        companies = ingest.land_crm_companies(run_deals, t.landed("crm_companies"))
-        if not companies.isEmpty():
-            land_json(companies, base, "crm", "companies", row["run"])
+        _land_run_companies(run_deals, t.landed("crm_companies"), base, row["run"])
     return deals.select(*ingest.LANDED_DEAL_COLUMNS)
 
 
@@ -589,10 +612,17 @@ def pm_run_summary(spark: SparkSession, root: str) -> DataFrame:
     return ingest.pm_run_summary(_pm_status(spark, root))
 
 
-def advance_sync_bookmarks(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataFrame:
-    """Each tracker entity's bookmark moved forward to its newest published change."""
-    t = Tables(spark, root)
-    return ingest.advance_sync_bookmarks(t.raw("pm_sync_state"), _pm_status(spark, root), as_of)
+def advance_sync_bookmarks(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
+                           base: str | None = None, store: str | None = None) -> DataFrame:
+    """Land the tracker records, then move each entity's bookmark to its newest published change.
+
+    Returns the given bookmarks as they move with this extract.  What is stored never
+    falls below a bookmark of an earlier run.
+    """
+    status = _pm_status(spark, root).checkpoint()
+    _land_pm(spark, root, status, base)
+    _store_bookmarks(spark, root, status, as_of, store)
+    return ingest.advance_sync_bookmarks(Tables(spark, root).raw("pm_sync_state"), status, as_of)
 
 
 def late_records(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataFrame:
@@ -630,8 +660,15 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
     Bookmarks are stored only after every published entity is landed.
     Returns the records of all readable pages.
     """
-    base = base or landing_base(spark, root)
     status = _pm_status(spark, root).checkpoint()
+    _land_pm(spark, root, status, base)
+    _store_bookmarks(spark, root, status, as_of, store)
+    return ingest.pm_records(status)
+
+
+def _land_pm(spark: SparkSession, root: str, status: DataFrame, base: str | None = None) -> None:
+    """Land the records of every published tracker entity, per run, and report the pages read."""
+    base = base or landing_base(spark, root)
     records = ingest.pm_records(status)
     summary = ingest.pm_run_summary(status)
     publish_table(summary, f"{workspace(spark, root)}/reports", "pm_run_summary")
@@ -640,17 +677,19 @@ def ingest_pm(spark: SparkSession, root: str, as_of: str = PM_AS_OF,
 
     def land(r) -> str:
         part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
-        return land_json_text(part, "record", base, "pm", r["entity"], r["run"])
+        return land_json_text(part, "record", base, "pm", f"{r['entity']}_search", r["run"])
 
     # Entities are independent: their landings run as concurrent Spark jobs.
-    # Bookmarks are stored only after every landing has finished.
     todo = [r for r in sorted(runs, key=lambda x: (x["entity"], x["run"])) if r["entity"] in published]
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
         list(pool.map(land, todo))
+
+
+def _store_bookmarks(spark: SparkSession, root: str, status: DataFrame, as_of: str, store: str | None) -> None:
+    """Store the bookmarks; called only after every landing has finished."""
     store = store or state_store(spark, root)
     marks = ingest.advance_sync_bookmarks(stored_bookmarks(spark, root, store), status, as_of)
     publish_table(marks, store, "pm_sync_state")
-    return records
 
 
 # --- identity resolution ---------------------------------------------------
@@ -681,20 +720,20 @@ def warehouse_store(spark: SparkSession, root: str) -> str:
 def refresh_crm_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                        store: str | None = None) -> DataFrame:
     """Rebuild and store the CRM silver tables; returns their row counts."""
-    return refresh.refresh_silver(spark, root, store or warehouse_store(spark, root), as_of, refresh.CRM_SILVER)
+    return refresh.refresh_silver(spark, Tables(spark, root), store or warehouse_store(spark, root), as_of, refresh.CRM_SILVER)
 
 
 def refresh_pm_silver(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                       store: str | None = None) -> DataFrame:
     """Rebuild and store the tracker silver tables; returns their row counts."""
-    return refresh.refresh_silver(spark, root, store or warehouse_store(spark, root), as_of, refresh.PM_SILVER)
+    return refresh.refresh_silver(spark, Tables(spark, root), store or warehouse_store(spark, root), as_of, refresh.PM_SILVER)
 
 
 def refresh_gold(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                  store: str | None = None) -> DataFrame:
     """Rebuild and store the star schema from silver tables refreshed from the newest runs."""
     store = store or warehouse_store(spark, root)
-    refresh.refresh_silver(spark, root, store, as_of, refresh.CRM_SILVER + refresh.PM_SILVER)
+    refresh.refresh_silver(spark, Tables(spark, root), store, as_of, refresh.CRM_SILVER + refresh.PM_SILVER)
     return refresh.refresh_gold(spark, store, as_of)
 
 
@@ -704,6 +743,23 @@ def refresh_all(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return refresh.refresh_all(spark, root, store or warehouse_store(spark, root), as_of)
 
 
+def journey_from_raw_pages(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
+                           base: str | None = None, store: str | None = None) -> DataFrame:
+    """The whole daily path: raw pages of both systems to the journey summary.
+
+    The pages are landed, silver is built from the landed files, and silver and
+    gold are stored with ``as_of`` as their load time.  The result is a
+    view over the stored tables, computed on read.
+    """
+    base = base or landing_base(spark, root)
+    store = store or f"{workspace(spark, root)}/warehouse_from_pages"
+    ingest_crm(spark, root, as_of, base)
+    _land_pm(spark, root, _pm_status(spark, root).checkpoint(), base)
+    refresh.refresh_silver(spark, LandedFiles(spark, root, base), store, as_of, refresh.CRM_SILVER + refresh.PM_SILVER)
+    refresh.refresh_gold(spark, store, as_of)
+    return spark.table(refresh.register_journey_view(spark, store))
+
+
 def upsert_tasks_from_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge the newest page task records into the stored tasks by id.
 

@@ -61,10 +61,10 @@ def _counts_frame(spark: SparkSession, counts) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
-def refresh_silver(spark: SparkSession, root: str, store: str, as_of: str,
+def refresh_silver(spark: SparkSession, tables: Tables, store: str, as_of: str,
                    names: tuple[str, ...]) -> DataFrame:
     """Rebuild and publish the named silver tables; returns their row counts."""
-    build = _builders(Tables(spark, root), as_of)
+    build = _builders(tables, as_of)
     return _counts_frame(spark, _publish_all(spark, store, {n: build[n] for n in names}))
 
 
@@ -117,8 +117,9 @@ def refresh_all(spark: SparkSession, root: str, store: str, as_of: str) -> DataF
 
     Any failing stage raises, and later stages do not start.
     """
-    parts = [refresh_silver(spark, root, store, as_of, CRM_SILVER),
-             refresh_silver(spark, root, store, as_of, PM_SILVER),
+    tables = Tables(spark, root)
+    parts = [refresh_silver(spark, tables, store, as_of, CRM_SILVER),
+             refresh_silver(spark, tables, store, as_of, PM_SILVER),
              refresh_gold(spark, store, as_of),
              refresh_journey(spark, store)]
     rows = [tuple(r) for p in parts for r in p.collect()]

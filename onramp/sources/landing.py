@@ -134,11 +134,14 @@ def read_landed_json(spark: SparkSession, base: str, system: str, entity: str,
               .withColumn("source_file", path))
 
 
-def publish_table(df: DataFrame, store: str, name: str) -> str:
-    """Store a table as a new committed Parquet version; returns its data folder."""
+def publish_table(df: DataFrame, store: str, name: str, content: str | None = None) -> str:
+    """Store a table as a new committed Parquet version; returns its data folder.
+
+    ``content`` is a note kept in the version's completion marker.
+    """
     folder = f"{store.rstrip('/')}/{name}/v={new_version()}"
     df.write.mode("errorifexists").parquet(f"{folder}/{DATA}")
-    mark_committed(df.sparkSession, folder)
+    mark_committed(df.sparkSession, folder, content)
     return f"{folder}/{DATA}"
 
 

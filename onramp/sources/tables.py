@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from onramp.functions.parsing import run_of_path
+from onramp.schemas import LANDED_JSON
+from onramp.sources.landing import read_landed_json
 
 CRM_TABLES = ("crm_deals", "crm_companies")
 PM_TABLES = ("pm_companies", "pm_users", "pm_task_statuses", "pm_task_types",
@@ -56,3 +58,22 @@ class Tables:
         if key not in self._open:
             self._open[key] = self.raw(name).withColumn("run", run_of_path("source_file"))
         return self._open[key]
+
+
+class LandedFiles(Tables):
+    """The same tables, with landed records read from the JSON files under ``base``.
+
+    Only the newest committed run of an entity is read.  An entity without any
+    is an empty table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, base: str):
+        super().__init__(spark, root)
+        self.base = base
+
+    def landed(self, name: str) -> DataFrame:
+        key = ("landed", name)
+        if key not in self._open:
+            system, entity, schema = LANDED_JSON[name]
+            self._open[key] = read_landed_json(self.spark, self.base, system, entity, schema, newest_only=True)
+        return self._open[key]

@@ -26,13 +26,13 @@ STATE_TABLE = "silver_tasks_run"
 def refresh_tasks_on_commit(spark: SparkSession, base: str, store: str, checkpoint: str,
                             as_of: str) -> DataFrame:
     """Bring stored silver tasks up to the newest committed landed task run."""
-    pattern = f"{base.rstrip('/')}/raw/pm/tasks/dt=*/hr=*/run=*/v=*/{COMMIT}"
+    pattern = f"{base.rstrip('/')}/raw/pm/tasks_search/dt=*/hr=*/run=*/v=*/{COMMIT}"
     markers = spark.readStream.schema(MARKER_SCHEMA).json(pattern)
 
     def on_batch(batch: DataFrame, _batch_id: int) -> None:
         if batch.isEmpty():
             return
-        versions = committed_run_versions(spark, base, "pm", "tasks")
+        versions = committed_run_versions(spark, base, "pm", "tasks_search")
         parts = versions.where(F.col("run") == versions.select(F.max("run")).scalar()).collect()
         if not parts:
             return

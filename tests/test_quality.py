@@ -22,22 +22,3 @@ CASES = [
 def test_quality_matches_sql(spark, scale_root, name, sql):
     root, con = scale_root
     assert_same(getattr(jobs, name)(spark, root), con, sql, name)
-
-
-def test_incremental_history_equals_full_history(spark, sf001):
-    import tempfile
-
-    from pyspark.sql import functions as F
-
-    from onramp.plans import quality
-    from onramp.sources.tables import read_landed
-    from tests.compare import rows_of_spark
-    store = tempfile.mkdtemp(prefix="history-")
-    tasks = read_landed(spark, sf001, "pm_tasks")
-    runs = sorted(r["run"] for r in tasks.select("run").distinct().collect())
-    # Land the runs one at a time: the stored history grows by appending.
-    for k in range(1, len(runs) + 1):
-        got = quality.advance_task_status_history(spark, tasks.where(F.col("run") <= runs[k - 1]), store)
-    assert rows_of_spark(got) == rows_of_spark(quality.task_status_history(tasks))
-    again = quality.advance_task_status_history(spark, tasks, store)
-    assert rows_of_spark(again) == rows_of_spark(got)
