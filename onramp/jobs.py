@@ -707,7 +707,7 @@ def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     shared_dir(spark)  # the component search checkpoints each round there
     return matching.customer_identity_groups(
         wh.silver_crm_companies(), wh.silver_pm_companies(), wh.silver_deals(),
-        domain_match_candidates(spark, root))
+        wh.silver_company_users())
 
 
 # --- scheduled refreshes ---------------------------------------------------

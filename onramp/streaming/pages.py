@@ -13,7 +13,7 @@ CRM_PAGE_COLUMNS = "run string, page_no long, landed_at timestamp, body string"
 PM_PAGE_COLUMNS = "entity string, run string, page_no long, landed_at timestamp, body string"
 
 
-def page_stream(spark: SparkSession, table: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, table: str, schema: str, files_per_batch: int = 64) -> DataFrame:
     """A page table read as a stream of its files.
 
     A table stored as a folder of files is streamed as that folder; a table
