@@ -17,7 +17,7 @@ from onramp.functions.text import full_name
 from onramp.operators.snapshot import latest_per_key, newest_run_rows, one_per_key
 from onramp.plans import sqlparts as q
 from onramp.plans.params import DEFAULT_AS_OF
-from onramp.sources.pages import pm_records
+from onramp.sources.pages import pm_page_status, pm_records
 
 
 def as_of_ts(as_of: str):
@@ -165,7 +165,7 @@ def silver_tasks(pm_tasks: DataFrame, as_of: str, newest_only: bool = True) -> D
 
 def _page_entity_rows(pm_pages: DataFrame, entity: str, fields: str) -> DataFrame:
     """Newest-run records of one tracker entity from raw pages, one per id."""
-    recs = pm_records(pm_pages).where(F.col("entity") == F.lit(entity))
+    recs = pm_records(pm_page_status(pm_pages)).where(F.col("entity") == F.lit(entity))
     recs = newest_run_rows(recs).where(F.col("id").isNotNull())
     recs = one_per_key(recs.select("id", "record"), ["id"])
     return recs.select("id", F.from_json("record", fields).alias("r"))

@@ -30,14 +30,6 @@ def build_session(app_name: str = "onramp", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the runtime-settable job settings to an existing session."""
-    for key, value in JOB_CONF.items():
-        if key == "spark.sql.execution.arrow.pyspark.enabled":
-            continue
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide working folder named by ``spark.checkpoint.dir``.
 
