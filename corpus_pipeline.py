@@ -35,8 +35,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return near_duplicate_groups(docs).where("doc = component").select("row.*")
+    """One row of each group of near duplicates, also if rows repeat a doc_id or have none."""
+    # An id can stand for several texts, so id and text together are the key; only equal rows share one.
+    rows = docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("whole"),
+                       F.xxhash64("doc_id", "text").alias("doc_id"), "text")
+    return near_duplicate_groups(rows).where("doc = component").dropDuplicates(["doc"]).select("row.whole.*")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

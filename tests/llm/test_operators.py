@@ -306,3 +306,10 @@ def test_pipeline_stages_keep_the_columns(spark, docs, odd):
             assert rows.schema.simpleString() == docs.schema.simpleString(), name
             rows = spark.createDataFrame(rows.collect(), docs.schema)
         assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= rows.count()
+
+
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    same, other = "one text that several rows have in common", "another text under an id that is taken"
+    rows = [(None, same)] * 4 + [(7, same), (8, same)] + [(9, other)] * 3 + [(9, "a third text, not like the others at all")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["text"] for r in kept.collect()) == sorted({text for _, text in rows})
