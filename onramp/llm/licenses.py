@@ -1,34 +1,63 @@
 """Find licence notices in documents by their likeness to known notices.
 
-Lines and whole texts are normalised to lower-case words.
-Their word bigrams are compared with those of each template by the Dice
-coefficient, which counts repeated bigrams as often as they occur.  A coefficient of t
-needs sizes within a factor of (2 - t) / t, so each template is joined only to units of
-the sizes it can match, and the size of a unit is its number of spaces.
+Texts are normalised to lower-case words.  Their word bigrams are compared with those
+of each template by the Dice coefficient, which counts repeated bigrams as often as
+they occur.  A notice may be a line, a sentence, a paragraph or a whole text, so texts
+are cut at line ends and after punctuation, and runs of neighbouring pieces are compared.
+
+A coefficient of t needs sizes within a factor of (2 - t) / t, and that share of the
+template's bigrams.  Only documents that hold so many of them are cut into pieces, and
+from each piece only the runs closest to the template's size are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from onramp.llm.working import broadcast_if_small
 
+# Full licence texts, each in a file named after its licence.
+TEXTS = Path(__file__).parent / "license_texts"
+# From each piece, runs of about so many words in all are compared, and two at least.
+RUN_WORDS = 1_000
 # Public licence notices as authors put them into files: (licence, notice).
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
                    "compliance with the License."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   "compliance with the License. You may obtain a copy of the License at "
+                   "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
+                   'software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR '
+                   "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
+                   "permissions and limitations under the License."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without '
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions:"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
                 "option) any later version."),
+    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+                "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
+                "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
+                "GNU General Public License for more details. You should have received a copy of the GNU General Public "
+                "License along with this program. If not, see <https://www.gnu.org/licenses/>."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met:"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
@@ -48,47 +77,95 @@ def _bigrams(plain: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit("(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
 
 
-def _shared(bigrams: Column, template: Column) -> Column:
-    """Bigrams that both have, each as often as in the one with fewer."""
-    def times(among: Column, bigram: Column) -> Column:
-        return F.size(F.filter(among, lambda other: other == bigram))
-    return F.aggregate(F.array_intersect(bigrams, template), F.lit(0),
-                       lambda n, bigram: n + F.least(times(bigrams, bigram), times(template, bigram)))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _pieces(text: Column) -> Column:
+    """Lines of ``text``, cut after punctuation too, as (line, words), without those that have no word."""
+    lines = F.transform(F.split(text, "\n"), lambda line, n: F.transform(
+        F.split(line, r"(?<=[.!?:;,])\s+"), lambda piece: F.struct(n.alias("line"), _plain(piece).alias("words"))))
+    return F.filter(F.flatten(lines), lambda piece: piece["words"] != "")
+
+
+def _runs(pieces: Column) -> Column:
+    """Runs of neighbouring pieces near the size of the template, as (first, last, start, size).
+
+    ``first`` and ``last`` are lines, ``start`` is the first bigram.
+    """
+    # The first word of each piece is marked, so its place among all words is where the mark stands.
+    words = F.split(F.concat_ws(" ", F.transform(pieces, lambda piece: F.concat(F.lit("\n"), piece["words"]))), " ")
+    starts = F.filter(F.transform(words, lambda word, at: F.when(word.startswith("\n"), at)), lambda at: at.isNotNull())
+    most = F.greatest(F.lit(2), F.floor(RUN_WORDS / F.col("template_size"))).cast("int")
+
+    def from_piece(bounds: Column, start: Column, n: Column) -> Column:
+        ends = F.transform(F.slice(bounds, n + 2, F.col("largest") + 1), lambda end, more: F.struct(
+            F.abs(end - start - 1 - F.col("template_size")).alias("off"), (end - start - 1).alias("size"), (n + more).alias("last")))
+        near = F.slice(F.array_sort(F.filter(ends, lambda end: end["size"].between(F.col("smallest"), F.col("largest")))), 1, most)
+        return F.transform(near, lambda end: F.struct(
+            F.get(pieces, n)["line"].alias("first"), F.get(pieces, end["last"])["line"].alias("last"),
+            start.alias("start"), end["size"].alias("size")))
+    return _named(starts, lambda starts: _named(F.concat(starts, F.array(F.col("n_bigrams") + 1)), lambda bounds: F.flatten(
+        F.transform(starts, lambda start, n: from_piece(bounds, start, n)))))
+
+
+def license_notices() -> list[tuple[str, str]]:
+    """Common notices and full licence texts: (licence, notice)."""
+    return NOTICES + [(path.stem, path.read_text(encoding="utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
 
 
 def license_templates(notices: DataFrame) -> DataFrame:
     """Templates for ``scan_licenses`` from ``notices`` (license, notice)."""
     plain = _plain(F.col("notice"))
-    return notices.select("license", "notice", _bigrams(plain).alias("template"), _n_bigrams(plain).alias("template_size"))
+    return notices.select("license", F.xxhash64("license", plain).alias("template"), _bigrams(plain).alias("template_bigrams"),
+                          _n_bigrams(plain).alias("template_size")).dropDuplicates(["template"])
 
 
 def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, likeness: float = 0.8) -> DataFrame:
     """Licence notices in ``docs`` (``doc_id``, ``text``).
 
-    ``notices`` (license, notice) defaults to common short notices.  Returns the
-    best match per document and licence: ``doc_id``, ``license``, ``likeness`` (Dice
-    coefficient, at least the parameter), ``line`` (from 0; -1 for the whole text)
-    and ``n_lines`` (matching lines).  Texts of fewer than two words match nothing; ties go to the first line.
-    Rows that repeat a doc_id are reported together.
+    ``notices`` (license, notice) defaults to ``license_notices``.  Returns the best
+    match per document and licence: ``doc_id``, ``license``, ``likeness`` (Dice
+    coefficient, at least the parameter), ``line`` (its first, from 0; -1 for the whole
+    text) and ``n_lines`` (lines that hold a match by themselves).  Texts of fewer than
+    two words match nothing; ties go to the first line.  Rows that repeat a doc_id are
+    reported together.
     """
     if notices is None:
-        notices = docs.sparkSession.createDataFrame(NOTICES, "license string, notice string")
+        notices = docs.sparkSession.createDataFrame(license_notices(), "license string, notice string")
     factor = (2 - likeness) / likeness
     templates = (license_templates(notices).where("template_size > 0")
-                 .withColumn("size", F.explode(F.sequence(F.ceil(F.col("template_size") / factor).cast("int"),
-                                                          F.floor(F.col("template_size") * factor).cast("int")))))
-    # The whole text, if it has several lines, stands before its lines.
-    lines = F.transform(F.split("text", "\n"), _plain)
-    places = F.transform(F.array(lines), lambda lines: F.concat(
-        F.array(F.when(F.size(lines) > 1, F.concat_ws(" ", F.array_remove(lines, "")))), lines))[0]
-    units = (docs.select("doc_id", F.posexplode(places).alias("place", "unit"))
-             .select("doc_id", (F.col("place") - 1).alias("line"), "unit", _n_bigrams(F.col("unit")).alias("size")))
-    # Only units of a fitting size are cut into bigrams.
-    fitting = units.join(broadcast_if_small(templates.select("size").distinct()), "size", "left_semi")
-    matches = (fitting.withColumn("bigrams", _bigrams(F.col("unit"))).join(broadcast_if_small(templates), "size")
-               .withColumn("likeness", 2 * _shared(F.col("bigrams"), F.col("template")) / (F.col("size") + F.col("template_size")))
-               .where(F.col("likeness") >= likeness))
+                 .withColumn("smallest", F.ceil(F.col("template_size") / factor - 1e-9).cast("int"))
+                 .withColumn("largest", F.floor(F.col("template_size") * factor + 1e-9).cast("int"))
+                 .withColumn("distinct", F.array_distinct("template_bigrams"))
+                 .withColumn("repeats", F.col("template_size") - F.size("distinct")))
+    bigrams = (docs.select("doc_id", "text", _bigrams(_plain(F.col("text"))).alias("bigrams"))
+               .withColumn("row", F.monotonically_increasing_id()).withColumn("n_bigrams", F.size("bigrams")))
+
+    def most_shared(bigrams: Column) -> Column:
+        return F.size(F.array_intersect(bigrams, F.col("distinct"))) + F.col("repeats")
+    held = bigrams.join(broadcast_if_small(templates.drop("template_bigrams")),
+                        (F.col("n_bigrams") >= F.col("smallest")) & (most_shared(F.col("bigrams")) >= F.col("smallest")))
+
+    def part(run: Column) -> Column:
+        return F.slice("bigrams", run["start"] + 1, run["size"])
+    alike = F.filter(_named(_pieces(F.col("text")), _runs),
+                     lambda run: 2 * most_shared(part(run)) / (run["size"] + F.col("template_size")) >= likeness)
+    whole = (F.col("run.size") == F.col("n_bigrams")) & F.col("text").contains("\n")
+    runs = (held.withColumn("run", F.explode(alike))
+            .select("row", "doc_id", "license", "template", "template_size", "run", whole.alias("whole"),
+                    F.explode(part(F.col("run"))).alias("bigram")))
+    times = (license_templates(notices).select("template", F.explode("template_bigrams").alias("bigram"))
+             .groupBy("template", "bigram").agg(F.count("*").alias("times")))
+    of_run = ["row", "doc_id", "license", "template", "template_size", "run", "whole"]
+    matches = (runs.join(broadcast_if_small(times), ["template", "bigram"])
+               .groupBy(*of_run, "bigram", "times").agg(F.count("*").alias("found"))
+               .groupBy(*of_run).agg(F.sum(F.least("found", "times")).alias("shared"))
+               .withColumn("likeness", 2 * F.col("shared") / (F.col("run.size") + F.col("template_size")))
+               .where(F.col("likeness") >= likeness)
+               .withColumn("line", F.when(F.col("whole"), -1).otherwise(F.col("run.first"))))
     return (matches.groupBy("doc_id", "license")
             .agg(F.max(F.struct("likeness", (-F.col("line")).alias("before"))).alias("best"),
-                 F.count_distinct(F.when(F.col("line") >= 0, F.col("line"))).alias("n_lines"))
+                 F.count_distinct(F.when(F.col("run.first") == F.col("run.last"), F.col("run.first"))).alias("n_lines"))
             .select("doc_id", "license", "best.likeness", (-F.col("best.before")).alias("line"), "n_lines"))

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from onramp.llm.cover_tree import linked_vectors
 from onramp.llm.language_id import predict_language, reference_texts
-from onramp.llm.licenses import scan_licenses
+from onramp.llm.licenses import NOTICES, license_notices, scan_licenses
 from onramp.llm.line_dedup import drop_repeated_lines
 from onramp.llm.mixing import copies_to_take, mix_sources, source_targets
 from onramp.llm.near_duplicates import near_duplicate_groups
@@ -168,6 +169,23 @@ def test_licence_notices(spark):
     assert got == {(1, "MIT"): 1, (2, "Apache-2.0"): -1}
 
 
+def test_licence_notices_in_longer_texts(spark):
+    full = dict(license_notices()[-5:])
+    grant = next(part for part in full["MIT"].split("\n\n") if part.startswith("Permission"))
+    gpl = max((notice for name, notice in NOTICES if name == "GPL-3.0"), key=len)
+    header = "\n".join(f"# {line}" for line in textwrap.wrap(gpl, 78))
+    bsd = "\n".join(textwrap.wrap(next(notice for name, notice in NOTICES if name == "BSD-3-Clause"), 60))
+    code = "\nimport os\n\n\ndef main(path):\n    return os.stat(path)\n" * 5
+    # The holder is made up for the test.
+    texts = {"MIT": [full["MIT"].replace("<year> <copyright holders>", "2020 Jane Doe"), grant.replace("\n", " "),
+                     "Copyright 2020 Jane Doe. Released under the MIT License."],
+             "GPL-3.0": [header + code, code + full["GPL-3.0"]], "BSD-3-Clause": [bsd + code],
+             "Apache-2.0": ["The tool is small and quick. Licensed under the Apache License, Version 2.0. It needs no setup at all."]}
+    rows = [(f"{name} {n}", text) for name, some in texts.items() for n, text in enumerate(some)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r["doc_id"], r["license"]) for r in found} == {(doc, doc.split()[0]) for doc, _ in rows}
+
+
 def test_licence_likeness_counts_repeated_bigrams(spark):
     notice = spark.createDataFrame([("X", "a b a b c")], "license string, notice string")
     texts = {1: "A, b a b c.", 2: "a b c a b", 3: "a b c d e", 4: "a b " * 9, 5: "a"}
