@@ -64,8 +64,8 @@ def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     """How often the mix takes each document.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; other columns are ignored.
-    Returns one row per row of ``docs``: ``doc_id``, ``doc`` (its key), ``size``
-    (words), ``source_size``, ``target`` (both of its source) and ``copies``.
+    Returns one row per row of ``docs``: ``doc_id``, ``doc`` (its key), ``source``,
+    ``size`` (words), ``source_size``, ``target`` (both of its source) and ``copies``.
     A null source is a source of its own; documents without words are never
     taken; rows that repeat a document share its draw.
     """
@@ -83,7 +83,7 @@ def copies_to_take(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     return (sizes.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("of_source")))
             .withColumn("rate", rate).withColumn("stratum", stratum)
             .withColumn("draw", draw).withColumn("place", place)
-            .select("doc_id", "doc", "size", "source_size", "target",
+            .select("doc_id", "doc", "source", "size", "source_size", "target",
                     F.when(F.col("size") > 0, F.floor("rate") + once_more).otherwise(0).cast("long").alias("copies")))
 
 
@@ -91,7 +91,11 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
                 most: float = 2.0, seed: int = 17) -> DataFrame:
     """The mixed corpus: each document as often as the mix takes it, with the columns of ``docs``."""
     taken = (copies_to_take(docs, weights, share, most, seed).where("copies > 0")
-             .select("doc", "copies").distinct())
-    return (keyed_rows(docs).join(taken, "doc")
+             .select("doc", "source", "size", "copies").distinct())
+    # Rows can share a key across sources and sizes, and each source and size has its own number of copies.
+    rows = keyed_rows(docs).withColumn("words", word_count(F.col("row.text"))).alias("rows")
+    same = ((F.col("rows.doc") == F.col("taken.doc")) & (F.col("words") == F.col("taken.size"))
+            & F.col("row.source").eqNullSafe(F.col("taken.source")))
+    return (rows.join(taken.alias("taken"), same)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select("row.*"))

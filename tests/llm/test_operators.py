@@ -162,6 +162,15 @@ def test_mix_takes_whole_documents_near_the_targets(spark):
     assert sorted(mix_sources(rows).collect()) == sorted(mix_sources(rows).collect())
 
 
+def test_mix_counts_copies_by_source_and_size(spark):
+    schema = "doc_id long, text string, source string"
+    shared = spark.createDataFrame([(None, "three equal words", "a"), (None, "three equal words", "b")], schema)
+    assert Counter(r["source"] for r in mix_sources(shared).collect()) == {"a": 2, "b": 1}
+    sizes = spark.createDataFrame([(7, "w " * n, None) for n in range(1, 21)], schema)
+    expected = {r["size"]: r["copies"] for r in copies_to_take(sizes).where("copies > 0").collect()}
+    assert Counter(r["text"].count("w") for r in mix_sources(sizes).collect()) == expected
+
+
 def test_licence_notices(spark):
     rows = [(1, "words\nReleased under the MIT license\nmore"), (2, "Licensed under the Apache\nLicense, Version 2.0."),
             (3, "the license of a driver"), (4, None), (5, "")]
