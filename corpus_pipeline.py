@@ -48,8 +48,8 @@ def mixed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Pieces of documents in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json")).drop("ids")
+    """Pieces of documents in training sequences, with their token ids."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=True)
 
 
 STAGES = [

@@ -340,3 +340,8 @@ def test_pipeline_keeps_one_row_of_each_group(spark):
     rows = [(None, same)] * 4 + [(7, same), (8, same)] + [(9, other)] * 3 + [(9, "a third text, not like the others at all")]
     kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r["text"] for r in kept.collect()) == sorted({text for _, text in rows})
+
+
+def test_pipeline_returns_token_ids(spark, docs):
+    pieces = corpus_pipeline.packed(spark, docs, "").collect()
+    assert pieces and all(len(r["ids"]) == 4 * r["length"] and zlib.crc32(r["ids"]) == r["ids_crc32"] for r in pieces)
