@@ -26,9 +26,9 @@ def test_lexicon_keeps_the_band(spark, texts):
     for text in texts:
         for word in set(text.split()):
             counts[word] = counts.get(word, 0) + 1
-    got = {r["term"] for r in lexicon(_docs(spark, texts), 0.01, 0.05).collect()}
+    table = spark.range(1).select(F.flatten(lexicon(_docs(spark, texts), 0.01, 0.05)).alias("terms")).first()
     band = [(w,) for w, n in counts.items() if 2 <= n <= 10]
-    assert got == {r[0] for r in spark.createDataFrame(band, "w string").select(F.xxhash64("w")).collect()}
+    assert set(table["terms"]) == {r[0] for r in spark.createDataFrame(band, "w string").select(F.xxhash64("w")).collect()}
 
 
 def test_likeness_follows_shared_terms(spark, texts):
@@ -36,7 +36,7 @@ def test_likeness_follows_shared_terms(spark, texts):
     terms = lexicon(docs, most=0.2)  # of so few texts, 5% would leave the short ones without terms
     halves = [" ".join(t.split()[:len(t.split()) // 2] + texts[(i + 1) % 200].split()[:len(t.split()) // 2]) for i, t in enumerate(texts)]
     shuffled = [" ".join(reversed(t.upper().split())) + " ." for t in texts]
-    own, half, same = (fingerprints(d, terms, ["doc_id"]).withColumnRenamed("fingerprint", n) for d, n in (
+    own, half, same = (fingerprints(d, terms, **{n: "text"}).select("doc_id", n) for d, n in (
         (docs, "own"), (_docs(spark, halves), "half"), (_docs(spark, shuffled), "same")))
     other = own.select(((F.col("doc_id") + 100) % 200).alias("doc_id"), F.col("own").alias("other"))
     rows = (own.join(half, "doc_id").join(same, "doc_id").join(other, "doc_id")
@@ -54,9 +54,11 @@ def test_odd_rows(spark, texts):
     odd = [None, "", " .\n", "the", "The!", "unheardof wordsonly", "x " * 300_000, texts[0], texts[0]]
     docs = _docs(spark, odd)
     docs = docs.union(docs.where("doc_id = 3"))
-    got = fingerprints(docs, lexicon(_docs(spark, texts)), ["doc_id"]).collect()
+    found = fingerprints(docs, lexicon(_docs(spark, texts)), fingerprint="text")
+    assert found.columns == [*docs.columns, "fingerprint"]
+    got = found.collect()
     by_id = {r["doc_id"]: r["fingerprint"] for r in got}
     assert len(got) == len(odd) + 1
     assert by_id[0] == by_id[1] == by_id[2] and by_id[3] == by_id[4] and by_id[7] == by_id[8]
     assert len({str(by_id[i]) for i in (0, 3, 5, 6, 7)}) == 5
-    assert fingerprints(docs.where(F.lit(False)), lexicon(docs.where(F.lit(False))), ["doc_id"]).count() == 0
+    assert fingerprints(docs.where(F.lit(False)), lexicon(docs.where(F.lit(False))), fingerprint="text").count() == 0
