@@ -20,8 +20,9 @@ from onramp.plans import gold, history, ingest, journey, matching, quality, refr
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
-from onramp.sources.landing import land_json, land_json_text, publish_table, read_table_version
+from onramp.sources.landing import publish_table, read_table_version
 from onramp.sources.pages import pm_page_status
+from onramp.sources.runs import land_runs
 from onramp.sources.tables import CRM_TABLES, LANDED_TABLES, LandedFiles, Tables, table_path
 
 
@@ -557,11 +558,11 @@ def _kept_deals(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     return ingest.kept_deals(outcomes, Tables(spark, root).raw("crm_deal_links"))
 
 
-def _land_run_companies(run_deals: DataFrame, lookup: DataFrame, base: str, run: str) -> None:
-    """Land the companies that one extract's deals name; without any, nothing is written."""
-    companies = ingest.land_crm_companies(run_deals, lookup)
-    if not companies.isEmpty():
-        land_json(companies, base, "crm", "companies", run)
+def _land_companies(spark: SparkSession, root: str, deals: DataFrame, base: str) -> None:
+    """Land, for each extract, the companies that its deals name."""
+    named = deals.where("company_id IS NOT NULL").select("run", F.col("company_id").cast("string").alias("id")).distinct()
+    companies = ingest.land_crm_companies(deals, Tables(spark, root).landed("crm_companies"))
+    land_runs(companies.join(named, "id").select("run", *ingest.LANDED_COMPANY_COLUMNS), base, "crm", "companies")
 
 
 def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
@@ -569,10 +570,8 @@ def land_crm_companies(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     """Land the CRM companies that the kept deals of each extract refer to; returns them."""
     base = base or landing_base(spark, root)
     deals = _kept_deals(spark, root, as_of).select("run", "company_id").where("company_id IS NOT NULL").distinct().checkpoint()
-    lookup = Tables(spark, root).landed("crm_companies")
-    for row in deals.select("run").distinct().collect():
-        _land_run_companies(deals.where(F.col("run") == row["run"]), lookup, base, row["run"])
-    return ingest.land_crm_companies(deals, lookup)
+    _land_companies(spark, root, deals, base)
+    return ingest.land_crm_companies(deals, Tables(spark, root).landed("crm_companies"))
 
 
 def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
@@ -589,17 +588,12 @@ def ingest_crm(spark: SparkSession, root: str, as_of: str = CRM_AS_OF,
     deals = ingest.kept_deals(outcomes, t.raw("crm_deal_links"))
     funnel_df = ingest.crm_rejection_funnel(outcomes)
     publish_table(funnel_df, f"{workspace(spark, root)}/reports", "crm_rejection_funnel")
-    funnel = funnel_df.collect()
-    for row in funnel:
+    for row in funnel_df.collect():
         if row["bad_pages"] > BAD_PAGE_ALLOWANCE:
             raise RuntimeError(f"CRM extract {row['run']}: {row['bad_pages']} unreadable pages "
                                f"exceed the allowance of {BAD_PAGE_ALLOWANCE}")
-    for row in funnel:
-        if row["kept"] == 0:
-            continue
-        run_deals = deals.where(F.col("run") == row["run"])
-        land_json(run_deals.select(*ingest.LANDED_DEAL_COLUMNS), base, "crm", "deals", row["run"])
-        _land_run_companies(run_deals, t.landed("crm_companies"), base, row["run"])
+    land_runs(deals.select("run", *ingest.LANDED_DEAL_COLUMNS), base, "crm", "deals")
+    _land_companies(spark, root, deals, base)
     return deals.select(*ingest.LANDED_DEAL_COLUMNS)
 
 
@@ -672,17 +666,11 @@ def _land_pm(spark: SparkSession, root: str, status: DataFrame, base: str | None
     records = ingest.pm_records(status)
     summary = ingest.pm_run_summary(status)
     publish_table(summary, f"{workspace(spark, root)}/reports", "pm_run_summary")
-    published = {r["entity"] for r in summary.collect() if r["published"]}
-    runs = records.select("entity", "run").distinct().collect()
-
-    def land(r) -> str:
-        part = records.where((F.col("entity") == r["entity"]) & (F.col("run") == r["run"]))
-        return land_json_text(part, "record", base, "pm", f"{r['entity']}_search", r["run"])
-
+    published = sorted(r["entity"] for r in summary.collect() if r["published"])
     # Entities are independent: their landings run as concurrent Spark jobs.
-    todo = [r for r in sorted(runs, key=lambda x: (x["entity"], x["run"])) if r["entity"] in published]
     with ThreadPoolExecutor(max_workers=LANDING_THREADS) as pool:
-        list(pool.map(land, todo))
+        list(pool.map(lambda entity: land_runs(
+            records.where(F.col("entity") == entity).select("run", F.col("record").alias("value")), base, "pm", f"{entity}_search"), published))
 
 
 def _store_bookmarks(spark: SparkSession, root: str, status: DataFrame, as_of: str, store: str | None) -> None:

@@ -1,17 +1,8 @@
-"""Landing records under run folders, and publishing tables as versions.
+"""Publish tables as versions.
 
-Layout of landed records::
-
-    <base>/raw/<system>/<entity>/dt=YYYY-MM-DD/hr=HH/run=<run id>/v=<version>/data/
-    <base>/raw/<system>/<entity>/dt=YYYY-MM-DD/hr=HH/run=<run id>/v=<version>/commit/
-
-Every write goes to a new ``v=`` folder: first the data (which Spark's
-committer finishes with ``_SUCCESS``), then a one-record completion marker
-under ``commit/``.  Readers take, per run, the newest version that has its
-marker, so a half-written version is never read, a rerun of one run id
-replaces the earlier landing for readers without deleting it, and an empty
-extract (which writes nothing) leaves the previous run current.  Stored
-tables use the same scheme under ``<store>/<table>/``.  (Spark's own file
+Every write goes to a new folder ``<store>/<table>/v=<version>/``: first the data under
+``data/``, then a one-record completion marker under ``commit/``.  Readers take the newest
+version that has its marker, so a half-written version is never read.  (Spark's own file
 listing hides names starting with ``_``, so the marker is a plain folder.)
 """
 
@@ -20,9 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 COMMIT = "commit"
 DATA = "data"
@@ -35,16 +25,6 @@ def new_version() -> str:
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
 
 
-def run_partition(run: str) -> tuple[str, str]:
-    """``dt`` and ``hr`` folder values of a run id ``YYYYMMDDTHHMMSSZ``."""
-    return f"{run[0:4]}-{run[4:6]}-{run[6:8]}", run[9:11]
-
-
-def run_folder(base: str, system: str, entity: str, run: str) -> str:
-    day, hour = run_partition(run)
-    return f"{base.rstrip('/')}/raw/{system}/{entity}/dt={day}/hr={hour}/run={run}"
-
-
 def mark_committed(spark: SparkSession, folder: str, content: str | None = None) -> None:
     """Write the completion marker of a version folder (after its data)."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
@@ -52,86 +32,17 @@ def mark_committed(spark: SparkSession, folder: str, content: str | None = None)
           .write.mode("errorifexists").json(f"{folder}/{COMMIT}"))
 
 
-def content_digest(df: DataFrame) -> str:
-    """Digest of the rows of ``df``, whatever their order."""
-    row = F.xxhash64(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}))
-    n, total, mixed = df.select(row.alias("h")).agg(
-        F.count("*"), F.sum(F.col("h").cast("decimal(20,0)")), F.bit_xor("h")).first()
-    return f"{n}:{total}:{mixed}"
-
-
-def _land(df: DataFrame, base: str, system: str, entity: str, run: str, write) -> str:
-    """Land a version of a run, unless its newest committed version holds the same rows."""
-    spark, parent, content = df.sparkSession, run_folder(base, system, entity, run), content_digest(df)
-    newest = committed_markers(spark, f"{parent}/v=*").orderBy(F.desc("folder")).first()
-    if newest and newest["content"] == content:
-        return newest["folder"]
-    folder = f"{parent}/v={new_version()}"
-    write(f"{folder}/{DATA}")
-    mark_committed(spark, folder, content)
-    return folder
-
-
-def land_json(df: DataFrame, base: str, system: str, entity: str, run: str) -> str:
-    """Land records as gzip-compressed JSON lines; landing the same rows again changes nothing."""
-    return _land(df, base, system, entity, run, lambda path: (
-        df.write.mode("errorifexists").option("compression", "gzip").option("ignoreNullFields", "false").json(path)))
-
-
-def land_json_text(df: DataFrame, column: str, base: str, system: str, entity: str, run: str) -> str:
-    """Land a column of ready JSON texts, one per line, as ``land_json`` does."""
-    texts = df.select(column)
-    return _land(texts, base, system, entity, run,
-                 lambda path: texts.write.mode("errorifexists").option("compression", "gzip").text(path))
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, which may hold ``*``, matches a file or folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path))
 
 
 def committed_markers(spark: SparkSession, pattern: str) -> DataFrame:
     """Version folders matching a glob that carry a completion marker: (folder, content) rows."""
-    try:
-        marks = spark.read.schema(MARKER_SCHEMA).json(f"{pattern}/{COMMIT}")
-        marks.schema  # resolves the glob now
-    except Exception as err:  # a glob that matches nothing
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], "folder string, content string")
-        raise
-    return marks.select("folder", "content")
-
-
-def committed_run_versions(spark: SparkSession, base: str, system: str, entity: str) -> DataFrame:
-    """Newest committed version of every folder of an entity's landed runs.
-
-    A run may be landed in parts, under several ``hr=`` folders; each part is a
-    row.  Columns: run, version, folder.
-    """
-    pattern = f"{base.rstrip('/')}/raw/{system}/{entity}/dt=*/hr=*/run=*/v=*"
-    marks = committed_markers(spark, pattern)
-    marks = marks.select("folder",
-                         F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
-                         F.regexp_extract("folder", r"/v=([^/]+)$", 1).alias("version"))
-    w = Window.partitionBy(F.substring_index("folder", "/v=", 1)).orderBy(F.col("version").desc())
-    return (marks.withColumn("_k", F.row_number().over(w)).where("_k = 1")
-                 .select("run", "version", "folder"))
-
-
-def read_landed_json(spark: SparkSession, base: str, system: str, entity: str,
-                     schema: T.StructType, newest_only: bool = False) -> DataFrame:
-    """Landed records of an entity, from the newest committed version of each run.
-
-    Adds ``run``.  With ``newest_only`` only the newest committed run is read,
-    so older runs are never scanned.
-    """
-    versions = committed_run_versions(spark, base, system, entity)
-    if newest_only:
-        versions = versions.where(F.col("run") == versions.select(F.max("run")).scalar())
-    # The folder list is one row per landed run: small and bounded by the
-    # extraction schedule, never by the data.
-    folders = [f"{r['folder']}/{DATA}" for r in versions.collect()]
-    if not folders:
-        return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("run", T.StringType())]))
-    df = spark.read.schema(schema).json(folders)
-    path = F.col("_metadata.file_path")
-    return (df.withColumn("run", F.regexp_extract(path, r"/run=([^/]+)/", 1))
-              .withColumn("source_file", path))
+    if not any_path(spark, f"{pattern}/{COMMIT}"):
+        return spark.createDataFrame([], "folder string, content string")
+    return spark.read.schema(MARKER_SCHEMA).json(f"{pattern}/{COMMIT}").select("folder", "content")
 
 
 def publish_table(df: DataFrame, store: str, name: str, content: str | None = None) -> str:
@@ -156,51 +67,3 @@ def read_table_version(spark: SparkSession, store: str, name: str) -> DataFrame
     """The current version of a stored table, or None when it was never published."""
     folder = current_table_folder(spark, store, name)
     return spark.read.parquet(folder) if folder else None
-
-
-def latest_committed_runs(spark: SparkSession, base: str) -> DataFrame:
-    """Per landed (system, entity): the newest run that has a committed version.
-
-    Versions still being written (no marker yet) are invisible, so a partial
-    extract is never chosen.  Columns: system, entity, run, version, folder,
-    committed_runs (how many runs of the entity are committed).
-    """
-    marks = committed_markers(spark, f"{base.rstrip('/')}/raw/*/*/dt=*/hr=*/run=*/v=*")
-    parts = marks.select(
-        F.regexp_extract("folder", r"/raw/([^/]+)/[^/]+/dt=", 1).alias("system"),
-        F.regexp_extract("folder", r"/raw/[^/]+/([^/]+)/dt=", 1).alias("entity"),
-        F.regexp_extract("folder", r"/run=([^/]+)/", 1).alias("run"),
-        F.regexp_extract("folder", r"/v=([^/]+)$", 1).alias("version"), "folder")
-    w = Window.partitionBy("system", "entity").orderBy(F.col("run").desc(), F.col("version").desc())
-    counts = parts.groupBy("system", "entity").agg(F.count_distinct("run").alias("committed_runs"))
-    newest = parts.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
-    return newest.join(counts, ["system", "entity"])
-
-
-class BadRecordBudgetExceeded(RuntimeError):
-    """More unreadable landed records than the load allows."""
-
-
-def read_json_lines_with_budget(spark: SparkSession, paths: list[str], schema: T.StructType,
-                                max_bad: int = 100) -> tuple[DataFrame, DataFrame]:
-    """Landed JSON lines split into (good records, bad lines), failing above ``max_bad``.
-
-    Lines are read as text and parsed with the declared schema, so both
-    syntax errors and values of the wrong type count as bad, whichever
-    columns a later query reads.  Blank lines are not records.  The budget
-    applies to the files being read, so an old corrupt run does not fail
-    today's load.
-    """
-    corrupt = "_unreadable"
-    full = T.StructType(schema.fields + [T.StructField(corrupt, T.StringType(), True)])
-    lines = spark.read.text(paths).where(F.trim("value") != "")
-    parsed = lines.select(F.from_json("value", full, {"mode": "PERMISSIVE",
-                                                       "columnNameOfCorruptRecord": corrupt}).alias("r"),
-                          "value")
-    bad = parsed.where(F.col("r").isNull() | F.col(f"r.{corrupt}").isNotNull()).select(F.col("value").alias("line"))
-    n_bad = bad.limit(max_bad + 1).count()
-    if n_bad > max_bad:
-        raise BadRecordBudgetExceeded(f"more than {max_bad} unreadable records in {len(paths)} path(s)")
-    good = parsed.where(F.col("r").isNotNull() & F.col(f"r.{corrupt}").isNull()).select(
-        *[F.col(f"r.{f.name}").alias(f.name) for f in schema.fields])
-    return good, bad

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from onramp.functions.parsing import run_of_path
 from onramp.schemas import LANDED_JSON
-from onramp.sources.landing import read_landed_json
+from onramp.sources.runs import load_runs
 
 CRM_TABLES = ("crm_deals", "crm_companies")
 PM_TABLES = ("pm_companies", "pm_users", "pm_task_statuses", "pm_task_types",
@@ -63,8 +63,8 @@ class Tables:
 class LandedFiles(Tables):
     """The same tables, with landed records read from the JSON files under ``base``.
 
-    Only the newest committed run of an entity is read.  An entity without any
-    is an empty table.
+    Only the newest published run of an entity is read.  An entity without any
+    is an empty table; one with too many unreadable lines fails.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str):
@@ -75,5 +75,5 @@ class LandedFiles(Tables):
         key = ("landed", name)
         if key not in self._open:
             system, entity, schema = LANDED_JSON[name]
-            self._open[key] = read_landed_json(self.spark, self.base, system, entity, schema, newest_only=True)
+            self._open[key], _ = load_runs(self.spark, self.base, system, entity, schema, f"{self.base}/loaded", newest_only=True)
         return self._open[key]
