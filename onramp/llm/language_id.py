@@ -2,8 +2,9 @@
 
 Each language has the suffix automaton of a reference text: from its start it can
 read exactly the strings that occur in that text.  A document is cut, from left to
-right, into the longest phrases that the automaton can read.  The language that
-needs the fewest phrases for the document's length wins.
+right, into the longest phrases that the automaton can read.  A long
+reference needs fewer phrases than a short one for any text, so each count is divided by
+what the reference needs for unseen text of its own language.  The lowest quotient wins.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from onramp.llm.text_arrays import LOWER, text_slices
 
 REFERENCE_DOCUMENTS = 100
-REFERENCE_CHARS = 400
+REFERENCE_CHARS = 60_000
 STRIDE = 256
 _LETTER = np.zeros(256, bool)
 _LETTER[97:123] = True
@@ -117,28 +118,40 @@ def reference_texts(labelled: DataFrame, documents: int = REFERENCE_DOCUMENTS,
                     chars: int = REFERENCE_CHARS) -> dict[str, str]:
     """A reference text per language from ``labelled`` (doc_id, text, lang).
 
-    The model is fitted on a bounded sample: the first ``chars`` characters of
-    ``documents`` documents of each language, chosen by a hash.  Rows without a
-    language or text are left out.
+    The model is fitted on a bounded sample: whole texts of at most ``documents``
+    documents of each language, chosen by a hash, until they have ``chars`` characters
+    together.  Texts of more than a tenth of that come last, so that one document
+    doesn't stand for its language.  Rows without a language or text are left out.
     """
-    by_chance = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(5), "doc_id"), "text")
-    rows = (labelled.where("lang is not null and text is not null")
-            .select("lang", "doc_id", F.substring("text", 1, chars).alias("text"))
+    long = F.length("text") > chars // 10
+    by_chance = Window.partitionBy("lang").orderBy(long, F.when(long, F.length("text")), F.xxhash64(F.lit(5), "doc_id"), "text")
+    rows = (labelled.where("lang is not null and text is not null").select("lang", "doc_id", "text")
             .withColumn("place", F.row_number().over(by_chance)).where(F.col("place") <= documents)
-            .orderBy("lang", "place").collect())
+            .where(~long | (F.col("place") == 1)).orderBy("lang", "place").select("lang", "text").collect())
     texts: dict[str, list[str]] = {}
     for row in rows:
-        texts.setdefault(row["lang"], []).append(row["text"])
+        known = texts.setdefault(row["lang"], [])
+        if sum(map(len, known)) < chars:
+            known.append(row["text"])
     return {lang: "\n".join(parts) for lang, parts in texts.items()}
 
 
+def phrase_rate(reference: bytes) -> float:
+    """Phrases per byte that half of ``reference`` needs for its other half."""
+    half = len(reference) // 2
+    unseen = np.frombuffer(reference[half:], np.uint8)
+    if not half:
+        return 1.0
+    return float(count_phrases(unseen, np.array([0, len(unseen)]), (reference[:half],))[0, 0]) / len(unseen)
+
+
 def predict_language(text: Column, references: dict[str, str]) -> Column:
     """Struct of ``lang`` and ``score`` for a text column.
 
     ``lang`` is ``und`` with score 0 for texts that are null or without letters,
     and for all texts if there is no reference.  The score is the share of
-    phrases that the best language saves against the second best (1 if it is the
-    only one).  Ties go to the first language by name.
+    (normalised) phrases that the best language saves against the second best (1 if it
+    is the only one).  Ties go to the first language by name.
     """
     names = sorted(references)
     plain = []
@@ -146,6 +159,8 @@ def predict_language(text: Column, references: dict[str, str]) -> Column:
         data = np.frombuffer(references[name].encode(), np.uint8)
         plain.append(_plain(data, np.array([0, len(data)]))[0].tobytes())
 
+    rates = np.array([[phrase_rate(reference)] for reference in plain])
+
     @F.arrow_udf("lang string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
@@ -155,10 +170,10 @@ def predict_language(text: Column, references: dict[str, str]) -> Column:
                 langs += ["und"] * (part.last - part.first)
                 scores += [0.0] * (part.last - part.first)
                 continue
-            phrases = count_phrases(data, bounds, tuple(plain))
+            phrases = count_phrases(data, bounds, tuple(plain)) / rates
             best = phrases.argmin(axis=0)
             ordered = np.sort(phrases, axis=0)
-            saved = 1 - ordered[0] / np.maximum(ordered[1], 1) if len(names) > 1 else np.ones(phrases.shape[1])
+            saved = 1 - ordered[0] / np.maximum(ordered[1], 1e-9) if len(names) > 1 else np.ones(phrases.shape[1])
             ascii_letters = np.concatenate(([0], np.cumsum((data > 96) & (data < 123))))[bounds]
             for row, letters in enumerate(np.diff(ascii_letters).tolist()):
                 known = letters or any(map(str.isalpha, texts[part.first + row].as_py() or ""))
