@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 from onramp.operators.snapshot import newest_run_rows, one_per_key
-from onramp.plans import gold, history, ingest, journey, matching, quality, refresh, reports, silver
+from onramp.plans import gold, history, ingest, journey, matching, quality, raw_fields, refresh, reports, silver
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
@@ -387,6 +387,11 @@ def golive_duration_by_cohort(spark: SparkSession, root: str) -> DataFrame:
     return reports.golive_duration_by_cohort(_journey(spark, root))
 
 
+def golive_share_over_time(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Share of won deals that are live so many days after close, counting those that still wait."""
+    return reports.golive_share_over_time(_journey(spark, root), as_of)
+
+
 def golive_vs_expected(spark: SparkSession, root: str) -> DataFrame:
     """Each deal's go-live against the planned close date plus 30 days."""
     return reports.golive_vs_expected(_journey(spark, root), EXPECTED_GOLIVE_DAYS)
@@ -625,6 +630,12 @@ def late_records(spark: SparkSession, root: str, as_of: str = PM_AS_OF) -> DataF
     return ingest.late_records(t.raw("pm_sync_state"), _pm_status(spark, root), as_of)
 
 
+def raw_field_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that raw pages carry, with its types and how many records hold it."""
+    t = Tables(spark, root)
+    return raw_fields.raw_field_inventory(t.raw("crm_deal_pages"), pm_page_status(t.raw("pm_pages")))
+
+
 def quarantine_bad_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Set aside unreadable raw pages, flagging sources and entities above the allowance.
 

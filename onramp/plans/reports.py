@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.parsing import iso_instant, iso_seconds, utc_date, utc_day_diff, week_start
@@ -168,6 +168,24 @@ def golive_duration_by_cohort(journey: DataFrame) -> DataFrame:
         F.avg(d).alias("avg_days"), F.min(d).alias("min_days"), F.max(d).alias("max_days"))
 
 
+def golive_share_over_time(journey: DataFrame, as_of: str) -> DataFrame:
+    """Share of won deals that are live so many days after close, per fleet cohort.
+
+    Deals that still wait count up to the days they have waited (a Kaplan-Meier curve), so
+    recent deals don't make onboarding look slower or faster than it is.  Customers that
+    were live before the deal closed are left out.
+    """
+    now = F.lit(as_of).cast("timestamp")
+    live = F.coalesce(F.col("golive_date") <= now, F.lit(False))
+    days = F.when(live, F.col("days_close_to_golive")).otherwise(utc_day_diff(now, "close_date"))
+    known = journey.where((F.col("close_date") <= now) & (F.coalesce("days_close_to_golive", F.lit(0)) >= 0))
+    cohort = Window.partitionBy("customer_size_cohort")
+    steps = (known.groupBy("customer_size_cohort", days.alias("days")).agg(F.count("*").alias("n"), F.count_if(live).alias("golives"))
+             .withColumn("at_risk", F.sum("n").over(cohort.orderBy(F.desc("days")))).where("golives > 0"))
+    waiting = F.product(1 - F.col("golives") / F.col("at_risk")).over(cohort.orderBy("days"))
+    return steps.select("customer_size_cohort", "days", "at_risk", "golives", (1 - waiting).alias("share_live"))
+
+
 def golive_vs_expected(journey: DataFrame, days: int = 30) -> DataFrame:
     """Actual go-live against close date plus ``days``."""
     expected = plus_days("close_date", days)
@@ -369,6 +387,21 @@ SELECT customer_size_cohort, count(*) AS deals, count(golive_date) AS deals_live
        avg(days_close_to_golive) AS avg_days, min(days_close_to_golive) AS min_days,
        max(days_close_to_golive) AS max_days
 FROM {_JOURNEY} j GROUP BY customer_size_cohort"""
+GOLIVE_SHARE_OVER_TIME_SQL = f"""
+WITH deals AS (
+       SELECT customer_size_cohort AS c, coalesce(golive_date <= TIMESTAMP '2025-03-14 18:00:00', false) AS live,
+              CASE WHEN golive_date <= TIMESTAMP '2025-03-14 18:00:00' THEN days_close_to_golive
+                   ELSE date_diff('day', CAST(close_date AS DATE), DATE '2025-03-14') END AS days
+       FROM {_JOURNEY} j
+       WHERE close_date <= TIMESTAMP '2025-03-14 18:00:00' AND (days_close_to_golive IS NULL OR days_close_to_golive >= 0)),
+     steps AS (
+       SELECT c, days, count(*) AS golives,
+              (SELECT count(*) FROM deals d WHERE d.c IS NOT DISTINCT FROM g.c AND d.days >= g.days) AS at_risk
+       FROM deals g WHERE live GROUP BY c, days)
+SELECT c AS customer_size_cohort, days, at_risk, golives,
+       1 - (SELECT product(1 - e.golives / e.at_risk) FROM steps e
+            WHERE e.c IS NOT DISTINCT FROM s.c AND e.days <= s.days) AS share_live
+FROM steps s"""
 GOLIVE_VS_EXPECTED_SQL = f"""
 SELECT deal_id, close_date, close_date + INTERVAL 30 DAY AS expected_golive_date, golive_date,
        {_day_diff('golive_date', 'close_date + INTERVAL 30 DAY')} AS days_late
