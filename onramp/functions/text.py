@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,14 @@ def company_domain(domain) -> Column:
 def title_form(title) -> Column:
     """A title lower-cased and trimmed, with inner white-space runs made one blank."""
     return F.trim(F.regexp_replace(F.lower(_col(title)), r"\s+", " "))
+
+
+# Latin letters with marks, and the same letters without them.
+_MARKED = {letter: plain for letter in map(chr, [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)])
+           if (plain := unicodedata.normalize("NFD", letter)[0]) != letter}
+
+
+def name_words(name) -> Column:
+    """Distinct runs of letters and digits in a name, lower-cased and without accents."""
+    plain = F.regexp_replace(F.translate(F.lower(_col(name)), "".join(_MARKED), "".join(_MARKED.values())), r"\p{Mn}+", "")
+    return F.array_distinct(F.array_remove(F.split(plain, r"[^\p{L}\p{N}]+"), ""))

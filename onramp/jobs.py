@@ -700,6 +700,12 @@ def domain_match_candidates(spark: SparkSession, root: str) -> DataFrame:
                                             wh.silver_crm_companies())
 
 
+def company_name_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """CRM companies suggested for unlinked tracker companies by the rare words their names share."""
+    wh = _wh(spark, root)
+    return matching.company_name_match_candidates(wh.silver_pm_companies(), wh.silver_crm_companies())
+
+
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
     """CRM companies, tracker companies and deals grouped into real customers."""
     wh = _wh(spark, root)

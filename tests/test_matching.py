@@ -9,6 +9,7 @@ from tests.compare import assert_same
 
 CASES = [
     ("domain_match_candidates", matching.DOMAIN_MATCH_CANDIDATES_SQL),
+    ("company_name_match_candidates", matching.COMPANY_NAME_MATCH_CANDIDATES_SQL),
     ("customer_identity_groups", matching.CUSTOMER_IDENTITY_GROUPS_SQL),
 ]
 
@@ -27,3 +28,12 @@ def test_components_follow_long_chains(spark):
     got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
     assert all(got[f"n{i:04d}"] == "n0000" for i in range(n))
     assert got["lonely"] == "lonely" and got["x"] == "x" and got["y"] == "x" and got["z"] == "z"
+
+
+def test_names_match_without_case_accents_or_order(spark):
+    pm = spark.createDataFrame([("p1", None, "  Núñez-Logistik, GmbH "), ("p2", "gone", "Other GmbH"), ("p3", "c1", "Nunez Logistik"),
+                                ("p4", None, None), ("p5", None, "--")], "pm_company_id string, crm_company_id string, company_name string")
+    crm = spark.createDataFrame([("c1", "GMBH logistik nunez Nunez"), ("c2", "Third GmbH"), ("c3", None)],
+                                "crm_company_id string, company_name string")
+    got = matching.company_name_match_candidates(pm, crm).collect()
+    assert [(r["pm_company_id"], r["crm_company_id"], round(r["score"], 9)) for r in got] == [("p1", "c1", 1.0)]
