@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from onramp import jobs
 from onramp.sources.landing import new_version
 from onramp.sources.runs import (BadRecordBudgetExceeded, commit_runs, land_runs, latest_committed_runs, load_runs,
                                  manifests, write_runs)
@@ -75,3 +76,11 @@ def test_the_number_of_jobs_does_not_grow_with_the_runs(spark, base):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
     jobs("warm", 1)
     assert jobs("many", 25) <= jobs("one", 1)
+
+
+def test_preview_shows_one_record_with_its_fields(spark):
+    root = tempfile.mkdtemp(prefix="source-")
+    tasks = spark.createDataFrame([("1", ["a"]), ("2", None)], "id string, list_ids array<string>")
+    tasks.write.parquet(f"{root}/pm_tasks.parquet")
+    shown = jobs.preview_raw_record(spark, root)
+    assert shown.schema == tasks.schema and shown.count() == 1 and shown.first() in tasks.collect()
