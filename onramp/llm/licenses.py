@@ -7,7 +7,9 @@ are cut at line ends and after punctuation, and runs of neighbouring pieces are
 
 A coefficient of t needs sizes within a factor of (2 - t) / t, and that share of the
 template's bigrams.  Only documents that hold so many of them are cut into pieces, and
-from each piece only the runs closest to the template's size are compared.
+all runs within those sizes are compared.  The shared bigrams of all runs from one piece
+come from one pass over the bigrams that the text and the template have in common: a
+bigram counts unless the run already holds it as often as the template does.
 """
 
 from __future__ import annotations
@@ -22,8 +24,6 @@ from onramp.llm.working import broadcast_if_small
 
 # Full licence texts, each in a file named after its licence.
 TEXTS = Path(__file__).parent / "license_texts"
-# From each piece, runs of about so many words in all are compared, and two at least.
-RUN_WORDS = 1_000
 # Public licence notices as authors put them into files: (licence, notice).
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -89,25 +89,47 @@ def _pieces(text: Column) -> Column:
     return F.filter(F.flatten(lines), lambda piece: piece["words"] != "")
 
 
-def _runs(pieces: Column) -> Column:
-    """Runs of neighbouring pieces near the size of the template, as (first, last, start, size).
+def _placed(pieces: Column) -> Column:
+    """Pieces with their place among the bigrams of the text, and the bigrams that start in them.
 
-    ``first`` and ``last`` are lines, ``start`` is the first bigram.
+    ``stop`` is the end of a piece's own bigrams; the one after it leads into the next piece.
     """
     # The first word of each piece is marked, so its place among all words is where the mark stands.
     words = F.split(F.concat_ws(" ", F.transform(pieces, lambda piece: F.concat(F.lit("\n"), piece["words"]))), " ")
     starts = F.filter(F.transform(words, lambda word, at: F.when(word.startswith("\n"), at)), lambda at: at.isNotNull())
-    most = F.greatest(F.lit(2), F.floor(RUN_WORDS / F.col("template_size"))).cast("int")
+    return _named(F.concat(starts, F.array(F.col("n_bigrams") + 1)), lambda bounds: F.transform(pieces, lambda piece, n: F.struct(
+        piece["line"].alias("line"), F.get(bounds, n).alias("start"), (F.get(bounds, n + 1) - 1).alias("stop"),
+        F.get(pieces, n + 1)["line"].alias("next_line"), (F.get(bounds, n + 2) - 1).alias("next_stop"),
+        F.slice("bigrams", F.get(bounds, n) + 1, F.get(bounds, n + 1) - F.get(bounds, n)).alias("bigrams"))))
 
-    def from_piece(bounds: Column, start: Column, n: Column) -> Column:
-        ends = F.transform(F.slice(bounds, n + 2, F.col("largest") + 1), lambda end, more: F.struct(
-            F.abs(end - start - 1 - F.col("template_size")).alias("off"), (end - start - 1).alias("size"), (n + more).alias("last")))
-        near = F.slice(F.array_sort(F.filter(ends, lambda end: end["size"].between(F.col("smallest"), F.col("largest")))), 1, most)
-        return F.transform(near, lambda end: F.struct(
-            F.get(pieces, n)["line"].alias("first"), F.get(pieces, end["last"])["line"].alias("last"),
-            start.alias("start"), end["size"].alias("size")))
-    return _named(starts, lambda starts: _named(F.concat(starts, F.array(F.col("n_bigrams") + 1)), lambda bounds: F.flatten(
-        F.transform(starts, lambda start, n: from_piece(bounds, start, n)))))
+
+def _best_runs(likeness: float) -> Column:
+    """For each piece, the best run that starts there, if it reaches ``likeness``.
+
+    Reads ``found``, the bigrams that a text shares with a template, in order.  A run can only be
+    the best if its first piece shares ``likeness / 2`` of its bigrams: without that piece, the
+    others would do better.
+    """
+    found = F.col("found")
+
+    def leads(shared: Column, n: Column) -> Column:
+        least = F.greatest(F.lit(1), F.ceil(likeness / 2 * (shared["stop"] - shared["start"]) - 1e-9)).cast("int")
+        first = (n == 0) | (F.get(found, n - 1)["start"] != shared["start"])
+        return first & (F.get(found, n + least - 1)["start"] == shared["start"])
+
+    def best(first: Column, n: Column) -> Column:
+        def longer(run: Column, shared: Column) -> Column:
+            count = run["shared"] + (shared["before"] < first["start"]).cast("int")
+            size = shared["end"] - first["start"]
+            alike = F.when(size <= F.col("largest"), 2 * count / (size + F.col("template_size"))).otherwise(0.0)
+            return F.struct(count.alias("shared"), F.greatest(run["likeness"], alike).alias("likeness"),
+                            F.when(alike > run["likeness"], shared["end"]).otherwise(run["end"]).alias("end"),
+                            (run["in_line"] | ((alike >= likeness) & (shared["end_line"] == first["line"]))).alias("in_line"))
+        none = F.struct(F.lit(0).alias("shared"), F.lit(0.0).alias("likeness"), F.lit(0).alias("end"), F.lit(False).alias("in_line"))
+        return F.struct(first["line"].alias("line"), first["start"].alias("start"),
+                        F.aggregate(F.slice(found, n + 1, F.col("largest") + 1), none, longer).alias("run"))
+    runs = F.transform(found, lambda shared, n: F.when(leads(shared, n), best(shared, n)))
+    return F.filter(runs, lambda found: found["run"]["likeness"] >= likeness)
 
 
 def license_notices() -> list[tuple[str, str]]:
@@ -148,24 +170,27 @@ def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, likeness: f
     held = bigrams.join(broadcast_if_small(templates.drop("template_bigrams")),
                         (F.col("n_bigrams") >= F.col("smallest")) & (most_shared(F.col("bigrams")) >= F.col("smallest")))
 
-    def part(run: Column) -> Column:
-        return F.slice("bigrams", run["start"] + 1, run["size"])
-    alike = F.filter(_named(_pieces(F.col("text")), _runs),
-                     lambda run: 2 * most_shared(part(run)) / (run["size"] + F.col("template_size")) >= likeness)
-    whole = (F.col("run.size") == F.col("n_bigrams")) & F.col("text").contains("\n")
-    runs = (held.withColumn("run", F.explode(alike))
-            .select("row", "doc_id", "license", "template", "template_size", "run", whole.alias("whole"),
-                    F.explode(part(F.col("run"))).alias("bigram")))
     times = (license_templates(notices).select("template", F.explode("template_bigrams").alias("bigram"))
              .groupBy("template", "bigram").agg(F.count("*").alias("times")))
-    of_run = ["row", "doc_id", "license", "template", "template_size", "run", "whole"]
-    matches = (runs.join(broadcast_if_small(times), ["template", "bigram"])
-               .groupBy(*of_run, "bigram", "times").agg(F.count("*").alias("found"))
-               .groupBy(*of_run).agg(F.sum(F.least("found", "times")).alias("shared"))
-               .withColumn("likeness", 2 * F.col("shared") / (F.col("run.size") + F.col("template_size")))
-               .where(F.col("likeness") >= likeness)
-               .withColumn("line", F.when(F.col("whole"), -1).otherwise(F.col("run.first"))))
-    return (matches.groupBy("doc_id", "license")
-            .agg(F.max(F.struct("likeness", (-F.col("line")).alias("before"))).alias("best"),
-                 F.count_distinct(F.when(F.col("run.first") == F.col("run.last"), F.col("run.first"))).alias("n_lines"))
+    of_text = ["row", "doc_id", "license", "template", "template_size", "largest", "n_bigrams", "in_lines"]
+    pieces = held.withColumn("in_lines", F.col("text").contains("\n")).select(*of_text, F.explode(_named(_pieces(F.col("text")), _placed)).alias("piece"))
+    shared = (pieces.select(*of_text, *(f"piece.{name}" for name in ("line", "start", "stop", "next_line", "next_stop")),
+                            F.posexplode("piece.bigrams").alias("at", "bigram"))
+              .join(broadcast_if_small(times), ["template", "bigram"]))
+    inside = F.col("start") + F.col("at") < F.col("stop")
+    place = F.struct((F.col("start") + F.col("at")).alias("at"), "start", "stop", "line",
+                     F.when(inside, F.col("stop")).otherwise(F.col("next_stop")).alias("end"),
+                     F.when(inside, F.col("line")).otherwise(F.col("next_line")).alias("end_line"))
+    # A run that starts after ``before`` does not yet hold the bigram as often as the template does.
+    counted = F.transform("places", lambda place, n: place.withField("before", F.coalesce(
+        F.when(n >= F.col("times"), F.get("places", (n - F.col("times")).cast("int"))["start"]), F.lit(-1))))
+    runs = (shared.groupBy(*of_text, "bigram", "times").agg(F.array_sort(F.collect_list(place)).alias("places"))
+            .select(*of_text, F.explode(counted).alias("place"))
+            .groupBy(*of_text).agg(F.array_sort(F.collect_list("place")).alias("found"))
+            .select("doc_id", "license", "n_bigrams", "in_lines", F.explode(_best_runs(likeness)).alias("best"))
+            .select("doc_id", "license", "n_bigrams", "in_lines", "best.line", "best.start", "best.run.*"))
+    whole = (F.col("start") == 0) & (F.col("end") == F.col("n_bigrams")) & F.col("in_lines")
+    return (runs.groupBy("doc_id", "license")
+            .agg(F.max(F.struct("likeness", F.when(whole, 1).otherwise(-F.col("line")).alias("before"))).alias("best"),
+                 F.count_distinct(F.when(F.col("in_line"), F.col("line"))).alias("n_lines"))
             .select("doc_id", "license", "best.likeness", (-F.col("best.before")).alias("line"), "n_lines"))
