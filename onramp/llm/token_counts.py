@@ -9,6 +9,7 @@ rule: to the section that holds its first byte, or to the one that holds most of
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,16 +20,37 @@ from pyspark.sql import Column, DataFrame
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RULES = ("first_byte", "most_bytes")
+# The pattern tries white space from the end, which takes a stack that grows with its length.
+LONG_SPACE = 100_000
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 @lru_cache(maxsize=1)
-def _encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoding of a rank file, and the number of bytes of each token."""
+def _encoding(path: str) -> tuple[tiktoken.Encoding, tiktoken.Encoding, np.ndarray]:
+    """The encoding of a rank file, one for white space alone, and the number of bytes of each token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = list(map(len, ranks))
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    texts, spaces = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                     for pattern in (PATTERN, r"\s+"))
+    return texts, spaces, sizes
+
+
+def token_ids(text: str, tokenizer: str) -> np.ndarray:
+    """Token ids of a text, also if it has very long white space.
+
+    The pattern takes white space up to its last character, which goes with what follows,
+    or all of it at the end of the text.  Long white space is cut out in just that way.
+    """
+    texts, spaces, _ = _encoding(tokenizer)
+    ids, done = [], 0
+    for space in re.finditer(f"{_SPACE}{{{LONG_SPACE},}}", text):
+        end = space.end() - (space.end() < len(text))
+        ids += [texts.encode_to_numpy(text[done:space.start()], disallowed_special=()),
+                spaces.encode_to_numpy(text[space.start():end], disallowed_special=())]
+        done = end
+    return np.concatenate([*ids, texts.encode_to_numpy(text[done:], disallowed_special=())])
 
 
 def line_sections(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,7 +72,7 @@ def allocate(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str
 
 def _counts(tokenizer: str, rule: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = _encoding(tokenizer)
+        *_, sizes = _encoding(tokenizer)
         for batch in batches:
             found, names = [np.zeros((6, 0), np.int64)], []
             for row, text in enumerate(batch.column(1)):
@@ -70,7 +92,7 @@ def _counts(tokenizer: str, rule: str):
                     spans = tuple(sections.field(n).to_numpy(zero_copy_only=False) for n in ("start", "end"))
                     starts, ends = (place[np.minimum(span, len(text))] for span in spans)
                     names.append(sections.field("name").cast(pa.string()))
-                token_ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
+                token_ends = np.cumsum(sizes[token_ids(text, tokenizer)])
                 token_starts = np.concatenate(([0], token_ends))[:-1]
                 # Bounds of all sections cut the text into stretches; a section adds up its own.
                 bounds = np.unique(np.concatenate((starts, ends)))
