@@ -21,11 +21,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from onramp.llm.working import document_key, keyed_rows, stored
+from onramp.llm.working import document_key, keyed_rows, stored, text_version
 
 SPACE = b" \t\n\x0b\x0c\r"
 _KEPT = "n_lines long, n_dropped long, kept string"
-_SEEN = "line binary, doc long, places array<int>, documents int"
+_LINES = "line binary, doc long, version long, places array<int>"
+_SEEN = f"{_LINES}, documents int"
 
 
 def _key(line: bytes, least: int) -> bytes | None:
@@ -39,24 +40,26 @@ def _key(line: bytes, least: int) -> bytes | None:
 def _line_keys(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, places = [], [], []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            keys, rows, places = [], [], []
+            for row, text in enumerate(batch.column(2)):
                 seen: dict[bytes, list[int]] = {}
                 for place, line in enumerate((text.as_py() or "").encode().split(b"\n")):
                     if key := _key(line, least):
                         seen.setdefault(key, []).append(place)
                 keys += seen
                 places += seen.values()
-                docs += [doc] * len(seen)
+                rows += [row] * len(seen)
+            rows = pa.array(rows, pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.binary()), pa.array(docs, pa.int64()), pa.array(places, pa.list_(pa.int32()))],
-                ["line", "doc", "places"])
+                [pa.array(keys, pa.binary()), batch.column(0).take(rows), batch.column(1).take(rows),
+                 pa.array(places, pa.list_(pa.int32()))], ["line", "doc", "version", "places"])
     return run
 
 
 def _repeats(rows: Iterator[tuple], least: int) -> Iterator[tuple]:
     """Repeats of lines that at least ``least`` documents hold, from one sorted partition.
 
+    Rows are a line, its document (key and version of the text) and its places there.
     Decided rows have 0 ``documents``.  Others carry the number of documents they
     stand for, to be added up with those of the neighbouring partitions.
     """
@@ -86,14 +89,15 @@ def _repeats(rows: Iterator[tuple], least: int) -> Iterator[tuple]:
 
 def _pass_over(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        rows = ((line, (doc, version), places) for batch in batches
+                for line, doc, version, places in zip(*(c.to_pylist() for c in batch.columns), strict=True))
         found: list[tuple] = []
 
         def batch_of(found: list[tuple]) -> pa.RecordBatch:
-            types = (pa.binary(), pa.int64(), pa.list_(pa.int32()), pa.int32())
-            columns = list(zip(*found, strict=True)) or [()] * 4
+            types = (pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int32())
+            columns = list(zip(*((line, *doc, places, n) for line, doc, places, n in found), strict=True)) or [()] * 5
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                              ["line", "doc", "places", "documents"])
+                                              ["line", "doc", "version", "places", "documents"])
         for row in _repeats(rows, least):
             found.append(row)
             if len(found) == 10_000:
@@ -106,12 +110,12 @@ def _pass_over(least: int):
 def _bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         maps = []
-        for places in batch.column(1):
+        for places in batch.column(2):
             dropped = places.values.flatten().to_numpy()
             keep = np.ones(int(dropped.max()) // 8 * 8 + 8, bool)
             keep[dropped] = False
             maps.append(zlib.compress(np.packbits(keep).tobytes()))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(maps, pa.binary())], ["doc", "keep"])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(maps, pa.binary())], ["doc", "version", "keep"])
 
 
 def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -> DataFrame:
@@ -120,22 +124,24 @@ def line_keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int =
     A line repeats if its text, without outer ASCII white space and with A-Z
     lower-cased, has at least ``min_chars`` characters and stands in at least
     ``min_documents`` documents.  It stays, as often as it stands there, in the
-    document with the largest key.  Returns ``doc`` (the document's key) and
-    ``keep`` (zlib-compressed packed bits, most significant first; lines after
+    document with the largest key.  Different texts under one id are different
+    documents; repeated rows are one.  Returns ``doc`` (the document's key),
+    ``version`` (a hash of its text) and ``keep`` (zlib-compressed packed bits, most significant first; lines after
     the last bit are kept).  Null and empty texts have no such line.
     """
-    lines = stored(docs.select(document_key().alias("doc"), "text")
-                   .mapInArrow(_line_keys(min_chars), "line binary, doc long, places array<int>"))
-    seen = stored(lines.repartitionByRange("line", F.desc("doc")).sortWithinPartitions("line", F.desc("doc"))
+    lines = stored(docs.select(document_key().alias("doc"), text_version().alias("version"), "text")
+                   .mapInArrow(_line_keys(min_chars), _LINES))
+    order = "line", F.desc("doc"), F.desc("version")
+    seen = stored(lines.repartitionByRange(*order).sortWithinPartitions(*order)
                   .mapInArrow(_pass_over(min_documents), _SEEN))
     undecided = seen.where("documents > 0 or size(places) = 0")
     # At most two lines of each partition are undecided, so this table is small however large the input.
-    frequent = (undecided.groupBy("line").agg(F.sum("documents").alias("found"), F.max("doc").alias("keeper"))
+    frequent = (undecided.groupBy("line").agg(F.sum("documents").alias("found"), F.max(F.struct("doc", "version")).alias("keeper"))
                 .where(F.col("found") >= min_documents).select("line", "keeper"))
-    late = seen.join(F.broadcast(frequent), "line").where("doc <> keeper and size(places) > 0")
-    dropped = (seen.where("documents = 0").select("doc", "places").unionByName(late.select("doc", "places"))
-               .groupBy("doc").agg(F.collect_list("places").alias("places")))
-    return dropped.mapInArrow(_bitmaps, "doc long, keep binary")
+    late = seen.join(F.broadcast(frequent), "line").where("struct(doc, version) <> keeper and size(places) > 0")
+    dropped = (seen.where("documents = 0").select("doc", "version", "places")
+               .unionByName(late.select("doc", "version", "places")).groupBy("doc", "version").agg(F.collect_list("places").alias("places")))
+    return dropped.mapInArrow(_bitmaps, "doc long, version long, keep binary")
 
 
 def _keep_lines(text: pa.Array, keep: pa.Array) -> pa.Array:
@@ -161,6 +167,6 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_documents: int
     """
     keep = line_keep_bitmaps(docs, min_chars, min_documents)
     # The bitmaps grow with the corpus, so the join is a merge at every size, never a broadcast.
-    return (keyed_rows(docs).join(keep.hint("merge"), "doc", "left")
+    return (keyed_rows(docs).withColumn("version", F.xxhash64("row.text")).join(keep.hint("merge"), ["doc", "version"], "left")
             .withColumn("lines", F.arrow_udf(_keep_lines, _KEPT)("row.text", "keep"))
             .select("row", "lines.*"))

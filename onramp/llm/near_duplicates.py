@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from onramp.llm.text_arrays import LOWER, mix, range_hash, running_hash, text_slices, word_spans, word_windows
-from onramp.llm.working import document_key, keyed_rows, stored
+from onramp.llm.working import document_key, keyed_rows, stored, text_version
 from onramp.operators.components import connected_components
 
 BANDS, ROWS = 36, 7
@@ -81,7 +81,7 @@ def _signatures(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, contents, bands = [], [], []
-            for shingles in shingle_sets(batch.column(1), width):
+            for shingles in shingle_sets(batch.column(2), width):
                 sizes.append(len(shingles))
                 if not len(shingles):
                     contents.append(None)
@@ -94,8 +94,8 @@ def _signatures(width: int):
                     band = mix(band * np.uint64(31) + rows[:, i])
                 bands.append(band.view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc", "n_shingles", "contents", "bands"])
+                [*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()),
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc", "id", "n_shingles", "contents", "bands"])
     return run
 
 
@@ -154,13 +154,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     one row per row of ``docs``: ``row`` (its columns as they were), ``doc`` (its
     key), ``n_shingles`` and ``component`` (the least key that links lead to).
     Null texts and texts without words are linked with nothing; documents with
-    equal shingle sets are linked, whatever their number.
+    equal shingle sets are linked, whatever their number.  Different texts under one
+    id are compared each by itself.
     """
-    texts = docs.select(document_key().alias("doc"), "text")
-    signatures = stored(texts.mapInArrow(_signatures(width), "doc long, n_shingles long, contents binary, bands array<long>"))
+    # Inside, a document is the hash of its id and text, as an id can stand for several texts.
+    texts = docs.select(F.xxhash64(document_key(), text_version()).alias("doc"), document_key().alias("id"), "text")
+    signatures = stored(texts.mapInArrow(_signatures(width), "doc long, id long, n_shingles long, contents binary, bands array<long>"))
     members = stored(signatures.where("contents is not null").groupBy("contents")
-                     .agg(F.min(F.struct("doc", "n_shingles", "bands")).alias("first"))
-                     .select("contents", "first.*"))
+                     .agg(F.min(F.struct("doc", "n_shingles", "bands")).alias("first"), F.min("id").alias("id"))
+                     .select("contents", "id", "first.*"))
     bands = members.select("doc", F.explode("bands").alias("band"))
     heads = stored(bands.groupBy("band").agg(F.min("doc").alias("head"), F.count("*").alias("size")).where("size > 1"))
     ties = stored(bands.join(heads, "band").where("doc <> head").select(F.col("doc").alias("src"), F.col("head").alias("dst"))
@@ -175,11 +177,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.col("node").alias("doc"), "component", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
-    links = stored(texts.join(tasks, "doc").groupBy("component", "low", "high")
+    links = stored(texts.drop("id").join(tasks, "doc").groupBy("component", "low", "high")
                    .applyInArrow(_links(width, percent), "src long, dst long"))
     found = connected_components(links.select(F.col("src").alias("node")), links)
-    classes = (members.select("contents", "doc").join(found, F.col("doc") == F.col("node"), "left")
-               .select("contents", F.coalesce("component", "doc").alias("component")))
-    labels = (signatures.join(classes, "contents", "left")
-              .select("doc", "n_shingles", F.coalesce("component", "doc").alias("component")))
-    return keyed_rows(docs).join(labels.dropDuplicates(["doc"]), "doc").select("row", "doc", "n_shingles", "component")
+    classes = stored(members.join(found, F.col("doc") == F.col("node"), "left")
+                     .select("contents", "id", F.coalesce("component", "doc").alias("group")))
+    least = classes.groupBy("group").agg(F.min("id").alias("component"))
+    labels = (signatures.join(classes.drop("id").join(least, "group"), "contents", "left")
+              .select(F.col("doc").alias("key"), F.col("id").alias("doc"), "n_shingles", F.coalesce("component", "id").alias("component")))
+    return (keyed_rows(docs).withColumn("key", F.xxhash64("doc", F.xxhash64("row.text")))
+            .join(labels.dropDuplicates(["key", "doc"]), ["key", "doc"]).select("row", "doc", "n_shingles", "component"))

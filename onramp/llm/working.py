@@ -25,11 +25,16 @@ def stored(df: DataFrame) -> DataFrame:
 def document_key() -> Column:
     """``doc_id``, or for documents without one a hash of the text.
 
-    Rows that repeat a document share its key and get the same result.
+    Rows that repeat a document share its key.
     """
     return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
 
+def text_version() -> Column:
+    """Hash of the text, which tells apart different texts that share a ``doc_id``."""
+    return F.xxhash64("text")
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` as one struct ``row``, beside ``doc``, so that no name can clash."""
     return docs.select(F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row"),
