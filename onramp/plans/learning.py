@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, OneHotEncoder,
                                 RegexTokenizer, StringIndexer, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import AFTSurvivalRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,50 +92,73 @@ def store_model(spark: SparkSession, model: PipelineModel, metrics: dict, folder
 
 # --- go-live delay ---------------------------------------------------------
 
-DELAY_FEATURES = ["daily_routes_f", "deal_amount_f", "implementation_cost_f", "close_month_n",
-                  "cohort_vec"]
+DELAY_FEATURES = ["log_routes", "log_amount", "log_cost", "cohort_vec"]
+SAME_DAY = 0.5
+# A hundred years: no go-live is in sight, as when none of the deals alike has gone live.
+MOST_DAYS = 36_525.0
 
 
-def _delay_frame(journey: DataFrame) -> DataFrame:
-    d = utc_date("close_date")
-    return journey.select(
-        "deal_id", "close_date", "customer_size_cohort", "days_close_to_golive",
-        F.coalesce(F.col("daily_routes").cast("double"), F.lit(-1.0)).alias("daily_routes_f"),
-        F.coalesce("deal_amount", F.lit(-1.0)).alias("deal_amount_f"),
-        F.coalesce("implementation_cost", F.lit(-1.0)).alias("implementation_cost_f"),
-        F.coalesce((F.year(d) * 12 + F.month(d)).cast("double"), F.lit(-1.0)).alias("close_month_n"),
-        F.col("days_close_to_golive").cast("double").alias("label"))
+def _delay_frame(journey: DataFrame, as_of: str) -> DataFrame:
+    """What is known of a deal at its close, with its wait and whether go-live ended it.
+
+    ``open_days`` runs from the close to ``as_of``.  ``label`` is the time to go-live, or for
+    deals still waiting the time so far (``censor`` is then 0).  Milestones belong to companies,
+    so a customer can be live before a deal closes; such deals have no delay and no label.
+    """
+    open_days = (F.unix_micros(iso_instant(F.lit(as_of))) - F.unix_micros("close_date")) / 86_400_000_000
+    live = F.col("days_close_to_golive")
+    label = F.when(live.isNull(), F.when(F.col("open_days") > 0, F.col("open_days"))).when(
+        live >= 0, F.greatest(live.cast("double"), F.lit(SAME_DAY)))
+
+    def size(name: str) -> F.Column:
+        return F.log1p(F.greatest(F.coalesce(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0)))
+    return journey.withColumn("open_days", F.greatest(open_days, F.lit(0.0))).select(
+        "deal_id", "close_date", "customer_size_cohort", "days_close_to_golive", "open_days",
+        size("daily_routes").alias("log_routes"), size("deal_amount").alias("log_amount"),
+        size("implementation_cost").alias("log_cost"), label.alias("label"),
+        live.isNotNull().cast("double").alias("censor"))
 
 
 def delay_pipeline() -> Pipeline:
+    """Weibull survival regression, which also learns from deals that are still waiting."""
     cohort = StringIndexer(inputCol="customer_size_cohort", outputCol="cohort_i", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["cohort_i"], outputCols=["cohort_vec"], handleInvalid="keep")
     assemble = VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features")
-    gbt = GBTRegressor(maxIter=15, maxDepth=4, seed=7)
-    return Pipeline(stages=[cohort, onehot, assemble, gbt])
+    return Pipeline(stages=[cohort, onehot, assemble, AFTSurvivalRegression(maxIter=100)])
+
+
+def _with_hazard(model: PipelineModel, deals: DataFrame) -> tuple[DataFrame, F.Column]:
+    """Deals with the hazard gathered by ``open_days``, and the power that turns a hazard into days."""
+    power = F.lit(float(model.stages[-1].scale))
+    return model.transform(deals).withColumn("hazard", F.pow(F.col("open_days") / F.col("prediction"), 1 / power)), power
 
 
 def golive_delay_model(journey: DataFrame, as_of: str) -> tuple[PipelineModel, DataFrame, dict]:
-    """Fit days-to-go-live on live deals; predict for closed deals not yet live.
+    """Learn how long deals take from close to go-live; predict it for closed deals not yet live.
 
-    Only what is known when a deal closes is used, and a deal that is still
-    waiting at ``as_of`` is never predicted to have gone live before.
-    Deals whose id is divisible by 5 are held out to report the mean absolute
-    error.  Returns (model, predictions, metrics).
+    The prediction is the median over deals alike that have waited as long, so it
+    is never before ``as_of`` and grows with the wait, up to ``MOST_DAYS``.  Deals whose id is divisible by 5 are
+    held out.  For those gone live, the mean absolute error is reported beside that of
+    always saying the median delay.  At least one deal must have gone live after its
+    close.  Returns (model, predictions, metrics).
     """
-    frame = _delay_frame(journey)
-    live = frame.where(F.col("label").isNotNull())
-    model = delay_pipeline().fit(live.where(~holdout("deal_id")))
-    held = model.transform(live.where(holdout("deal_id")))
-    row = held.agg(F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("mae"),
-                   F.count(F.lit(1)).alias("n")).first()
-    metrics = {"holdout_mae_days": float(row["mae"]) if row["mae"] is not None else None,
-               "holdout_deals": int(row["n"]), "trained_deals": int(live.count())}
-    waiting = frame.where(F.col("label").isNull() & F.col("close_date").isNotNull())
-    scored = model.transform(waiting)
-    waited = F.ceil((F.unix_micros(iso_instant(F.lit(as_of))) - F.unix_micros("close_date")) / 86_400_000_000)
-    days = F.greatest(F.round("prediction"), waited, F.lit(0)).cast("long")
-    out = scored.select("deal_id", "close_date", "customer_size_cohort", days.alias("predicted_days"),
-                        F.timestamp_micros(F.unix_micros("close_date") + days * F.lit(86_400_000_000))
+    frame = _delay_frame(journey, as_of)
+    known = frame.where(F.col("label").isNotNull())
+    train, live = known.where(~holdout("deal_id")), F.col("censor") == 1
+    usual, trained = train.where(live).agg(F.median("label"), F.count("*")).first()
+    if not trained:
+        raise ValueError("no deal has gone live after its close, so there is no delay to learn")
+    model = delay_pipeline().fit(train)
+    # These are known to have gone live by as_of, so half of their chance to do so until then counts.
+    held, power = _with_hazard(model, known.where(holdout("deal_id") & live))
+    expected = F.col("prediction") * F.pow(-F.log((1 + F.exp(-F.col("hazard"))) / 2), power)
+    error, usual_error, n = held.agg(F.avg(F.abs(expected - F.col("label"))), F.avg(F.abs(usual - F.col("label"))), F.count("*")).first()
+    metrics = {"holdout_mae_days": error, "holdout_mae_days_of_median": usual_error, "holdout_deals": n,
+               "trained_deals_live": trained, "trained_deals_waiting": train.where(~live).count()}
+    waiting, power = _with_hazard(model, frame.where("days_close_to_golive is null and close_date is not null"))
+    median = F.col("prediction") * F.pow(F.col("hazard") + F.log(F.lit(2.0)), power)
+    days = F.ceil(F.greatest(F.least(median, F.lit(MOST_DAYS)), "open_days")).cast("long")
+    out = waiting.select("deal_id", "close_date", "customer_size_cohort", days.alias("predicted_days"),
+                         F.timestamp_micros(F.unix_micros("close_date") + days * F.lit(86_400_000_000))
                          .alias("predicted_golive_date"))
     return model, out, metrics
