@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from onramp.functions.parsing import iso_instant
 from onramp.functions.rules import is_overdue
 from onramp.operators.snapshot import newest_run_rows, one_per_key
-from onramp.plans import gold, history, ingest, journey, matching, quality, raw_fields, refresh, reports, silver
+from onramp.plans import (gold, history, ingest, journey, journey_refresh, matching, quality, raw_fields, refresh,
+                          reports, silver)
 from onramp.plans.params import (BAD_PAGE_ALLOWANCE, CRM_AS_OF, DEFAULT_AS_OF,
                                  EXPECTED_GOLIVE_DAYS, PM_AS_OF)
 from onramp.session import shared_dir
+from onramp.sources.keyed import read_keyed, store_keyed
 from onramp.sources.landing import publish_table, read_table_version
 from onramp.sources.pages import pm_page_status
 from onramp.sources.runs import land_runs
@@ -769,17 +771,22 @@ def upsert_tasks_from_pages(spark: SparkSession, root: str, store: str | None =
     """Merge the newest page task records into the stored tasks by id.
 
     The merge starts from the newest silver tasks, together with stored tasks
-    that only pages have brought so far, and is published as the next version.
+    that only pages have brought so far.  Only tasks that differ from the stored ones are written.
     """
     store = store or warehouse_store(spark, root)
     current = _wh(spark, root).silver_tasks().withColumn("origin", F.lit("silver")).select(*refresh.UPSERT_COLUMNS)
-    merged_before = read_table_version(spark, store, "tasks_merged")
+    merged_before = read_keyed(spark, store, "tasks_merged", "task_id")
     if merged_before is not None:
         from_pages = merged_before.where("origin = 'pages'").join(current, "task_id", "left_anti")
         current = current.unionByName(from_pages.select(*refresh.UPSERT_COLUMNS))
     merged = refresh.upsert_tasks(current, ingest.pm_records(_pm_status(spark, root)))
-    folder = publish_table(merged, store, "tasks_merged")
-    return spark.read.parquet(folder).select(*refresh.UPSERT_COLUMNS)
+    return store_keyed(merged.select(*refresh.UPSERT_COLUMNS), store, "tasks_merged", "task_id")
+
+
+def refresh_journey_incrementally(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                                  store: str | None = None) -> DataFrame:
+    """Bring the stored journey summary up to the newest snapshots; returns the deals that moved."""
+    return journey_refresh.refresh_journey(Tables(spark, root), store or warehouse_store(spark, root), as_of)
 
 
 # --- streams ---------------------------------------------------------------

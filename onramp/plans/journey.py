@@ -43,14 +43,14 @@ def company_milestone_dates(milestones: DataFrame) -> DataFrame:
                              PIVOT_MILESTONES)
 
 
-def _finish(df: DataFrame) -> DataFrame:
+def _finish(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return (df.withColumn("implementation_status",
                           implementation_status("cs_handoff_date", "golive_date",
                                                 "welcome_call_date", "welcome_email_date",
                                                 "close_date"))
               .withColumn("days_close_to_golive", utc_day_diff("golive_date", "close_date"))
               .withColumn("days_golive_to_cs", utc_day_diff("cs_handoff_date", "golive_date"))
-              .select(*JOURNEY_COLUMNS))
+              .select(*JOURNEY_COLUMNS, *keep))
 
 
 def customer_journey_summary(fact_deals: DataFrame, customers: DataFrame,
@@ -67,9 +67,8 @@ def customer_journey_summary(fact_deals: DataFrame, customers: DataFrame,
     return _finish(d)
 
 
-def journey_one_customer_per_crm_id(deals: DataFrame, customers: DataFrame,
-                                    milestones: DataFrame) -> DataFrame:
-    """One row per silver deal, merging all tracker companies of its CRM company.
+def crm_onboarding(customers: DataFrame, milestones: DataFrame) -> DataFrame:
+    """One row per CRM company: the customer shown and the milestone dates of all its tracker companies.
 
     The customer shown is the one with the smallest tracker id; each milestone
     date is the latest over all the CRM company's tracker companies.
@@ -87,14 +86,26 @@ def journey_one_customer_per_crm_id(deals: DataFrame, customers: DataFrame,
                                   "pm_company_id")
                             .groupBy("crm_company_id")
                             .agg(*[F.max(c).alias(c) for c in DATE_COLUMNS]))
-    # Both per-CRM-id results are joined first, so the deal side is shuffled
-    # once; every CRM id with dates also has a picked customer.
-    per_crm = pick.join(crm_dates, "crm_company_id", "left")
+    # Every CRM id with dates also has a picked customer.
+    return pick.join(crm_dates, "crm_company_id", "left")
+
+
+def deal_journeys(deals: DataFrame, onboarding: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per deal, with what ``crm_onboarding`` found for its CRM company.
+
+    ``keep`` names extra deal columns to carry through.
+    """
     d = deals.withColumn("customer_size_cohort", size_cohort("daily_routes"))
-    d = left_lookup(d, per_crm, "crm_company_id", "crm_company_id",
+    d = left_lookup(d, onboarding, "crm_company_id", "crm_company_id",
                     [("pm_company_id", "pm_company_id"), ("customer_name", "customer_name")]
                     + [(c, c) for c in DATE_COLUMNS])
-    return _finish(d)
+    return _finish(d, keep)
+
+
+def journey_one_customer_per_crm_id(deals: DataFrame, customers: DataFrame,
+                                    milestones: DataFrame) -> DataFrame:
+    """One row per silver deal, merging all tracker companies of its CRM company."""
+    return deal_journeys(deals, crm_onboarding(customers, milestones))
 
 
 # ---------------------------------------------------------------------------

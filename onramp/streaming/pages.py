@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from onramp.plans import ingest
+from onramp.sources.keyed import DELETED, apply_changes, read_keyed
 from onramp.sources.landing import publish_table, read_table_version
 from onramp.sources.pages import page_records, record_change_time, record_id
 
@@ -30,11 +33,8 @@ def page_stream(spark: SparkSession, table: str, schema: str, files_per_batch: i
     return reader.parquet(table)
 
 
-def _run_to_table(stream: DataFrame, store: str, table: str, checkpoint: str) -> None:
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        publish_table(batch, store, table)
-
-    query = (stream.writeStream.outputMode("complete").foreachBatch(publish)
+def _run_batches(stream: DataFrame, mode: str, write: Callable[[DataFrame], None], checkpoint: str) -> None:
+    query = (stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _batch_id: write(batch))
                    .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -70,12 +70,19 @@ def latest_task_state_stream(pages: DataFrame) -> DataFrame:
 def run_deal_funnel(spark: SparkSession, table: str, store: str, checkpoint: str, as_of: str) -> DataFrame:
     """Bring the stored CRM funnel up to date with every page file landed so far."""
     stream = deal_funnel_stream(page_stream(spark, table, CRM_PAGE_COLUMNS), as_of)
-    _run_to_table(stream, store, "deal_funnel", checkpoint)
+    _run_batches(stream, "complete", lambda batch: publish_table(batch, store, "deal_funnel"), checkpoint)
     return read_table_version(spark, store, "deal_funnel")
 
 
 def run_latest_task_state(spark: SparkSession, table: str, store: str, checkpoint: str) -> DataFrame:
-    """Bring the stored newest-task-state table up to date with every landed page file."""
+    """Bring the stored newest-task-state table up to date with every landed page file.
+
+    Each batch writes only the tasks that its pages hold.  A batch that is repeated after a
+    stop writes the same rows again, so nothing is counted twice.
+    """
+    def write(batch: DataFrame) -> None:
+        apply_changes(batch.withColumn(DELETED, F.lit(False)), store, "latest_task_state", "task_id")
+
     stream = latest_task_state_stream(page_stream(spark, table, PM_PAGE_COLUMNS))
-    _run_to_table(stream, store, "latest_task_state", checkpoint)
-    return read_table_version(spark, store, "latest_task_state")
+    _run_batches(stream, "update", write, checkpoint)
+    return read_keyed(spark, store, "latest_task_state", "task_id")
