@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from onramp.functions.parsing import iso_instant, iso_seconds, utc_date, utc_day_diff, week_start
@@ -42,21 +42,40 @@ def default_rule_table(spark) -> DataFrame:
     return spark.createDataFrame(rows, "priority int, label string, pattern string")
 
 
+# Rules are found by a run of this many characters that they share with a title.
+GRAM = 3
+
+
+def _grams(text: Column) -> Column:
+    """All runs of ``GRAM`` characters of a text, each once."""
+    starts = F.sequence(F.lit(1), F.length(text) - (GRAM - 1))
+    return F.when(F.length(text) >= GRAM, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, GRAM))))
+
+
 def milestone_rules_from_table(tasks: DataFrame, rules: DataFrame) -> DataFrame:
     """Label tasks with rules held in a (priority, label, pattern) table.
 
-    The rules travel as one array value, in order, so their number is not
-    limited by the size of an expression.
+    Each distinct title is labelled once.  A rule is listed under the rarest run of
+    characters in its pattern and tested only on titles that hold this run, so the
+    work hardly grows with the number of rules.  Rules too short for that are tested on every title.
     """
-    pattern = F.concat(F.lit("%"), F.replace(F.replace(F.lower("pattern"), F.lit("\\"), F.lit("\\\\")),
-                                             F.lit("_"), F.lit("\\_")), F.lit("%"))
+    text = F.lower("pattern")
+    like = F.concat(F.lit("%"), F.replace(F.replace(text, F.lit("\\"), F.lit("\\\\")), F.lit("_"), F.lit("\\_")), F.lit("%"))
+    grams = F.flatten(F.array_compact(F.transform(F.split(text, "%"), _grams)))
     ordered = (rules.where(F.col("pattern").isNotNull())
-               .agg(F.sort_array(F.collect_list(F.struct("priority", "label", pattern.alias("pattern")))).alias("rules"))
-               .scalar())
-    title = F.lower("task_title")
-    matching = F.filter("rules", lambda rule: F.call_function("like", title, rule["pattern"]))
-    return tasks.withColumn("rules", ordered).select("task_id", F.coalesce(F.try_element_at(matching, F.lit(1))["label"], F.lit(OTHER))
-                        .alias("milestone_type"))
+               .select(F.struct("priority", "label", like.alias("pattern")).alias("rule"), grams.alias("grams")).distinct())
+    listed = ordered.select("rule", F.explode("grams").alias("gram"))
+    common = listed.groupBy("gram").agg(F.count("*").alias("n"))
+    index = listed.join(common, "gram").groupBy("rule").agg(F.min_by("gram", F.struct("n", "gram")).alias("gram"))
+    short = ordered.where(F.size("grams") == 0).agg(F.sort_array(F.collect_list("rule"))).scalar()
+
+    titles = tasks.select(F.lower("task_title").alias("title")).where("title IS NOT NULL").distinct()
+    found = titles.select("title", F.explode(_grams(F.col("title"))).alias("gram")).join(index, "gram").select("title", "rule")
+    tested = titles.withColumn("short", short).select("title", F.explode("short").alias("rule"))
+    labels = (found.unionByName(tested).where(F.call_function("like", F.col("title"), F.col("rule.pattern")))
+              .groupBy("title").agg(F.min("rule").alias("rule")).select("title", "rule.label"))
+    labelled = left_lookup(tasks.select("task_id", F.lower("task_title").alias("title")), labels, "title", "title", [("label", "label")])
+    return labelled.select("task_id", F.coalesce("label", F.lit(OTHER)).alias("milestone_type"))
 
 
 def task_days_to_complete(tasks: DataFrame) -> DataFrame:
