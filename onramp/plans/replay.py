@@ -50,8 +50,14 @@ def current_run_at(table: DataFrame, points: DataFrame) -> DataFrame:
                    .select(F.col("t").alias("point"), F.col("current").alias("run")))
 
 
-def _at_points(table: DataFrame, points: DataFrame) -> DataFrame:
-    return table.join(current_run_at(table, points), "run")
+def rows_at_points(table: DataFrame, points: DataFrame) -> DataFrame:
+    """The table's rows, each copied to the points at which its run is current.
+
+    A table has few runs, each a full snapshot, so dealing its rows out by run would
+    send a whole snapshot to one task.  The list of runs, one row per extract and
+    point, is broadcast instead, and the rows stay where they were read.
+    """
+    return table.join(F.broadcast(current_run_at(table, points)), "run")
 
 
 def _tag(col: str) -> F.Column:
@@ -64,12 +70,12 @@ def journey_status_by_run(spark: SparkSession, root: str, as_of: str) -> DataFra
     t = Tables(spark, root)
     tables = {n: t.landed(n) for n in REPLAY_TABLES}
     points = replay_points(tables)
-    deals = _at_points(tables["crm_deals"], points).withColumn("id", _tag("id")).withColumn(
+    deals = rows_at_points(tables["crm_deals"], points).withColumn("id", _tag("id")).withColumn(
         "company_id_tagged", _tag("company_id"))
-    companies = _at_points(tables["crm_companies"], points).withColumn("id", _tag("id"))
-    pm = (_at_points(tables["pm_companies"], points)
+    companies = rows_at_points(tables["crm_companies"], points).withColumn("id", _tag("id"))
+    pm = (rows_at_points(tables["pm_companies"], points)
           .withColumn("id", _tag("id")).withColumn("crm_id", _tag("crm_id")))
-    tasks = (_at_points(tables["pm_tasks"], points)
+    tasks = (rows_at_points(tables["pm_tasks"], points)
              .withColumn("id", _tag("id")).withColumn("assigned_company_id", _tag("assigned_company_id")))
 
     d = silver.silver_deals(deals.drop("company_id").withColumnRenamed("company_id_tagged", "company_id"),
