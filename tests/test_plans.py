@@ -43,3 +43,8 @@ def test_title_classifier_agrees_with_rules_on_held_out_tasks(spark, sf001):
     assert learning.holdout_agreement(predictions, labelled) >= 0.95
     bad = predictions.where("confidence < 0 OR confidence > 1 OR predicted_type IS NULL").count()
     assert bad == 0
+
+
+def test_tracker_pages_reach_python_a_few_at_a_time(spark, sf001):
+    plan = plan_text(jobs.late_records(spark, sf001))
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
