@@ -1,7 +1,9 @@
 """Plan shape: pushdown, map-side reduction before shuffles, and no Python in the models."""
 
 from onramp import jobs
-from onramp.plans import learning, reports
+from onramp.plans import ingest, learning, reports
+from onramp.sources.pages import result_records
+from onramp.sources.tables import Tables
 
 
 def plan_text(df):
@@ -48,3 +50,10 @@ def test_title_classifier_agrees_with_rules_on_held_out_tasks(spark, sf001):
 def test_tracker_pages_reach_python_a_few_at_a_time(spark, sf001):
     plan = plan_text(jobs.late_records(spark, sf001))
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_crm_pages_reach_python_a_few_at_a_time(spark, sf001):
+    pages = Tables(spark, sf001).raw("crm_deal_pages")
+    for df in (ingest.crm_page_status(pages), pages.select(result_records("body"))):
+        plan = plan_text(df)
+        assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
